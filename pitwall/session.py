@@ -38,15 +38,28 @@ def shared_dir(spark: SparkSession) -> str:
     directory).  Jobs that persist state or intermediate tables write below it,
     so every executor sees the same files and a lost executor loses nothing.
     """
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-    if conf_dir:
-        return conf_dir.rstrip("/")
     ctx_dir = spark.sparkContext.getCheckpointDir()
     if ctx_dir:
         return ctx_dir.rstrip("/")
+    conf_dir = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if conf_dir:
+        return conf_dir.rstrip("/")
     raise RuntimeError("spark.checkpoint.dir is not set; jobs that keep state need a shared folder")
 
 
+def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
+    """Use the cluster's checkpoint folder; only when none is configured, set ``fallback``.
+
+    Meant for tests and single-machine runs; on a cluster the deployment names
+    a shared folder in ``spark.checkpoint.dir``.
+    """
+    try:
+        return shared_dir(spark)
+    except RuntimeError:
+        spark.sparkContext.setCheckpointDir(fallback)
+        return shared_dir(spark)
+
+
 def fresh_subdir(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the shared folder for one run of ``name``."""
     return f"{shared_dir(spark)}/{name}/{uuid.uuid4().hex}"

@@ -3,16 +3,14 @@ import tempfile
 
 import pytest
 
-from pitwall.session import build_session
+from pitwall.session import build_session, ensure_checkpoint_dir
 
 
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(master="local[4]", app_name="pitwall-tests", shuffle_partitions=8,
                             extra={"spark.driver.memory": "4g"})
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="pitwall-ckpt-"))
-    session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
+    ensure_checkpoint_dir(session, tempfile.mkdtemp(prefix="pitwall-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
