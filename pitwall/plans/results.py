@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pitwall.functions import duckdb_sql as Q
 from pitwall.functions.text import (duration_seconds, is_classified, is_dnf, iso_date, number_text,
                                     whole_number)
 from pitwall.sources.tables import read_table
@@ -263,3 +264,87 @@ def driver_code_map(drivers: DataFrame) -> DataFrame:
 
 def driver_code_map_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return driver_code_map(read_table(spark, base_dir, "drivers"))
+
+
+# ------------------------------------------------------------ reference SQL (DuckDB)
+
+CLEAN_RESULTS_SQL = f"""
+SELECT season, round, driver_driverId, constructor_constructorId,
+       {Q.whole('position')} AS position, {Q.whole('grid')} AS grid, {Q.num('points')} AS points,
+       {Q.whole('laps')} AS laps, {Q.whole('time_millis', 'BIGINT')} AS time_millis,
+       {Q.whole('FastestLap_rank')} AS FastestLap_rank, {Q.whole('FastestLap_lap')} AS FastestLap_lap,
+       {Q.iso_date('date')} AS race_date, {Q.duration('FastestLap_time_time')} AS fastest_lap_s,
+       {Q.duration('time_time')} AS finish_time_s,
+       CASE WHEN regexp_matches(positionText, '^[0-9]+$') THEN 1 ELSE 0 END AS is_classified,
+       {Q.is_dnf('status')} AS is_dnf
+FROM race_results WHERE result_kind = 'race'
+"""
+
+CLEAN_QUALIFYING_SQL = f"""
+SELECT season, round, driver_driverId, {Q.whole('position')} AS quali_position,
+       {Q.duration('Q1')} AS Q1_s, {Q.duration('Q2')} AS Q2_s, {Q.duration('Q3')} AS Q3_s
+FROM qualifying
+"""
+
+DURATION_TEXT_SECONDS_SQL = f"""
+WITH t AS (
+  SELECT time_time AS text FROM race_results UNION ALL SELECT FastestLap_time_time FROM race_results
+  UNION ALL SELECT Q1 FROM qualifying UNION ALL SELECT Q2 FROM qualifying UNION ALL SELECT Q3 FROM qualifying)
+SELECT text, {Q.duration('text')} AS seconds, count(*) AS uses FROM t WHERE text IS NOT NULL GROUP BY text
+"""
+
+PIT_STOP_SUMMARY_SQL = f"""
+SELECT season, round, driverId AS driver_driverId, count(stop) AS pitstop_count,
+       coalesce(sum({Q.num('duration')}), 0.0) AS pit_duration_total_s, avg({Q.num('duration')}) AS pit_duration_mean_s,
+       min({Q.num('lap')}) AS first_pit_lap
+FROM pit_stops WHERE driverId IS NOT NULL GROUP BY ALL
+"""
+
+DRIVER_STANDINGS_PRE_SQL = f"""
+SELECT season, round, entity_id AS driver_driverId,
+  coalesce(lag({Q.num('points')}) OVER w, 0.0) AS driver_points_pre,
+  coalesce(lag({Q.num('wins')}) OVER w, 0.0) AS driver_wins_pre,
+  coalesce(lag({Q.num('position')}) OVER w, 99.0) AS driver_rank_pre
+FROM standings WHERE kind = 'driver'
+WINDOW w AS (PARTITION BY entity_id, season ORDER BY round)
+"""
+
+CONSTRUCTOR_STANDINGS_PRE_SQL = f"""
+SELECT season, round, entity_id AS constructor_constructorId,
+  coalesce(lag({Q.num('points')}) OVER w, 0.0) AS constructor_points_pre,
+  coalesce(lag({Q.num('position')}) OVER w, 99.0) AS constructor_rank_pre
+FROM standings WHERE kind = 'constructor'
+WINDOW w AS (PARTITION BY entity_id, season ORDER BY round)
+"""
+
+DRIVER_CODE_MAP_SQL = """
+SELECT code, max(driverId) AS driverId, count(*) AS sharing FROM drivers
+WHERE code IS NOT NULL AND code <> '' GROUP BY code
+"""
+
+CLEAN_DRIVERS_SQL = f"""
+SELECT driverId, {Q.trim_ws('givenName')} AS given_name, {Q.trim_ws('familyName')} AS family_name,
+       {Q.iso_date('dateOfBirth')} AS date_of_birth, nationality, permanentNumber AS permanent_number,
+       CASE WHEN {Q.trim_ws('code')} = '' THEN NULL ELSE {Q.trim_ws('code')} END AS code
+FROM drivers
+"""
+
+DRIVER_SEASON_SUMMARY_SQL = f"""
+WITH r AS (SELECT DISTINCT * FROM race_results WHERE result_kind = 'race' AND driver_driverId IS NOT NULL)
+SELECT season, driver_driverId, count(*) AS starts,
+  count(*) FILTER (WHERE {Q.num('position')} = 1) AS wins,
+  count(*) FILTER (WHERE {Q.num('position')} BETWEEN 1 AND 3) AS podiums,
+  CAST(sum({Q.is_dnf('status')}) AS BIGINT) AS dnfs,
+  sum(coalesce({Q.num('points')}, 0.0)) AS points, min({Q.num('position')}) AS best_finish
+FROM r GROUP BY ALL
+"""
+
+STANDINGS_RESULTS_CHECK_SQL = f"""
+WITH res AS (SELECT season, round, driver_driverId, coalesce({Q.num('points')}, 0.0) AS p
+             FROM (SELECT DISTINCT * FROM race_results WHERE driver_driverId IS NOT NULL)),
+pub AS (SELECT season, round, entity_id AS driver_driverId, {Q.num('points')} AS published_points
+        FROM standings WHERE kind = 'driver'),
+chk AS (SELECT pub.*, (SELECT coalesce(sum(p), 0.0) FROM res WHERE res.season = pub.season
+          AND res.driver_driverId = pub.driver_driverId AND res.round <= pub.round) AS expected_points FROM pub)
+SELECT * FROM chk WHERE published_points IS NULL OR abs(published_points - expected_points) > 0.001
+"""
