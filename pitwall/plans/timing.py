@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pitwall.functions import duckdb_sql as Q
 from pitwall.functions.text import event_date_text, ms_to_seconds, nan_to_null
 from pitwall.operators.intervals import asof_join, interval_join
 from pitwall.operators.quantiles import exact_quantiles
@@ -86,8 +87,10 @@ def attach_context(df: DataFrame, calendar: DataFrame) -> DataFrame:
     null names and an empty ``event_date``."""
     ctx = session_context(calendar)
     clash = [c for c in ("raceName", "circuit_name", "circuit_country", "event_date") if c in df.columns]
-    return (df.drop(*clash).join(ctx, SESSION_KEY, "left")
-            .withColumn("event_date", event_date_text("_event_ts")).drop("_event_ts"))
+    base = df.drop(*clash)
+    return (base.join(ctx, SESSION_KEY, "left")
+            .select(*base.columns, "raceName", "circuit_name", "circuit_country",
+                    event_date_text("_event_ts").alias("event_date")))
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str], mode: str = "overwrite") -> None:
@@ -123,7 +126,7 @@ def clean_laps_job(spark, base_dir):
 def _lap_stat_aggs():
     lap_s = ms_to_seconds("LapTime")
     return [
-        F.min_by("Team", "LapNumber").alias("team"),
+        F.min(F.struct("LapNumber", "Team"))["Team"].alias("team"),
         F.min(lap_s).alias("best_lap_s"),
         F.avg(lap_s).alias("mean_lap_s"),
         F.stddev_samp(lap_s).alias("lap_consistency"),
@@ -262,7 +265,7 @@ def telemetry_table(samples: DataFrame, laps: DataFrame, calendar: DataFrame) ->
     dl = distinct_laps(laps)
     s = distinct_samples(samples).drop("Driver")
     a = with_lap_distance(assign_samples(s, dl, {"Driver": "driver_id"}))
-    car = dl.groupBy(*CAR_KEY).agg(F.min_by("Team", "LapNumber").alias("team"))
+    car = dl.groupBy(*CAR_KEY).agg(F.min(F.struct("LapNumber", "Team"))["Team"].alias("team"))
     out = (a.join(car, CAR_KEY, "left")
            .select(*SESSION_KEY, "driver_id", F.col("DriverNumber").alias("driver_number"), "team",
                    "lap_number", F.col("time_s").alias("Time"), F.col("distance_m").alias("Distance"),
@@ -434,7 +437,7 @@ def track_status_summary_job(spark, base_dir):
 def speed_trap_leaders(laps: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` fastest cars through the main speed trap in each session."""
     cars = (distinct_laps(laps).groupBy(*CAR_KEY)
-            .agg(F.max("SpeedST").alias("top_speed"), F.min_by("Driver", "LapNumber").alias("Driver"))
+            .agg(F.max("SpeedST").alias("top_speed"), F.min(F.struct("LapNumber", "Driver"))["Driver"].alias("Driver"))
             .where(F.col("top_speed").isNotNull()))
     top = top_k_per_group(cars, SESSION_KEY, [F.desc("top_speed"), F.asc("DriverNumber")], k, salt_col="DriverNumber")
     return top.select(*SESSION_KEY, F.col("rank").cast("int"), "DriverNumber", "Driver", "top_speed")
@@ -556,3 +559,215 @@ def heavy_hitter_codes(samples: DataFrame, min_share: float = 0.05) -> DataFrame
 
 def heavy_hitter_codes_job(spark, base_dir):
     return heavy_hitter_codes(read_table(spark, base_dir, "car_samples"))
+
+
+# ------------------------------------------------------------ reference SQL (DuckDB)
+
+_DL = Q.DISTINCT_LAPS
+_DS = Q.DISTINCT_SAMPLES
+_CAL = ("(SELECT * FROM race_calendar QUALIFY row_number() OVER "
+        "(PARTITION BY season, round, session_type ORDER BY session_start, EventName) = 1)")
+_CTX = ("c.EventName AS raceName, c.Location AS circuit_name, c.Country AS circuit_country, "
+        "coalesce(strftime(c.EventDate, '%Y-%m-%d %H:%M:%S'), '') AS event_date")
+_IN_LAP = ("s.season = l.season AND s.round = l.round AND s.session_type = l.session_type "
+           "AND s.DriverNumber = l.DriverNumber AND s.SessionTime >= l.LapStartTime AND s.SessionTime < l.Time")
+_LAP_STATS = """min({'l': LapNumber, 't': Team}).t AS team, min(LapTime / 1000.0) AS best_lap_s,
+  avg(LapTime / 1000.0) AS mean_lap_s, stddev_samp(LapTime / 1000.0) AS lap_consistency,
+  avg(Sector1Time / 1000.0) AS mean_s1, avg(Sector2Time / 1000.0) AS mean_s2, avg(Sector3Time / 1000.0) AS mean_s3,
+  count(*) AS lap_count"""
+
+CLEAN_LAPS_SQL = f"""
+SELECT lap_id, season, round, session_type, Driver, DriverNumber, Team, LapNumber, LapTime / 1000.0 AS lap_time_s
+FROM {_DL} WHERE {Q.CLEAN_LAP}
+"""
+
+LAP_TIME_STATS_SQL = f"""
+SELECT season, round, session_type, Driver AS driver_id, {_LAP_STATS}
+FROM {_DL} WHERE {Q.CLEAN_LAP} GROUP BY season, round, session_type, Driver HAVING count(*) >= 3
+"""
+
+SESSION_FEATURES_SQL = f"""
+WITH l AS (SELECT * FROM {_DL} WHERE session_type IN ('FP2', 'FP3', 'Q') AND {Q.CLEAN_LAP}),
+st AS (SELECT season, round, session_type, Driver AS driver_id, {_LAP_STATS}
+       FROM l GROUP BY season, round, session_type, Driver HAVING count(*) >= 3),
+pl AS (SELECT l.season, l.round, l.session_type, l.Driver AS driver_id, l.lap_id, avg(s.Throttle) AS th,
+              avg(CAST(s.Brake AS INTEGER)) AS br, max({Q.nan_null('s.Speed')}) AS sp
+       FROM l JOIN {_DS} s ON {_IN_LAP} GROUP BY ALL),
+te AS (SELECT season, round, session_type, driver_id, avg(th) AS mean_throttle, avg(br) AS mean_brake,
+              max(sp) AS max_speed FROM pl GROUP BY ALL)
+SELECT st.season, st.round, st.session_type, st.driver_id, team, best_lap_s, mean_lap_s, lap_consistency,
+       mean_s1, mean_s2, mean_s3, mean_throttle, mean_brake, max_speed, lap_count
+FROM st LEFT JOIN te USING (season, round, session_type, driver_id)
+"""
+
+SAMPLES_TO_LAPS_SQL = f"""
+SELECT s.season, s.round, s.session_type, s.DriverNumber, s.SessionTime, {Q.nan_null('s.Speed')} AS Speed,
+       l.lap_id, l.LapNumber AS lap_number
+FROM {_DS} s JOIN {_DL} l ON {_IN_LAP}
+"""
+
+LAP_TELEMETRY_SUMMARY_SQL = f"""
+SELECT l.lap_id, l.season, l.round, l.session_type, l.Driver, l.DriverNumber, l.LapNumber, count(*) AS samples,
+       avg(s.Throttle) AS mean_throttle, avg(CAST(s.Brake AS INTEGER)) AS mean_brake,
+       max({Q.nan_null('s.Speed')}) AS max_speed
+FROM {_DS} s JOIN {_DL} l ON {_IN_LAP} GROUP BY ALL
+"""
+
+LAP_DRIVING_PROFILE_SQL = f"""
+SELECT l.lap_id, count(*) AS samples, avg(CASE WHEN s.Throttle >= 99 THEN 1.0 ELSE 0.0 END) AS full_throttle_share,
+       avg(CASE WHEN s.DRS IN (10, 12, 14) THEN 1.0 ELSE 0.0 END) AS drs_open_share, avg(s.nGear) AS mean_gear
+FROM {_DS} s JOIN {_DL} l ON {_IN_LAP} GROUP BY l.lap_id
+"""
+
+LAP_DISTANCE_SQL = f"""
+WITH a AS (SELECT l.lap_id, s.SessionTime, (s.SessionTime - l.LapStartTime) / 1000.0 AS time_s,
+                  coalesce({Q.nan_null('s.Speed')}, 0.0) AS v
+           FROM {_DS} s JOIN {_DL} l ON {_IN_LAP}),
+b AS (SELECT *, time_s - coalesce(lag(time_s) OVER (PARTITION BY lap_id ORDER BY SessionTime), 0.0) AS step FROM a)
+SELECT lap_id, SessionTime, time_s,
+       sum(v / 3.6 * step) OVER (PARTITION BY lap_id ORDER BY SessionTime ROWS UNBOUNDED PRECEDING) AS distance_m
+FROM b
+"""
+
+TELEMETRY_TABLE_SQL = f"""
+WITH a AS (SELECT s.*, l.Driver AS driver_id, l.LapNumber AS lap_number, l.lap_id,
+                  (s.SessionTime - l.LapStartTime) / 1000.0 AS time_s
+           FROM {_DS} s JOIN {_DL} l ON {_IN_LAP}),
+b AS (SELECT *, time_s - coalesce(lag(time_s) OVER (PARTITION BY lap_id ORDER BY SessionTime), 0.0) AS step FROM a),
+d AS (SELECT *, sum(coalesce({Q.nan_null('Speed')}, 0.0) / 3.6 * step)
+                OVER (PARTITION BY lap_id ORDER BY SessionTime ROWS UNBOUNDED PRECEDING) AS dist FROM b),
+car AS (SELECT season, round, session_type, DriverNumber, min({{'l': LapNumber, 't': Team}}).t AS team
+        FROM {_DL} GROUP BY ALL)
+SELECT d.season, d.round, d.session_type, d.driver_id, d.DriverNumber AS driver_number, car.team, d.lap_number,
+       d.time_s AS Time, d.dist AS Distance, {Q.nan_null('d.Speed')} AS Speed, {Q.nan_null('d.Throttle')} AS Throttle,
+       d.Brake, d.nGear, {Q.nan_null('d.RPM')} AS RPM, d.DRS, {Q.nan_null('d.X')} AS X, {Q.nan_null('d.Y')} AS Y,
+       {Q.nan_null('d.Z')} AS Z, {_CTX}
+FROM d LEFT JOIN car USING (season, round, session_type, DriverNumber)
+LEFT JOIN {_CAL} c ON c.season = d.season AND c.round = d.round AND c.session_type = d.session_type
+"""
+
+LAP_TABLE_SQL = f"""
+SELECT l.lap_id, l.season, l.round, l.session_type, l.Driver AS driver_id, l.DriverNumber AS driver_number,
+  l.Team AS team, l.LapNumber AS lap_number, l.LapTime / 1000.0 AS lap_time, l.Sector1Time / 1000.0 AS sector1_time,
+  l.Sector2Time / 1000.0 AS sector2_time, l.Sector3Time / 1000.0 AS sector3_time, l.Compound AS tyre_compound,
+  l.TyreLife AS tyre_life, l.FreshTyre AS fresh_tyre, l.PitInTime / 1000.0 AS pit_in_time,
+  l.PitOutTime / 1000.0 AS pit_out_time, l.SpeedI1 AS speed_trap_I1, l.SpeedI2 AS speed_trap_I2,
+  l.SpeedFL AS speed_trap_FL, l.SpeedST AS speed_trap_ST, l.TrackStatus AS track_status,
+  l.IsPersonalBest AS is_personal_best, l.Position AS position, {_CTX}
+FROM {_DL} l LEFT JOIN {_CAL} c ON c.season = l.season AND c.round = l.round AND c.session_type = l.session_type
+"""
+
+WEATHER_TABLE_SQL = f"""
+SELECT w.season, w.round, w.session_type, w.Time / 1000.0 AS Time, w.AirTemp, w.Humidity, w.Pressure, w.Rainfall,
+       w.TrackTemp, w.WindDirection, w.WindSpeed, {_CTX}
+FROM weather w LEFT JOIN {_CAL} c ON c.season = w.season AND c.round = w.round AND c.session_type = w.session_type
+"""
+
+LAP_WEATHER_ASOF_SQL = f"""
+WITH l AS (SELECT lap_id, season, round, session_type, LapStartTime FROM {_DL}),
+w AS (SELECT DISTINCT season, round, session_type, Time, AirTemp, TrackTemp, Humidity, Rainfall, WindSpeed FROM weather)
+SELECT l.lap_id, w.Time / 1000.0 AS weather_time, w.AirTemp, w.TrackTemp, w.Humidity, w.Rainfall, w.WindSpeed
+FROM l ASOF LEFT JOIN w ON l.season = w.season AND l.round = w.round AND l.session_type = w.session_type
+  AND l.LapStartTime >= w.Time
+"""
+
+THEORETICAL_BEST_LAP_SQL = f"""
+SELECT season, round, session_type, DriverNumber, min(LapTime / 1000.0) AS best_lap_s,
+  min(Sector1Time / 1000.0) AS best_s1, min(Sector2Time / 1000.0) AS best_s2, min(Sector3Time / 1000.0) AS best_s3,
+  min(Sector1Time / 1000.0) + min(Sector2Time / 1000.0) + min(Sector3Time / 1000.0) AS theoretical_s,
+  min(LapTime / 1000.0) - (min(Sector1Time / 1000.0) + min(Sector2Time / 1000.0) + min(Sector3Time / 1000.0)) AS delta_s
+FROM {_DL} GROUP BY ALL
+"""
+
+RACE_LAP_CHART_SQL = f"""
+SELECT season, round, LapNumber, DriverNumber, Driver,
+  CAST(row_number() OVER (PARTITION BY season, round, LapNumber ORDER BY Time, DriverNumber) AS INTEGER) AS running_position,
+  (Time - min(Time) OVER (PARTITION BY season, round, LapNumber)) / 1000.0 AS gap_to_leader_s
+FROM {_DL} WHERE session_type = 'R'
+"""
+
+TRACK_STATUS_SUMMARY_SQL = f"""
+WITH l AS (SELECT * FROM {_DL}),
+t AS (SELECT season, round, session_type, count(*) AS total FROM l GROUP BY ALL),
+d AS (SELECT season, round, session_type, g.digit AS status_digit, count(*) AS laps
+      FROM l JOIN (SELECT unnest(['1','2','3','4','5','6','7']) AS digit) g ON contains(l.TrackStatus, g.digit)
+      GROUP BY ALL)
+SELECT d.season, d.round, d.session_type, status_digit, laps, laps / total AS share FROM d JOIN t USING (season, round, session_type)
+"""
+
+SPEED_TRAP_LEADERS_SQL = f"""
+WITH c AS (SELECT season, round, session_type, DriverNumber, max(SpeedST) AS top_speed,
+                  min({{'l': LapNumber, 'd': Driver}}).d AS Driver
+           FROM {_DL} GROUP BY ALL HAVING max(SpeedST) IS NOT NULL),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY season, round, session_type ORDER BY top_speed DESC, DriverNumber)
+                     AS INTEGER) AS rank FROM c)
+SELECT season, round, session_type, rank, DriverNumber, Driver, top_speed FROM r WHERE rank <= 3
+"""
+
+COMPOUND_PACE_SQL = f"""
+SELECT season, round, session_type, upper(trim(Compound)) AS compound, count(*) AS laps,
+       avg(LapTime / 1000.0) AS mean_lap_s, median(LapTime) / 1000.0 AS median_lap_s
+FROM {_DL} WHERE {Q.CLEAN_LAP} AND LapTime IS NOT NULL AND Compound IS NOT NULL GROUP BY ALL
+"""
+
+_STINTS = f"""
+WITH l AS (SELECT *, row_number() OVER (PARTITION BY season, round, session_type, DriverNumber
+                                        ORDER BY LapNumber, lap_id) AS rn FROM {_DL}{{where}}),
+s AS (SELECT *, CAST(1 + sum(CASE WHEN PitOutTime IS NOT NULL AND rn > 1 THEN 1 ELSE 0 END)
+        OVER (PARTITION BY season, round, session_type, DriverNumber ORDER BY LapNumber, lap_id
+              ROWS UNBOUNDED PRECEDING) AS INTEGER) AS stint FROM l)
+"""
+
+TYRE_STINTS_SQL = _STINTS.format(where="") + """,
+span AS (SELECT season, round, session_type, DriverNumber, stint, min(LapNumber) AS first_lap, max(LapNumber) AS last_lap,
+                count(*) AS laps FROM s GROUP BY ALL),
+m AS (SELECT season, round, session_type, DriverNumber, stint, upper(trim(Compound)) AS compound, count(*) AS n
+      FROM s WHERE Compound IS NOT NULL GROUP BY ALL),
+best AS (SELECT * FROM m QUALIFY row_number() OVER (PARTITION BY season, round, session_type, DriverNumber, stint
+                                                    ORDER BY n DESC, compound) = 1)
+SELECT span.*, best.compound FROM span LEFT JOIN best USING (season, round, session_type, DriverNumber, stint)
+"""
+
+STINT_DEGRADATION_SQL = _STINTS.format(where=" WHERE session_type = 'R'") + f""",
+u AS (SELECT *, ({Q.CLEAN_LAP} AND LapTime IS NOT NULL AND TyreLife IS NOT NULL) AS used FROM s)
+SELECT season, round, DriverNumber, stint, count(*) FILTER (WHERE used) AS laps_used,
+  CASE WHEN count(*) FILTER (WHERE used) >= 3 AND var_pop(TyreLife) FILTER (WHERE used) > 0
+       THEN covar_pop(LapTime / 1000.0, TyreLife) FILTER (WHERE used) / var_pop(TyreLife) FILTER (WHERE used) END
+    AS slope_s_per_lap,
+  avg(LapTime / 1000.0) FILTER (WHERE used) AS mean_lap_s
+FROM u GROUP BY season, round, DriverNumber, stint
+"""
+
+GEAR_USAGE_SQL = f"""
+WITH g AS (SELECT season, round, session_type, DriverNumber, nGear, count(*) AS samples FROM {_DS} GROUP BY ALL)
+SELECT *, samples / sum(samples) OVER (PARTITION BY season, round, session_type, DriverNumber) AS share FROM g
+"""
+
+BRAKING_EVENTS_SQL = f"""
+WITH s AS (SELECT season, round, session_type, DriverNumber, SessionTime, Brake FROM {_DS}),
+r AS (SELECT *, CASE WHEN Brake AND NOT coalesce(lag(Brake) OVER w, false) THEN 1 ELSE 0 END AS st FROM s
+      WINDOW w AS (PARTITION BY season, round, session_type, DriverNumber ORDER BY SessionTime, Brake)),
+g AS (SELECT *, sum(st) OVER (PARTITION BY season, round, session_type, DriverNumber ORDER BY SessionTime, Brake
+                              ROWS UNBOUNDED PRECEDING) AS run FROM r),
+e AS (SELECT season, round, session_type, DriverNumber, run, max(SessionTime) - min(SessionTime) AS span, count(*) AS n
+      FROM g WHERE Brake GROUP BY ALL),
+pe AS (SELECT season, round, session_type, DriverNumber, count(*) AS events, sum(n) AS brake_samples,
+              max(span) AS longest_ms FROM e GROUP BY ALL),
+cars AS (SELECT DISTINCT season, round, session_type, DriverNumber FROM s)
+SELECT cars.*, CAST(coalesce(events, 0) AS BIGINT) AS events, CAST(coalesce(brake_samples, 0) AS BIGINT) AS brake_samples,
+       CAST(longest_ms AS BIGINT) AS longest_ms
+FROM cars LEFT JOIN pe USING (season, round, session_type, DriverNumber)
+"""
+
+WEATHER_SESSION_SUMMARY_SQL = """
+SELECT season, round, session_type, count(*) AS readings, min(AirTemp) AS air_min, avg(AirTemp) AS air_mean,
+  max(AirTemp) AS air_max, min(TrackTemp) AS track_min, max(TrackTemp) AS track_max,
+  count(*) FILTER (WHERE Rainfall) / count(*) AS rain_share, max(WindSpeed) AS wind_max,
+  coalesce(bool_or(Rainfall), false) AS rained
+FROM (SELECT DISTINCT * FROM weather) GROUP BY ALL
+"""
+
+HEAVY_HITTER_CODES_SQL = """
+SELECT Driver, count(*) AS est_samples, count(*) / sum(count(*)) OVER () AS share
+FROM car_samples GROUP BY Driver QUALIFY share >= 0.05
+"""
