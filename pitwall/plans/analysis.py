@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pitwall.functions import duckdb_sql as Q
 from pitwall.functions.text import number_text, whole_number
 from pitwall.operators.stats import describe, histogram, kernel_density, null_profile, segmented_running_sum
 from pitwall.sources.tables import read_table
@@ -172,3 +173,88 @@ def teammate_qualifying_duel(qualifying: DataFrame) -> DataFrame:
 
 def teammate_qualifying_duel_job(spark, base_dir):
     return teammate_qualifying_duel(read_table(spark, base_dir, "qualifying"))
+
+
+# ------------------------------------------------------------ reference SQL (DuckDB)
+
+_ROWS = f"(SELECT *, coalesce({Q.num('points')}, 0.0) AS pts FROM race_results WHERE result_kind = 'race')"
+
+CONSTRUCTOR_POINTS_BY_SEASON_SQL = f"""
+SELECT season, constructor_constructorId, sum(pts) AS points, count(*) AS races
+FROM {_ROWS} WHERE constructor_constructorId IS NOT NULL GROUP BY ALL
+"""
+
+_TOTALS = f"""(SELECT constructor_constructorId, sum(pts) AS points FROM {_ROWS}
+  WHERE constructor_constructorId IS NOT NULL GROUP BY ALL)"""
+
+TOP_CONSTRUCTORS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY points DESC, constructor_constructorId) AS INTEGER) AS rank,
+       constructor_constructorId, points
+FROM {_TOTALS} ORDER BY points DESC, constructor_constructorId LIMIT 10
+"""
+
+TOP_CONSTRUCTOR_TREND_SQL = f"""
+WITH top AS (SELECT constructor_constructorId FROM {_TOTALS} ORDER BY points DESC, constructor_constructorId LIMIT 5)
+SELECT constructor_constructorId, season, sum(pts) AS points FROM {_ROWS}
+WHERE constructor_constructorId IN (SELECT constructor_constructorId FROM top) GROUP BY ALL
+"""
+
+CONSTRUCTOR_RESULT_COUNTS_SQL = """
+SELECT constructor_constructorId, count,
+       CAST(row_number() OVER (ORDER BY count DESC, constructor_constructorId) AS INTEGER) AS rank
+FROM (SELECT constructor_constructorId, count(*) AS count FROM race_results
+      WHERE result_kind = 'race' AND constructor_constructorId IS NOT NULL GROUP BY constructor_constructorId)
+"""
+
+RESULTS_DESCRIBE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, count(v) AS count, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
+  quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS q50, quantile_cont(v, 0.75) AS q75, max(v) AS max
+FROM (SELECT {Q.num(c)} AS v FROM race_results WHERE result_kind = 'race')""" for c in DESCRIBE_COLUMNS)
+
+POINTS_HISTOGRAM_SQL = f"""
+WITH r AS (SELECT pts FROM {_ROWS}), s AS (SELECT min(pts) AS lo, max(pts) AS hi, count(*) AS n FROM r),
+bins AS (SELECT CAST(b AS INTEGER) AS bin FROM range(1, 31) t(b)),
+c AS (SELECT least(CAST(floor((pts - lo) / ((hi - lo) / 30)) AS INTEGER) + 1, 30) AS bin, count(*) AS cnt
+      FROM r, s WHERE lo < hi GROUP BY 1)
+SELECT bins.bin, lo + (bins.bin - 1) * (hi - lo) / 30 AS lower,
+       CASE WHEN bins.bin = 30 THEN hi ELSE lo + bins.bin * (hi - lo) / 30 END AS upper,
+       CAST(coalesce(cnt, 0) AS BIGINT) AS count
+FROM bins CROSS JOIN s LEFT JOIN c USING (bin) WHERE lo < hi
+UNION ALL
+SELECT 1, lo, hi, n FROM s WHERE lo = hi
+"""
+
+POINTS_DENSITY_SQL = f"""
+WITH r AS (SELECT pts FROM {_ROWS}),
+s AS (SELECT min(pts) AS lo, max(pts) AS hi, count(*) AS n, stddev_samp(pts) AS sd FROM r),
+g AS (SELECT CAST(i AS INTEGER) AS grid_index, lo + i * (hi - lo) / 199 AS x, sd * pow(n, -0.2) AS h
+      FROM range(0, 200) t(i), s WHERE n >= 2 AND sd > 0)
+SELECT grid_index, x, avg(exp(-pow((x - pts) / h, 2) / 2)) / (h * sqrt(2 * pi())) AS density
+FROM g, r GROUP BY grid_index, x, h
+"""
+
+CONSTRUCTOR_PERFORMANCE_SQL = f"""
+WITH d AS (SELECT season, round, min(CAST(EventDate AS DATE)) AS race_date FROM race_calendar
+           WHERE session_type = 'R' GROUP BY ALL),
+r AS (SELECT season, round, constructor_constructorId, driver_driverId,
+             coalesce({Q.num('points')}, 0.0) AS points, coalesce(TRY_CAST({Q.num('laps')} AS INTEGER), 0) AS laps,
+             TRY_CAST({Q.num('position')} AS INTEGER) AS position
+      FROM race_results WHERE result_kind = 'race')
+SELECT r.season, r.round, d.race_date, r.constructor_constructorId, r.driver_driverId, dr.givenName, dr.familyName,
+  dr.nationality, r.points, r.laps, r.position,
+  CASE WHEN r.laps <> 0 THEN r.points / r.laps END AS constructor_efficiency,
+  CASE WHEN r.position = 1 THEN 1 ELSE 0 END AS is_winner,
+  sum(r.points) OVER (PARTITION BY r.constructor_constructorId ORDER BY d.race_date NULLS LAST, r.season, r.round,
+      r.driver_driverId NULLS LAST, r.points, r.laps, r.position ROWS UNBOUNDED PRECEDING) AS cumulative_points
+FROM r LEFT JOIN d USING (season, round) LEFT JOIN drivers dr ON dr.driverId = r.driver_driverId
+"""
+
+TEAMMATE_QUALIFYING_DUEL_SQL = f"""
+WITH q AS (SELECT season, round, constructor_constructorId, driver_driverId, min({Q.whole('position')}) AS p
+           FROM (SELECT DISTINCT * FROM qualifying) WHERE {Q.whole('position')} IS NOT NULL GROUP BY ALL)
+SELECT a.season, a.constructor_constructorId, a.driver_driverId, count(*) AS duels,
+       count(*) FILTER (WHERE a.p < b.p) AS wins
+FROM q a JOIN q b ON a.season = b.season AND a.round = b.round AND a.constructor_constructorId = b.constructor_constructorId
+  AND a.driver_driverId <> b.driver_driverId
+GROUP BY ALL
+"""

@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.plans.timing import (ALL_SESSIONS, FEATURE_SESSIONS, SESSION_KEY, lap_table, session_features,
+from pitwall.functions import duckdb_sql as Q
+from pitwall.plans.timing import (SESSION_FEATURES_SQL, ALL_SESSIONS, FEATURE_SESSIONS, SESSION_KEY, lap_table, session_features,
                                   telemetry_table, weather_table)
 from pitwall.session import path_exists
 from pitwall.sources.tables import read_table
@@ -152,3 +153,42 @@ def incremental_session_features_job(spark, base_dir):
     t = lambda n: read_table(spark, base_dir, n)
     return incremental_session_features(spark, t("timing_laps"), t("car_samples"),
                                         job_dir(spark, f"incremental_session_features/{tag}"))
+
+
+# ------------------------------------------------------------ reference SQL (DuckDB)
+
+SEASON_SCHEDULE_SQL = """
+WITH c AS (SELECT * FROM race_calendar WHERE NOT is_testing),
+pick AS (SELECT * FROM c QUALIFY row_number() OVER (PARTITION BY season, round
+         ORDER BY CASE WHEN session_type = 'R' THEN 0 ELSE 1 END, EventName, EventDate, circuit_id, Location, Country) = 1),
+n AS (SELECT season, round, count(*) AS sessions FROM c GROUP BY ALL)
+SELECT season, round, EventName AS raceName, CAST(EventDate AS DATE) AS race_date, circuit_id, Location, Country,
+       EventFormat = 'sprint' AS sprint, sessions
+FROM pick JOIN n USING (season, round)
+"""
+
+SESSION_GRID_SQL = """
+WITH c AS (SELECT * FROM race_calendar WHERE NOT is_testing),
+g AS (SELECT DISTINCT season, round, t.session_type FROM c,
+      (SELECT unnest(['FP1', 'FP2', 'FP3', 'Q', 'R']) AS session_type) t),
+l AS (SELECT season, round, session_type, count(DISTINCT lap_id) AS laps, count(DISTINCT DriverNumber) AS cars
+      FROM timing_laps GROUP BY ALL),
+s AS (SELECT season, round, session_type, count(*) AS samples FROM car_samples GROUP BY ALL)
+SELECT g.season, g.round, g.session_type,
+  EXISTS (SELECT 1 FROM c WHERE c.season = g.season AND c.round = g.round AND c.session_type = g.session_type) AS scheduled,
+  coalesce(laps, 0) AS laps, coalesce(cars, 0) AS cars, coalesce(samples, 0) AS samples
+FROM g LEFT JOIN l USING (season, round, session_type) LEFT JOIN s USING (season, round, session_type)
+"""
+
+PENDING_SESSIONS_SQL = f"""
+WITH f AS ({SESSION_FEATURES_SQL}),
+sched AS (SELECT DISTINCT season, round, session_type FROM race_calendar
+          WHERE NOT is_testing AND session_type IN ('FP2', 'FP3', 'Q'))
+SELECT s.season, s.round, s.session_type,
+  EXISTS (SELECT 1 FROM timing_laps l WHERE l.season = s.season AND l.round = s.round AND l.session_type = s.session_type)
+    AS has_laps
+FROM sched s WHERE NOT EXISTS (SELECT 1 FROM f WHERE f.season = s.season AND f.round = s.round
+                                 AND f.session_type = s.session_type)
+"""
+
+INCREMENTAL_SESSION_FEATURES_SQL = SESSION_FEATURES_SQL
