@@ -50,16 +50,18 @@ def is_dnf(x: str) -> str:
 
 CLEAN_LAP = "(TrackStatus = '1' AND PitInTime IS NULL AND PitOutTime IS NULL)"
 DISTINCT_LAPS = "(SELECT * FROM timing_laps QUALIFY row_number() OVER (PARTITION BY lap_id ORDER BY lap_id) = 1)"
+def nan_null(x: str) -> str:
+    """NaN -> NULL.  The test reads the value as text: DuckDB folds numeric NaN
+    tests away using Parquet column statistics, which leave NaN out."""
+    return f"(CASE WHEN CAST({x} AS VARCHAR) ILIKE 'nan' THEN NULL ELSE {x} END)"
+
+
 _SAMPLE_COLS = ["season", "round", "session_type", "Driver", "DriverNumber", "Date", "SessionTime", "Speed",
                 "Throttle", "Brake", "nGear", "RPM", "DRS", "X", "Y", "Z"]
 _FLOAT_SAMPLE_COLS = {"Speed", "Throttle", "RPM", "X", "Y", "Z"}
 # Distinct car samples with NaN read as NULL, normalised before any join.
 DISTINCT_SAMPLES = "(SELECT " + ", ".join(
-    f"(CASE WHEN {c} = 'NaN'::DOUBLE THEN NULL ELSE {c} END) AS {c}" if c in _FLOAT_SAMPLE_COLS else c
+    f"{nan_null(c)} AS {c}" if c in _FLOAT_SAMPLE_COLS else c
     for c in _SAMPLE_COLS) + " FROM (SELECT DISTINCT * FROM car_samples))"
 
 
-def nan_null(x: str) -> str:
-    """NaN -> NULL.  DuckDB treats NaN as equal to itself, and this form stays
-    correct after DISTINCT, where an ``isnan`` test was seen to miss."""
-    return f"(CASE WHEN {x} = 'NaN'::DOUBLE THEN NULL ELSE {x} END)"

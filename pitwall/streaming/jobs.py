@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from pitwall.functions import duckdb_sql as Q
 from pitwall.functions.text import nan_to_null, number_text
-from pitwall.plans.timing import CAR_KEY, SESSION_KEY, assign_samples, distinct_laps
+from pitwall.plans.timing import CAR_KEY, LAP_TELEMETRY_SUMMARY_SQL, SESSION_KEY, assign_samples, distinct_laps
 from pitwall.sources import pages as P
 from pitwall.streaming.io import current_rows, run_to_completion, table_stream, upsert_batch_writer
 
@@ -263,3 +264,42 @@ def stream_results_upsert_job(spark, base_dir):
 def stream_rain_onsets_job(spark, base_dir):
     out, ckpt = _paths(spark, "stream_rain_onsets", base_dir)
     return stream_rain_onsets(spark, table_stream(spark, base_dir, "weather"), out, ckpt)
+
+
+# ------------------------------------------------------------ reference SQL (DuckDB)
+# A stream's final result equals these batch statements over the whole input.
+
+STREAM_LAP_TELEMETRY_SQL = LAP_TELEMETRY_SUMMARY_SQL
+
+STREAM_SAMPLE_DEDUP_SQL = "SELECT DISTINCT * FROM car_samples"
+
+STREAM_LAP_INGEST_SQL = """
+SELECT lap_id, max(season) AS season, max(round) AS round, max(session_type) AS session_type, max(Driver) AS Driver,
+       max(DriverNumber) AS DriverNumber, max(LapNumber) AS LapNumber, max(LapTime) AS LapTime,
+       max(TrackStatus) AS TrackStatus, count(*) AS laps_seen
+FROM timing_laps GROUP BY lap_id
+"""
+
+STREAM_MINUTE_SPEED_SQL = f"""
+SELECT season, round, session_type, time_bucket(INTERVAL 1 minute, Date) AS window_start, count(*) AS samples,
+       avg(Speed) AS mean_speed, max(Speed) AS max_speed
+FROM {Q.DISTINCT_SAMPLES} GROUP BY ALL
+"""
+
+STREAM_SESSION_TOP_SPEED_SQL = f"""
+SELECT season, round, session_type, DriverNumber, max(Driver) AS Driver, count(*) AS samples, max(Speed) AS top_speed
+FROM {Q.DISTINCT_SAMPLES} GROUP BY season, round, session_type, DriverNumber
+"""
+
+STREAM_LIVE_POINTS_SQL = f"""
+SELECT season, driver_driverId, sum(coalesce({Q.num('points')}, 0.0)) AS points, count(*) AS results,
+       count(*) FILTER (WHERE result_kind = 'race' AND {Q.num('position')} = 1) AS wins
+FROM (SELECT DISTINCT * FROM race_results WHERE driver_driverId IS NOT NULL) GROUP BY ALL
+"""
+
+STREAM_RAIN_ONSETS_SQL = """
+WITH w AS (SELECT DISTINCT * FROM weather),
+o AS (SELECT *, lag(Rainfall) OVER (PARTITION BY season, round, session_type ORDER BY Time) AS prev FROM w)
+SELECT season, round, session_type, Time / 1000.0 AS time_s, AirTemp, TrackTemp FROM o
+WHERE Rainfall AND (prev IS NULL OR NOT prev)
+"""
