@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions import duckdb_sql as Q
 from pitwall.functions.text import event_date_text, ms_to_seconds, nan_to_null
-from pitwall.operators.intervals import asof_join, interval_join
+from pitwall.operators.intervals import BIN_COL, asof_join, bin_of, explode_bins
 from pitwall.operators.quantiles import exact_quantiles
 from pitwall.operators.topk import top_k_per_group
 from pitwall.sources.tables import read_table
@@ -34,14 +34,25 @@ WEATHER_BIN_MS = 600_000
 DRS_OPEN_CODES = (10, 12, 14)
 # Track-status digits: 1 green, 2 yellow, 4 safety car, 5 red, 6 and 7 virtual safety car.
 STATUS_DIGITS = ("1", "2", "3", "4", "5", "6", "7")
+# Lap columns the lap-time statistics and the clean-lap rule read.
+LAP_FEATURE_COLUMNS = ["season", "round", "session_type", "Driver", "DriverNumber", "Team", "LapNumber", "LapStartTime",
+                       "Time", "LapTime", "Sector1Time", "Sector2Time", "Sector3Time", "TrackStatus", "PitInTime",
+                       "PitOutTime"]
 SAMPLE_CHANNELS = ["Speed", "Throttle", "Brake", "nGear", "RPM", "DRS", "X", "Y", "Z"]
 
 
 # ------------------------------------------------------------------ building blocks
 
-def distinct_laps(laps: DataFrame) -> DataFrame:
-    """One row per ``lap_id``; rows sharing a lap id are copies of one lap."""
-    return laps.dropDuplicates(["lap_id"])
+def distinct_laps(laps: DataFrame, *cols: str) -> DataFrame:
+    """One row per ``lap_id``, keeping ``cols`` (all columns when none are named).
+
+    Rows sharing a lap id are verbatim copies, so a hash ``distinct`` over the
+    projected columns removes them: it aggregates map-side with no per-group
+    buffers and shuffles only the columns the job uses.
+    """
+    if cols:
+        laps = laps.select("lap_id", *[c for c in cols if c != "lap_id"])
+    return laps.distinct()
 
 
 def clean_lap_condition():
@@ -55,19 +66,29 @@ def distinct_samples(samples: DataFrame) -> DataFrame:
 
 
 def assign_samples(samples: DataFrame, laps: DataFrame, lap_cols: dict[str, str] | None = None,
-                   bin_size: int = LAP_BIN_MS) -> DataFrame:
+                   bin_size: int = LAP_BIN_MS, dedup: bool = True) -> DataFrame:
     """Attach each sample to the laps of its car whose span holds it.
 
     A sample belongs to a lap of the same season, round, session and car number
     when ``LapStartTime <= SessionTime < Time``.  Output: the sample's columns
     plus ``lap_id``, ``lap_number``, ``lap_start`` and the extra lap columns
     ``lap_cols`` (source -> output name).  Samples in no lap are dropped.
+
+    With ``dedup`` the samples are first hash-partitioned on car and time bin
+    and then de-duplicated; the de-duplication and the range join both reuse
+    that one partitioning, so the largest table is shuffled once.  Pass whole
+    sample rows when de-duplicating: only verbatim copies are merged.
     """
     cols = {"lap_id": "lap_id", "LapNumber": "lap_number", "LapStartTime": "lap_start", "Time": "lap_end"}
     cols.update(lap_cols or {})
     iv = laps.select(*CAR_KEY, *[F.col(src).alias(dst) for src, dst in cols.items()])
-    joined = interval_join(samples, iv, CAR_KEY, "SessionTime", "lap_start", "lap_end", bin_size)
-    return joined.drop("lap_end")
+    binned_iv = explode_bins(iv, "lap_start", "lap_end", bin_size)
+    pts = samples.withColumn(BIN_COL, bin_of("SessionTime", bin_size))
+    if dedup:
+        pts = pts.repartition(*CAR_KEY, BIN_COL).distinct()
+    joined = pts.join(binned_iv, CAR_KEY + [BIN_COL], "inner").where(
+        (F.col("lap_start") <= F.col("SessionTime")) & (F.col("SessionTime") < F.col("lap_end")))
+    return joined.drop(BIN_COL, "lap_end")
 
 
 def session_context(calendar: DataFrame) -> DataFrame:
@@ -114,7 +135,8 @@ def _job_path(spark: SparkSession, name: str) -> str:
 
 def clean_laps(laps: DataFrame) -> DataFrame:
     """Representative laps: one row per lap id that passes the clean-lap rule."""
-    return (distinct_laps(laps).where(clean_lap_condition())
+    return (distinct_laps(laps, *SESSION_KEY, "Driver", "DriverNumber", "Team", "LapNumber", "LapTime", "TrackStatus", "PitInTime", "PitOutTime")
+            .where(clean_lap_condition())
             .select("lap_id", *SESSION_KEY, "Driver", "DriverNumber", "Team", "LapNumber",
                     ms_to_seconds("LapTime").alias("lap_time_s")))
 
@@ -139,7 +161,7 @@ def _lap_stat_aggs():
 
 def lap_time_stats(laps: DataFrame, min_laps: int = 3) -> DataFrame:
     """Clean-lap time statistics per session and driver code, for codes with ``min_laps`` or more."""
-    clean = distinct_laps(laps).where(clean_lap_condition())
+    clean = distinct_laps(laps, *LAP_FEATURE_COLUMNS).where(clean_lap_condition())
     return (clean.groupBy(*SESSION_KEY, F.col("Driver").alias("driver_id")).agg(*_lap_stat_aggs())
             .where(F.col("lap_count") >= min_laps))
 
@@ -189,7 +211,7 @@ def weather_table_job(spark, base_dir):
 
 def lap_weather_asof(laps: DataFrame, weather: DataFrame, bin_size: int = WEATHER_BIN_MS) -> DataFrame:
     """Each lap with the session's latest weather reading at or before the lap start."""
-    left = distinct_laps(laps).select("lap_id", *SESSION_KEY, "LapStartTime")
+    left = distinct_laps(laps, *SESSION_KEY, "LapStartTime")
     right = weather.distinct().select(*SESSION_KEY, "Time", "AirTemp", "TrackTemp", "Humidity", "Rainfall",
                                       "WindSpeed")
     joined = asof_join(left, right, SESSION_KEY, "LapStartTime", "Time", bin_size, prefix="w_")
@@ -207,8 +229,7 @@ def lap_weather_asof_job(spark, base_dir):
 
 def samples_to_laps(samples: DataFrame, laps: DataFrame) -> DataFrame:
     """Every distinct sample with the lap(s) whose span holds it."""
-    s = distinct_samples(samples).select(*CAR_KEY, "SessionTime", "Speed")
-    return (assign_samples(s, distinct_laps(laps))
+    return (assign_samples(samples, distinct_laps(laps, *CAR_KEY, "LapNumber", "LapStartTime", "Time"))
             .select(*CAR_KEY, "SessionTime", nan_to_null("Speed").alias("Speed"), "lap_id", "lap_number"))
 
 
@@ -218,10 +239,9 @@ def samples_to_laps_job(spark, base_dir):
 
 def lap_telemetry_summary(samples: DataFrame, laps: DataFrame) -> DataFrame:
     """Per lap: sample count, mean throttle, braking share and top speed."""
-    s = distinct_samples(samples).drop("Driver")
-    lap_cols = {"Driver": "Driver", "DriverNumber": "lap_DriverNumber"}
-    a = assign_samples(s, distinct_laps(laps), lap_cols)
-    return (a.groupBy("lap_id", *SESSION_KEY, "Driver", "DriverNumber", F.col("lap_number").alias("LapNumber"))
+    a = assign_samples(samples, distinct_laps(laps, *CAR_KEY, "LapNumber", "LapStartTime", "Time", "Driver"), {"Driver": "lap_driver"})
+    return (a.groupBy("lap_id", *SESSION_KEY, F.col("lap_driver").alias("Driver"), "DriverNumber",
+                      F.col("lap_number").alias("LapNumber"))
             .agg(F.count(F.lit(1)).alias("samples"),
                  F.avg("Throttle").alias("mean_throttle"),
                  F.avg(F.col("Brake").cast("int")).alias("mean_brake"),
@@ -251,8 +271,8 @@ def with_lap_distance(assigned: DataFrame) -> DataFrame:
 
 def lap_distance(samples: DataFrame, laps: DataFrame) -> DataFrame:
     """Distance covered within the lap at every sample."""
-    s = distinct_samples(samples).select(*CAR_KEY, "SessionTime", "Speed")
-    a = with_lap_distance(assign_samples(s, distinct_laps(laps)))
+    a = with_lap_distance(assign_samples(samples, distinct_laps(laps, *CAR_KEY, "LapNumber", "LapStartTime", "Time"))
+                          .select("lap_id", "lap_start", "SessionTime", "Speed"))
     return a.select("lap_id", "SessionTime", "time_s", "distance_m")
 
 
@@ -262,9 +282,8 @@ def lap_distance_job(spark, base_dir):
 
 def telemetry_table(samples: DataFrame, laps: DataFrame, calendar: DataFrame) -> DataFrame:
     """Every sample of every lap with lap-relative time, distance, driver, lap and session context."""
-    dl = distinct_laps(laps)
-    s = distinct_samples(samples).drop("Driver")
-    a = with_lap_distance(assign_samples(s, dl, {"Driver": "driver_id"}))
+    dl = distinct_laps(laps, *CAR_KEY, "LapNumber", "LapStartTime", "Time", "Driver", "Team")
+    a = with_lap_distance(assign_samples(samples, dl, {"Driver": "driver_id"}).drop("Driver"))
     car = dl.groupBy(*CAR_KEY).agg(F.min(F.struct("LapNumber", "Team"))["Team"].alias("team"))
     out = (a.join(car, CAR_KEY, "left")
            .select(*SESSION_KEY, "driver_id", F.col("DriverNumber").alias("driver_number"), "team",
@@ -285,8 +304,7 @@ def telemetry_table_job(spark, base_dir):
 
 def lap_driving_profile(samples: DataFrame, laps: DataFrame) -> DataFrame:
     """Per lap: full-throttle share, DRS-open share, mean gear and sample count."""
-    s = distinct_samples(samples).select(*CAR_KEY, "SessionTime", "Throttle", "DRS", "nGear")
-    a = assign_samples(s, distinct_laps(laps))
+    a = assign_samples(samples, distinct_laps(laps, *CAR_KEY, "LapNumber", "LapStartTime", "Time"))
     return a.groupBy("lap_id").agg(
         F.count(F.lit(1)).alias("samples"),
         F.avg(F.when(F.col("Throttle") >= 99, 1.0).otherwise(0.0)).alias("full_throttle_share"),
@@ -312,12 +330,11 @@ def session_features(laps: DataFrame, samples: DataFrame, sessions=FEATURE_SESSI
     same.  Codes with fewer than ``min_laps`` clean laps are dropped; a code with
     no samples keeps its row with null car-data features.
     """
-    clean = (distinct_laps(laps.where(F.col("session_type").isin(*sessions)))
+    clean = (distinct_laps(laps.where(F.col("session_type").isin(*sessions)), *LAP_FEATURE_COLUMNS)
              .where(clean_lap_condition()))
     stats = (clean.groupBy(*SESSION_KEY, F.col("Driver").alias("driver_id")).agg(*_lap_stat_aggs())
              .where(F.col("lap_count") >= min_laps))
-    s = (distinct_samples(samples.where(F.col("session_type").isin(*sessions)))
-         .select(*CAR_KEY, "SessionTime", "Throttle", "Brake", "Speed"))
+    s = samples.where(F.col("session_type").isin(*sessions))
     a = assign_samples(s, clean, {"Driver": "driver_id"})
     per_lap = a.groupBy(*SESSION_KEY, "driver_id", "lap_id").agg(
         F.avg("Throttle").alias("lap_throttle"),
@@ -353,7 +370,7 @@ def with_stints(laps: DataFrame) -> DataFrame:
 
 def tyre_stints(laps: DataFrame) -> DataFrame:
     """One row per stint: lap range, length and the compound most of its laps ran."""
-    st = with_stints(distinct_laps(laps)).withColumn("_cmp", F.upper(F.trim("Compound")))
+    st = with_stints(distinct_laps(laps, *CAR_KEY, "LapNumber", "PitOutTime", "Compound")).withColumn("_cmp", F.upper(F.trim("Compound")))
     span = st.groupBy(*CAR_KEY, "stint").agg(F.min("LapNumber").alias("first_lap"), F.max("LapNumber").alias("last_lap"),
                                              F.count(F.lit(1)).alias("laps"))
     mode = (st.where(F.col("_cmp").isNotNull()).groupBy(*CAR_KEY, "stint", "_cmp").agg(F.count(F.lit(1)).alias("_n"))
@@ -368,7 +385,8 @@ def tyre_stints_job(spark, base_dir):
 
 def stint_degradation(laps: DataFrame, min_laps: int = 3) -> DataFrame:
     """Least-squares slope of lap time on tyre age per race stint, over clean laps."""
-    st = with_stints(distinct_laps(laps.where(F.col("session_type") == "R")))
+    st = with_stints(distinct_laps(laps.where(F.col("session_type") == "R"), *CAR_KEY, "LapNumber", "LapTime",
+                                   "TyreLife", "TrackStatus", "PitInTime", "PitOutTime"))
     used = clean_lap_condition() & F.col("LapTime").isNotNull() & F.col("TyreLife").isNotNull()
     y = F.when(used, ms_to_seconds("LapTime"))
     x = F.when(used, F.col("TyreLife"))
@@ -387,7 +405,7 @@ def stint_degradation_job(spark, base_dir):
 
 def theoretical_best_lap(laps: DataFrame) -> DataFrame:
     """Best lap, best sectors, their sum and the gap between them, per car and session."""
-    agg = distinct_laps(laps).groupBy(*CAR_KEY).agg(
+    agg = distinct_laps(laps, *CAR_KEY, "LapTime", "Sector1Time", "Sector2Time", "Sector3Time").groupBy(*CAR_KEY).agg(
         F.min(ms_to_seconds("LapTime")).alias("best_lap_s"),
         F.min(ms_to_seconds("Sector1Time")).alias("best_s1"),
         F.min(ms_to_seconds("Sector2Time")).alias("best_s2"),
@@ -402,7 +420,8 @@ def theoretical_best_lap_job(spark, base_dir):
 
 def race_lap_chart(laps: DataFrame) -> DataFrame:
     """Running order and gap to the leader at the end of every race lap."""
-    r = distinct_laps(laps.where(F.col("session_type") == "R")).select(
+    r = distinct_laps(laps.where(F.col("session_type") == "R"), "season", "round", "LapNumber", "DriverNumber",
+                      "Driver", "Time").select(
         "season", "round", "LapNumber", "DriverNumber", "Driver", "Time")
     grp = ["season", "round", "LapNumber"]
     w = Window.partitionBy(*grp).orderBy("Time", "DriverNumber")
@@ -420,7 +439,7 @@ def track_status_summary(laps: DataFrame) -> DataFrame:
 
     One aggregate counts every digit at once, then the counts are unpivoted.
     """
-    dl = distinct_laps(laps)
+    dl = distinct_laps(laps, *SESSION_KEY, "TrackStatus")
     aggs = [F.count(F.lit(1)).alias("_total")]
     aggs += [F.count_if(F.coalesce(F.col("TrackStatus").contains(d), F.lit(False))).alias(f"d{d}") for d in STATUS_DIGITS]
     per = dl.groupBy(*SESSION_KEY).agg(*aggs)
@@ -436,7 +455,7 @@ def track_status_summary_job(spark, base_dir):
 
 def speed_trap_leaders(laps: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` fastest cars through the main speed trap in each session."""
-    cars = (distinct_laps(laps).groupBy(*CAR_KEY)
+    cars = (distinct_laps(laps, *CAR_KEY, "SpeedST", "LapNumber", "Driver").groupBy(*CAR_KEY)
             .agg(F.max("SpeedST").alias("top_speed"), F.min(F.struct("LapNumber", "Driver"))["Driver"].alias("Driver"))
             .where(F.col("top_speed").isNotNull()))
     top = top_k_per_group(cars, SESSION_KEY, [F.desc("top_speed"), F.asc("DriverNumber")], k, salt_col="DriverNumber")
@@ -449,7 +468,8 @@ def speed_trap_leaders_job(spark, base_dir):
 
 def compound_pace(laps: DataFrame) -> DataFrame:
     """Clean-lap count, mean and exact median lap time per session and compound."""
-    clean = (distinct_laps(laps).where(clean_lap_condition() & F.col("LapTime").isNotNull())
+    clean = (distinct_laps(laps, *SESSION_KEY, "Compound", "LapTime", "TrackStatus", "PitInTime", "PitOutTime")
+             .where(clean_lap_condition() & F.col("LapTime").isNotNull())
              .withColumn("compound", F.upper(F.trim("Compound"))).where(F.col("compound").isNotNull()))
     grp = SESSION_KEY + ["compound"]
     means = clean.groupBy(*grp).agg(F.count(F.lit(1)).alias("laps"), F.avg(ms_to_seconds("LapTime")).alias("mean_lap_s"))
@@ -468,7 +488,8 @@ def approx_lap_time_quantiles(laps: DataFrame, accuracy: int = 10000) -> DataFra
     ``percentile_approx`` keeps a bounded sketch per group and merges partial
     sketches, so even a code holding a large share of all laps stays cheap.
     """
-    clean = distinct_laps(laps).where(clean_lap_condition() & F.col("LapTime").isNotNull())
+    clean = (distinct_laps(laps, *SESSION_KEY, "Driver", "LapTime", "TrackStatus", "PitInTime", "PitOutTime")
+             .where(clean_lap_condition() & F.col("LapTime").isNotNull()))
     q = F.percentile_approx(ms_to_seconds("LapTime"), [0.5, 0.9], accuracy)
     return (clean.groupBy(*SESSION_KEY, "Driver").agg(F.count(F.lit(1)).alias("laps"), q.alias("_q"))
             .select(*SESSION_KEY, "Driver", "laps", F.col("_q")[0].alias("p50_s"), F.col("_q")[1].alias("p90_s")))
@@ -498,7 +519,7 @@ def braking_events(samples: DataFrame) -> DataFrame:
     starts at a braking sample whose predecessor is not braking.  The window is
     one car's session.
     """
-    s = distinct_samples(samples).select(*CAR_KEY, "SessionTime", "Brake")
+    s = samples.repartition(*CAR_KEY).distinct().select(*CAR_KEY, "SessionTime", "Brake")
     w = Window.partitionBy(*CAR_KEY).orderBy("SessionTime", "Brake")
     start = F.col("Brake") & ~F.coalesce(F.lag("Brake").over(w), F.lit(False))
     runs = (s.withColumn("_start", F.when(start, 1).otherwise(0))

@@ -34,9 +34,11 @@ def stream_lap_telemetry(spark: SparkSession, samples: DataFrame, laps: DataFram
     Samples are de-duplicated with streaming state, joined to the static lap
     table with the binned range join, and aggregated per lap in update mode.
     """
-    s = samples.dropDuplicates().drop("Driver")
-    a = assign_samples(s, distinct_laps(laps), {"Driver": "Driver"})
-    agg = (a.groupBy("lap_id", *SESSION_KEY, "Driver", "DriverNumber", F.col("lap_number").alias("LapNumber"))
+    s = samples.dropDuplicates()
+    lap_side = distinct_laps(laps, *CAR_KEY, "LapNumber", "LapStartTime", "Time", "Driver")
+    a = assign_samples(s, lap_side, {"Driver": "lap_driver"}, dedup=False)
+    agg = (a.groupBy("lap_id", *SESSION_KEY, F.col("lap_driver").alias("Driver"), "DriverNumber",
+                     F.col("lap_number").alias("LapNumber"))
            .agg(F.count(F.lit(1)).alias("samples"), F.avg("Throttle").alias("mean_throttle"),
                 F.avg(F.col("Brake").cast("int")).alias("mean_brake"),
                 F.max(nan_to_null("Speed")).alias("max_speed")))
