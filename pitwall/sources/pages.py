@@ -42,6 +42,9 @@ STANDINGS_LIST = _struct(season=S, round=S, DriverStandings=T.ArrayType(STANDING
 DRIVER_ITEM = _struct(driverId=S, permanentNumber=S, code=S, url=S, givenName=S, familyName=S,
                       dateOfBirth=S, nationality=S)
 CONSTRUCTOR_ITEM = _struct(constructorId=S, url=S, name=S, nationality=S)
+SEASON_ITEM = _struct(season=S, url=S)
+CIRCUIT_ITEM = _struct(circuitId=S, url=S, circuitName=S,
+                       Location=_struct(lat=S, long=S, locality=S, country=S))
 
 CORRUPT = "_corrupt"
 PAGE_SCHEMA = _struct(
@@ -50,6 +53,8 @@ PAGE_SCHEMA = _struct(
         StandingsTable=_struct(StandingsLists=T.ArrayType(STANDINGS_LIST)),
         DriverTable=_struct(Drivers=T.ArrayType(DRIVER_ITEM)),
         ConstructorTable=_struct(Constructors=T.ArrayType(CONSTRUCTOR_ITEM)),
+        SeasonTable=_struct(Seasons=T.ArrayType(SEASON_ITEM)),
+        CircuitTable=_struct(Circuits=T.ArrayType(CIRCUIT_ITEM)),
     ),
     **{CORRUPT: S},
 )
@@ -67,6 +72,8 @@ ENDPOINT_ARRAYS = {
     "constructorStandings": ("StandingsTable.StandingsLists", "ConstructorStandings"),
     "drivers": ("DriverTable", "Drivers"),
     "constructors": ("ConstructorTable", "Constructors"),
+    "seasons": ("SeasonTable", "Seasons"),
+    "circuits": ("CircuitTable", "Circuits"),
 }
 
 
@@ -223,3 +230,18 @@ def constructor_records(chosen: DataFrame) -> DataFrame:
         "page_id", F.posexplode("doc.MRData.ConstructorTable.Constructors").alias("item_index", "item"))
     return items.select("page_id", F.col("item_index").cast("int"),
                         *[F.col(f"item.{f.name}").alias(f.name) for f in CONSTRUCTOR_ITEM.fields])
+
+
+def season_records(chosen: DataFrame) -> DataFrame:
+    items = chosen.where(F.col("endpoint") == "seasons").select(
+        "page_id", F.posexplode("doc.MRData.SeasonTable.Seasons").alias("item_index", "item"))
+    return items.select("page_id", F.col("item_index").cast("int"), "item.season", "item.url")
+
+
+def circuit_records(chosen: DataFrame) -> DataFrame:
+    """Circuits with the location flattened to ``Location_lat`` .. ``Location_country``."""
+    items = chosen.where(F.col("endpoint") == "circuits").select(
+        "page_id", F.posexplode("doc.MRData.CircuitTable.Circuits").alias("item_index", "item"))
+    return items.select("page_id", F.col("item_index").cast("int"), "item.circuitId", "item.url", "item.circuitName",
+                        *[F.col(f"item.Location.{k}").alias(f"Location_{k}") for k in ("lat", "long", "locality",
+                                                                                       "country")])
