@@ -29,12 +29,12 @@ def table_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_tr
     folder are picked up by later runs.
     """
     path = f"{base_dir.rstrip('/')}/{name}.parquet"
-    schema = spark.read.parquet(path).schema
+    schema = spark.read.option("recursiveFileLookup", True).parquet(path).schema
     reader = spark.readStream.schema(schema).option("latestFirst", False)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_dir(spark, path):
-        return reader.parquet(path)
+        return reader.option("recursiveFileLookup", True).parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
 
 
