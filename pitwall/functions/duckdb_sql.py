@@ -65,3 +65,31 @@ DISTINCT_SAMPLES = "(SELECT " + ", ".join(
     for c in _SAMPLE_COLS) + " FROM (SELECT DISTINCT * FROM car_samples))"
 
 
+
+
+# Saved pages: usable ones parse as a JSON object holding a non-null MRData object.
+USABLE_PAGES = """(SELECT * FROM (SELECT *, json_valid(body) AS _ok FROM race_pages)
+  WHERE _ok AND (CASE WHEN _ok THEN json_type(body) = 'OBJECT' AND coalesce(json_type(body, '$.MRData'), 'NULL') = 'OBJECT'
+                 END))"""
+LATEST_PAGES = f"""(SELECT * FROM {USABLE_PAGES} QUALIFY row_number() OVER (
+  PARTITION BY endpoint, season, round, page_offset ORDER BY fetched_at DESC, page_id DESC) = 1)"""
+
+
+def json_items(source: str, endpoint: str, container: str, array: str, keep: str = "page_id, season, round") -> str:
+    """One row per element of ``array`` inside each element of the ``container`` list of the pages."""
+    races = f"CAST(json_extract(body, '$.MRData.{container}') AS JSON[])"
+    return f"""(WITH c AS (SELECT {keep}, unnest({races}) AS parent, generate_subscripts({races}, 1) - 1 AS parent_index
+                FROM {source} WHERE endpoint = '{endpoint}'),
+      i AS (SELECT *, unnest(CAST(json_extract(parent, '$.{array}') AS JSON[])) AS item,
+                   generate_subscripts(CAST(json_extract(parent, '$.{array}') AS JSON[]), 1) - 1 AS item_index FROM c)
+      SELECT * FROM i)"""
+
+
+def json_list(source: str, endpoint: str, path: str, keep: str = "page_id") -> str:
+    arr = f"CAST(json_extract(body, '$.MRData.{path}') AS JSON[])"
+    return f"""(SELECT {keep}, unnest({arr}) AS item, generate_subscripts({arr}, 1) - 1 AS item_index
+      FROM {source} WHERE endpoint = '{endpoint}')"""
+
+
+def jtext(doc: str, path: str) -> str:
+    return f"json_extract_string({doc}, '$.{path}')"

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pitwall.functions import duckdb_sql as Q
+
 S = T.StringType()
 
 
@@ -245,3 +247,96 @@ def circuit_records(chosen: DataFrame) -> DataFrame:
     return items.select("page_id", F.col("item_index").cast("int"), "item.circuitId", "item.url", "item.circuitName",
                         *[F.col(f"item.Location.{k}").alias(f"Location_{k}") for k in ("lat", "long", "locality",
                                                                                        "country")])
+
+
+# ------------------------------------------------------------ reference SQL (DuckDB)
+
+def _race_sql(endpoint: str, array: str, fields: list[tuple[str, str]], source: str = Q.LATEST_PAGES,
+              extra: str = "") -> str:
+    keep = "page_id, season, round" + (f", {extra}" if extra else "")
+    items = Q.json_items(source, endpoint, "RaceTable.Races", array, keep)
+    ctx = [("raceName", "raceName"), ("date", "date"), ("circuit_id", "Circuit.circuitId"),
+           ("circuit_name", "Circuit.circuitName"), ("circuit_location", "Circuit.Location.locality"),
+           ("circuit_country", "Circuit.Location.country")]
+    cols = ", ".join([f"{Q.jtext('parent', p)} AS {n}" for n, p in ctx] + [f"{Q.jtext('item', p)} AS {n}" for n, p in fields])
+    more = f"{extra}, " if extra else ""
+    return f"SELECT page_id, {more}CAST(item_index AS INTEGER) AS item_index, season, round, {cols} FROM {items}"
+
+
+_RESULT_FIELDS = [("driver_driverId", "Driver.driverId"), ("constructor_constructorId", "Constructor.constructorId"),
+                  ("number", "number"), ("position", "position"), ("positionText", "positionText"),
+                  ("points", "points"), ("grid", "grid"), ("laps", "laps"), ("status", "status"),
+                  ("time_millis", "Time.millis"), ("time_time", "Time.time"), ("FastestLap_rank", "FastestLap.rank"),
+                  ("FastestLap_lap", "FastestLap.lap"), ("FastestLap_time_time", "FastestLap.Time.time"),
+                  ("FastestLap_avgSpeed_speed", "FastestLap.AverageSpeed.speed")]
+
+INGEST_RESULT_PAGES_SQL = _race_sql("results", "Results", _RESULT_FIELDS)
+INGEST_SPRINT_PAGES_SQL = _race_sql("sprint", "SprintResults", _RESULT_FIELDS)
+INGEST_QUALIFYING_PAGES_SQL = _race_sql("qualifying", "QualifyingResults", [
+    ("driver_driverId", "Driver.driverId"), ("constructor_constructorId", "Constructor.constructorId"),
+    ("number", "number"), ("position", "position"), ("Q1", "Q1"), ("Q2", "Q2"), ("Q3", "Q3")])
+INGEST_PITSTOP_PAGES_SQL = _race_sql("pitstops", "PitStops", [(c, c) for c in ("driverId", "stop", "lap", "time",
+                                                                             "duration")])
+
+INGEST_STANDINGS_PAGES_SQL = "\nUNION ALL\n".join(
+    f"""SELECT page_id, CAST(parent_index AS INTEGER) AS list_index, CAST(item_index AS INTEGER) AS item_index, season,
+  round, '{kind}' AS kind, {Q.jtext('item', id_path)} AS entity_id, {Q.jtext('item', 'position')} AS position,
+  {Q.jtext('item', 'positionText')} AS positionText, {Q.jtext('item', 'points')} AS points,
+  {Q.jtext('item', 'wins')} AS wins
+FROM {Q.json_items(Q.LATEST_PAGES, endpoint, 'StandingsTable.StandingsLists', array)}"""
+    for kind, endpoint, array, id_path in (("driver", "driverStandings", "DriverStandings", "Driver.driverId"),
+                                           ("constructor", "constructorStandings", "ConstructorStandings",
+                                            "Constructor.constructorId")))
+
+INGEST_DRIVER_PAGES_SQL = f"""
+SELECT page_id, CAST(item_index AS INTEGER) AS item_index,
+  {", ".join(f"{Q.jtext('item', f.name)} AS {f.name}" for f in DRIVER_ITEM.fields)}
+FROM {Q.json_list(Q.LATEST_PAGES, 'drivers', 'DriverTable.Drivers')}
+"""
+
+INGEST_CONSTRUCTOR_PAGES_SQL = f"""
+SELECT page_id, CAST(item_index AS INTEGER) AS item_index,
+  {", ".join(f"{Q.jtext('item', f.name)} AS {f.name}" for f in CONSTRUCTOR_ITEM.fields)}
+FROM {Q.json_list(Q.LATEST_PAGES, 'constructors', 'ConstructorTable.Constructors')}
+"""
+
+LATEST_PAGE_PER_KEY_SQL = f"""
+SELECT endpoint, season, round, page_offset, max_by(page_id, (fetched_at, page_id)) AS page_id,
+       max(fetched_at) AS fetched_at, count(*) AS fetches
+FROM {Q.USABLE_PAGES} GROUP BY endpoint, season, round, page_offset
+"""
+
+_RECORD_COUNT = "\n".join(
+    f"WHEN endpoint = '{ep}' THEN " + (
+        f"(SELECT coalesce(sum(coalesce(json_array_length(x, '$.{arr}'), 0)), 0) FROM "
+        f"(SELECT unnest(CAST(json_extract(body, '$.MRData.{cont}') AS JSON[])) AS x))"
+        if cont.endswith(("Races", "StandingsLists")) else
+        f"coalesce(json_array_length(body, '$.MRData.{cont}.{arr}'), 0)")
+    for ep, (cont, arr) in ENDPOINT_ARRAYS.items())
+
+QUARANTINE_BAD_PAGES_SQL = f"""
+WITH u AS (SELECT page_id, endpoint, season, round, fetched_at,
+  CASE {_RECORD_COUNT} ELSE 0 END AS n FROM {Q.USABLE_PAGES})
+SELECT page_id, endpoint, season, round, fetched_at, 'unparsable' AS reason FROM race_pages
+WHERE page_id NOT IN (SELECT page_id FROM u)
+UNION ALL
+SELECT page_id, endpoint, season, round, fetched_at, 'no_records' FROM u WHERE n = 0
+"""
+
+INGEST_ALL_PAGES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS rows FROM ({sql})" for name, sql in (
+        ("results", INGEST_RESULT_PAGES_SQL), ("qualifying", INGEST_QUALIFYING_PAGES_SQL),
+        ("sprint", INGEST_SPRINT_PAGES_SQL), ("pitstops", INGEST_PITSTOP_PAGES_SQL),
+        ("driver_standings", f"SELECT * FROM ({INGEST_STANDINGS_PAGES_SQL}) WHERE kind = 'driver'"),
+        ("constructor_standings", f"SELECT * FROM ({INGEST_STANDINGS_PAGES_SQL}) WHERE kind = 'constructor'"),
+        ("drivers", INGEST_DRIVER_PAGES_SQL), ("constructors", INGEST_CONSTRUCTOR_PAGES_SQL),
+        ("rejects", QUARANTINE_BAD_PAGES_SQL)))
+
+STREAM_RESULTS_UPSERT_SQL = f"""
+WITH r AS ({_race_sql("results", "Results", _RESULT_FIELDS, Q.USABLE_PAGES, "fetched_at")})
+SELECT season, round, driver_driverId, page_id, constructor_constructorId, position, positionText, points, status,
+       time_millis
+FROM r WHERE driver_driverId IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY season, round, driver_driverId
+                           ORDER BY fetched_at DESC, page_id DESC, item_index DESC) = 1
+"""
