@@ -258,3 +258,15 @@ FROM q a JOIN q b ON a.season = b.season AND a.round = b.round AND a.constructor
   AND a.driver_driverId <> b.driver_driverId
 GROUP BY ALL
 """
+
+# Column layout of the raw results table, as stored.
+RESULT_COLUMNS = ["season", "round", "raceName", "date", "circuit_id", "circuit_name", "circuit_location",
+                  "circuit_country", "result_kind", "driver_driverId", "constructor_constructorId", "number",
+                  "position", "positionText", "points", "grid", "laps", "status", "time_millis", "time_time",
+                  "FastestLap_rank", "FastestLap_lap", "FastestLap_time_time", "FastestLap_avgSpeed_speed"]
+
+NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, '{"int" if c in ("season", "round") else "string"}' AS data_type,
+  count({c}) AS non_null, count(*) - count({c}) AS nulls,
+  {"0" if c in ("season", "round") else f"count(*) FILTER (WHERE regexp_matches({c}, '^\\s*$'))"} AS empty
+FROM race_results""" for c in RESULT_COLUMNS)

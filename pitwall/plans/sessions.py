@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.functions import duckdb_sql as Q
-from pitwall.plans.timing import (SESSION_FEATURES_SQL, ALL_SESSIONS, FEATURE_SESSIONS, SESSION_KEY, lap_table, session_features,
+from pitwall.plans.timing import (LAP_TABLE_SQL, SESSION_FEATURES_SQL, TELEMETRY_TABLE_SQL, WEATHER_TABLE_SQL,
+                                  ALL_SESSIONS, FEATURE_SESSIONS, SESSION_KEY, lap_table, session_features,
                                   telemetry_table, weather_table)
 from pitwall.session import path_exists
 from pitwall.sources.tables import read_table
@@ -192,3 +193,11 @@ FROM sched s WHERE NOT EXISTS (SELECT 1 FROM f WHERE f.season = s.season AND f.r
 """
 
 INCREMENTAL_SESSION_FEATURES_SQL = SESSION_FEATURES_SQL
+
+_EXPORTED = """EXISTS (SELECT 1 FROM race_calendar c2 WHERE NOT c2.is_testing AND c2.season = x.season
+  AND c2.round = x.round AND c2.session_type = x.session_type AND c2.session_type IN ('FP1', 'FP2', 'FP3', 'Q', 'R'))"""
+
+EXPORT_SESSIONS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{name}' AS table_name, count(*) AS rows,
+  count(DISTINCT (x.season, x.round, x.session_type)) AS sessions FROM ({sql}) x WHERE {_EXPORTED}"""
+    for name, sql in (("laps", LAP_TABLE_SQL), ("telemetry", TELEMETRY_TABLE_SQL), ("weather", WEATHER_TABLE_SQL)))

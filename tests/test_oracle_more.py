@@ -19,6 +19,8 @@ CASES = [
     ("season_schedule", S.season_schedule_job, S.SEASON_SCHEDULE_SQL),
     ("session_grid", S.session_grid_job, S.SESSION_GRID_SQL),
     ("pending_sessions", S.pending_sessions_job, S.PENDING_SESSIONS_SQL),
+    ("null_profile", A.null_profile_job, A.NULL_PROFILE_SQL),
+    ("export_sessions", S.export_sessions_job, S.EXPORT_SESSIONS_SQL),
     ("incremental_session_features", S.incremental_session_features_job, S.INCREMENTAL_SESSION_FEATURES_SQL),
 ]
 
