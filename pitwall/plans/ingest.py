@@ -47,7 +47,12 @@ def ingest_constructor_pages_job(spark, base_dir):
 
 
 def quarantine_bad_pages_job(spark, base_dir):
-    return P.quarantine_bad_pages(read_table(spark, base_dir, "race_pages"))
+    """Write the rejects beside the ingest outputs and return them."""
+    from pitwall.session import job_dir
+    df = P.quarantine_bad_pages(read_table(spark, base_dir, "race_pages"))
+    path = f"{job_dir(spark, 'api_tables')}/rejects"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def latest_page_per_key_job(spark, base_dir):

@@ -225,8 +225,13 @@ def standings_results_check(standings: DataFrame, results: DataFrame, tolerance:
 
 
 def standings_results_check_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return standings_results_check(read_table(spark, base_dir, "standings"),
-                                   read_table(spark, base_dir, "race_results"))
+    """Write the mismatch report as a Parquet table and return it."""
+    from pitwall.session import job_dir
+    df = standings_results_check(read_table(spark, base_dir, "standings"),
+                                 read_table(spark, base_dir, "race_results"))
+    path = job_dir(spark, "standings_mismatches")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 # --------------------------------------------------------------------- drivers
