@@ -19,6 +19,7 @@ from pitwall.functions import duckdb_sql as Q
 from pitwall.functions.text import event_date_text, ms_to_seconds, nan_to_null
 from pitwall.operators.intervals import BIN_COL, asof_join, bin_of, explode_bins
 from pitwall.operators.quantiles import exact_quantiles
+from pitwall.operators.ranking import row_number_within
 from pitwall.operators.topk import top_k_per_group
 from pitwall.sources.tables import read_table
 
@@ -419,15 +420,17 @@ def theoretical_best_lap_job(spark, base_dir):
 
 
 def race_lap_chart(laps: DataFrame) -> DataFrame:
-    """Running order and gap to the leader at the end of every race lap."""
+    """Running order and gap to the leader at the end of every race lap.
+
+    Cars are numbered per (race, lap) by lap end time, then car number, with
+    :func:`row_number_within`, so a very large field is ranked across many tasks.
+    """
     r = distinct_laps(laps.where(F.col("session_type") == "R"), "season", "round", "LapNumber", "DriverNumber",
-                      "Driver", "Time").select(
-        "season", "round", "LapNumber", "DriverNumber", "Driver", "Time")
+                      "Driver", "Time")
     grp = ["season", "round", "LapNumber"]
-    w = Window.partitionBy(*grp).orderBy("Time", "DriverNumber")
-    lead = F.min("Time").over(Window.partitionBy(*grp))
-    return r.select(*grp, "DriverNumber", "Driver", F.row_number().over(w).alias("running_position"),
-                    ((F.col("Time") - lead) / 1000.0).alias("gap_to_leader_s"))
+    ranked = row_number_within(r, grp, "Time", ["DriverNumber"], "running_position", with_group_min="_lead")
+    return ranked.select(*grp, "DriverNumber", "Driver", "running_position",
+                         ((F.col("Time") - F.col("_lead")) / 1000.0).alias("gap_to_leader_s"))
 
 
 def race_lap_chart_job(spark, base_dir):

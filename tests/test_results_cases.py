@@ -153,3 +153,16 @@ def test_targets(spark, sf001):
                   | (F.col("position").isNull() & (F.col("target_podium") != 0.0))).count()
     assert bad == 0
     assert t.groupBy("season", "round", "driver_driverId").count().where("count > 1").count() == 0
+
+
+def test_row_number_within_matches_window(spark):
+    import random
+    from pyspark.sql import Window
+    from pitwall.operators.ranking import row_number_within
+    rnd = random.Random(9)
+    rows = [(g, str(i), rnd.choice([None] + [float(rnd.randint(0, 30))] * 5)) for g in range(3) for i in range(300)]
+    df = spark.createDataFrame(rows, "g int, id string, v double")
+    got = row_number_within(df, ["g"], "v", ["id"], "rn", buckets=8)
+    w = Window.partitionBy("g").orderBy(F.col("v").asc_nulls_last(), "id")
+    want = df.withColumn("rn", F.row_number().over(w))
+    assert sorted(got.select("g", "id", "rn").collect()) == sorted(want.select("g", "id", "rn").collect())
