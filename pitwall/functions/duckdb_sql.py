@@ -1,6 +1,6 @@
 """DuckDB spellings of the text rules in :mod:`pitwall.functions.text`.
 
-They build the reference SQL that the tests run in DuckDB over the same
+They build the expected-result SQL that the tests run in DuckDB over the same
 Parquet tables, as an independent statement of what each job returns.
 """
 

@@ -175,7 +175,7 @@ def teammate_qualifying_duel_job(spark, base_dir):
     return teammate_qualifying_duel(read_table(spark, base_dir, "qualifying"))
 
 
-# ------------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------------------ expected-result SQL (DuckDB)
 
 _ROWS = f"(SELECT *, coalesce({Q.num('points')}, 0.0) AS pts FROM race_results WHERE result_kind = 'race')"
 

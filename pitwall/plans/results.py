@@ -271,7 +271,7 @@ def driver_code_map_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return driver_code_map(read_table(spark, base_dir, "drivers"))
 
 
-# ------------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------------------ expected-result SQL (DuckDB)
 
 CLEAN_RESULTS_SQL = f"""
 SELECT season, round, driver_driverId, constructor_constructorId,

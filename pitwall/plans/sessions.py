@@ -156,7 +156,7 @@ def incremental_session_features_job(spark, base_dir):
                                         job_dir(spark, f"incremental_session_features/{tag}"))
 
 
-# ------------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------------------ expected-result SQL (DuckDB)
 
 SEASON_SCHEDULE_SQL = """
 WITH c AS (SELECT * FROM race_calendar WHERE NOT is_testing),

@@ -585,7 +585,7 @@ def heavy_hitter_codes_job(spark, base_dir):
     return heavy_hitter_codes(read_table(spark, base_dir, "car_samples"))
 
 
-# ------------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------------------ expected-result SQL (DuckDB)
 
 _DL = Q.DISTINCT_LAPS
 _DS = Q.DISTINCT_SAMPLES

@@ -249,7 +249,7 @@ def circuit_records(chosen: DataFrame) -> DataFrame:
                                                                                        "country")])
 
 
-# ------------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------------------ expected-result SQL (DuckDB)
 
 def _race_sql(endpoint: str, array: str, fields: list[tuple[str, str]], source: str = Q.LATEST_PAGES,
               extra: str = "") -> str:

@@ -268,7 +268,7 @@ def stream_rain_onsets_job(spark, base_dir):
     return stream_rain_onsets(spark, table_stream(spark, base_dir, "weather"), out, ckpt)
 
 
-# ------------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------------------ expected-result SQL (DuckDB)
 # A stream's final result equals these batch statements over the whole input.
 
 STREAM_LAP_TELEMETRY_SQL = LAP_TELEMETRY_SUMMARY_SQL
