@@ -24,7 +24,8 @@ def build_session(master: str = "local[*]", app_name: str = "pitwall", shuffle_p
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
-        .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
@@ -34,16 +35,17 @@ def build_session(master: str = "local[*]", app_name: str = "pitwall", shuffle_p
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job outputs.
 
-    It is read from ``spark.checkpoint.dir`` (or the context's checkpoint
-    directory).  Jobs that persist state or intermediate tables write below it,
-    so every executor sees the same files and a lost executor loses nothing.
+    It is read from ``spark.checkpoint.dir`` (or, when that is unset, the
+    context's checkpoint directory).  Jobs that persist state or output tables
+    write below it, so every executor sees the same files, a lost executor loses
+    nothing, and a later session finds the state of earlier runs.
     """
-    ctx_dir = spark.sparkContext.getCheckpointDir()
-    if ctx_dir:
-        return ctx_dir.rstrip("/")
     conf_dir = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if conf_dir:
         return conf_dir.rstrip("/")
+    ctx_dir = spark.sparkContext.getCheckpointDir()
+    if ctx_dir:
+        return ctx_dir.rstrip("/")
     raise RuntimeError("spark.checkpoint.dir is not set; jobs that keep state need a shared folder")
 
 
