@@ -271,6 +271,50 @@ def driver_code_map_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return driver_code_map(read_table(spark, base_dir, "drivers"))
 
 
+# ------------------------------------------------------------ derived pre-race features
+
+def qualifying_gap_to_pole(qualifying: DataFrame) -> DataFrame:
+    """Each driver's best qualifying time and its gap to the round's pole time.
+
+    A driver's best is the fastest of Q1, Q2 and Q3 over their rows of the round.
+    The pole time is a per-round aggregate joined back (one row per round), so a
+    round with a very large field is not held in one window.
+    """
+    best = (clean_qualifying(qualifying.distinct())
+            .select("season", "round", "driver_driverId", F.least("Q1_s", "Q2_s", "Q3_s").alias("t"))
+            .groupBy(*RESULT_KEY).agg(F.min("t").alias("best_s")))
+    pole = best.groupBy("season", "round").agg(F.min("best_s").alias("pole_s"))
+    return (best.join(pole, ["season", "round"], "left")
+            .select(*RESULT_KEY, "best_s", "pole_s", (F.col("best_s") - F.col("pole_s")).alias("gap_s"),
+                    (F.lit(100.0) * (F.col("best_s") - F.col("pole_s")) / F.col("pole_s")).alias("gap_pct")))
+
+
+def qualifying_gap_to_pole_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return qualifying_gap_to_pole(read_table(spark, base_dir, "qualifying"))
+
+
+def driver_recent_form(results: DataFrame, races: int = 3) -> DataFrame:
+    """A driver's form going into each race: mean finish and points over their previous ``races`` races.
+
+    Race rows are first reduced to one per driver and race (best position,
+    most points); the window then spans one driver's career, which is bounded
+    by the number of races held.
+    """
+    rows = (results.where((F.col("result_kind") == "race") & F.col("driver_driverId").isNotNull())
+            .select(*RESULT_KEY, whole_number("position").alias("pos"),
+                    F.coalesce(number_text("points"), F.lit(0.0)).alias("pts"))
+            .groupBy(*RESULT_KEY).agg(F.min("pos").alias("finish_position"), F.max("pts").alias("points")))
+    w = Window.partitionBy("driver_driverId").orderBy("season", "round").rowsBetween(-races, -1)
+    return rows.select(*RESULT_KEY, "finish_position", "points",
+                       F.count(F.lit(1)).over(w).alias("form_races"),
+                       F.avg("finish_position").over(w).alias("form_mean_position"),
+                       F.coalesce(F.sum("points").over(w), F.lit(0.0)).alias("form_points"))
+
+
+def driver_recent_form_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return driver_recent_form(read_table(spark, base_dir, "race_results"))
+
+
 # ------------------------------------------------------------ expected-result SQL (DuckDB)
 
 CLEAN_RESULTS_SQL = f"""
@@ -353,3 +397,24 @@ chk AS (SELECT pub.*, (SELECT coalesce(sum(p), 0.0) FROM res WHERE res.season =
           AND res.driver_driverId = pub.driver_driverId AND res.round <= pub.round) AS expected_points FROM pub)
 SELECT * FROM chk WHERE published_points IS NULL OR abs(published_points - expected_points) > 0.001
 """
+
+QUALIFYING_GAP_TO_POLE_SQL = f"""
+WITH q AS (SELECT season, round, driver_driverId,
+                  least({Q.duration('Q1')}, {Q.duration('Q2')}, {Q.duration('Q3')}) AS t
+           FROM (SELECT DISTINCT * FROM qualifying)),
+b AS (SELECT season, round, driver_driverId, min(t) AS best_s FROM q GROUP BY ALL)
+SELECT *, min(best_s) OVER (PARTITION BY season, round) AS pole_s,
+       best_s - min(best_s) OVER (PARTITION BY season, round) AS gap_s,
+       100.0 * (best_s - min(best_s) OVER (PARTITION BY season, round)) / min(best_s) OVER (PARTITION BY season, round)
+         AS gap_pct
+FROM b
+"""
+
+DRIVER_RECENT_FORM_SQL = f"""
+WITH r AS (SELECT season, round, driver_driverId, min({Q.whole('position')}) AS finish_position,
+                  max(coalesce({Q.num('points')}, 0.0)) AS points
+           FROM race_results WHERE result_kind = 'race' AND driver_driverId IS NOT NULL GROUP BY ALL)
+SELECT *, count(*) OVER w AS form_races, avg(finish_position) OVER w AS form_mean_position,
+       coalesce(sum(points) OVER w, 0.0) AS form_points
+FROM r WINDOW w AS (PARTITION BY driver_driverId ORDER BY season, round ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING)
+"""

@@ -14,6 +14,8 @@ CASES = [
     ("clean_drivers", R.clean_drivers_job, R.CLEAN_DRIVERS_SQL),
     ("driver_season_summary", R.driver_season_summary_job, R.DRIVER_SEASON_SUMMARY_SQL),
     ("standings_results_check", R.standings_results_check_job, R.STANDINGS_RESULTS_CHECK_SQL),
+    ("qualifying_gap_to_pole", R.qualifying_gap_to_pole_job, R.QUALIFYING_GAP_TO_POLE_SQL),
+    ("driver_recent_form", R.driver_recent_form_job, R.DRIVER_RECENT_FORM_SQL),
 ]
 
 
