@@ -141,7 +141,7 @@ def constructor_performance_job(spark, base_dir):
     from pitwall.session import job_dir
     df = constructor_performance(read_table(spark, base_dir, "race_results"),
                                  read_table(spark, base_dir, "race_calendar"), read_table(spark, base_dir, "drivers"))
-    path = job_dir(spark, "constructor_performance")
+    path = job_dir(spark, "constructor_performance", base_dir)
     (df.orderBy(F.col("race_date").asc_nulls_last(), "season", "round", "constructor_constructorId",
                 "driver_driverId")
      .write.mode("overwrite").parquet(path))

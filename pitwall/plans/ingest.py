@@ -50,7 +50,7 @@ def quarantine_bad_pages_job(spark, base_dir):
     """Write the rejects beside the ingest outputs and return them."""
     from pitwall.session import job_dir
     df = P.quarantine_bad_pages(read_table(spark, base_dir, "race_pages"))
-    path = f"{job_dir(spark, 'api_tables')}/rejects"
+    path = f"{job_dir(spark, 'api_tables', base_dir)}/rejects"
     df.write.mode("overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
@@ -119,4 +119,4 @@ def ingest_all_pages(spark: SparkSession, pages: DataFrame, out_dir: str, first_
 
 def ingest_all_pages_job(spark, base_dir):
     from pitwall.session import job_dir
-    return ingest_all_pages(spark, read_table(spark, base_dir, "race_pages"), job_dir(spark, "api_tables"))
+    return ingest_all_pages(spark, read_table(spark, base_dir, "race_pages"), job_dir(spark, "api_tables", base_dir))

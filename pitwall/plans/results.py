@@ -229,7 +229,7 @@ def standings_results_check_job(spark: SparkSession, base_dir: str) -> DataFrame
     from pitwall.session import job_dir
     df = standings_results_check(read_table(spark, base_dir, "standings"),
                                  read_table(spark, base_dir, "race_results"))
-    path = job_dir(spark, "standings_mismatches")
+    path = job_dir(spark, "standings_mismatches", base_dir)
     df.write.mode("overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 

@@ -117,7 +117,7 @@ def export_sessions_job(spark, base_dir):
     from pitwall.session import job_dir
     t = lambda n: read_table(spark, base_dir, n)
     return export_sessions(spark, t("race_calendar"), t("timing_laps"), t("car_samples"), t("weather"),
-                           job_dir(spark, "session_export"))
+                           job_dir(spark, "session_export", base_dir))
 
 
 FEATURE_SCHEMA = ("season int, round int, session_type string, driver_id string, team string, best_lap_s double, "
@@ -148,12 +148,10 @@ def incremental_session_features(spark: SparkSession, laps: DataFrame, samples:
 
 
 def incremental_session_features_job(spark, base_dir):
-    import hashlib
     from pitwall.session import job_dir
-    tag = hashlib.sha1(base_dir.encode()).hexdigest()[:12]
     t = lambda n: read_table(spark, base_dir, n)
     return incremental_session_features(spark, t("timing_laps"), t("car_samples"),
-                                        job_dir(spark, f"incremental_session_features/{tag}"))
+                                        job_dir(spark, "incremental_session_features", base_dir))
 
 
 # ------------------------------------------------------------ expected-result SQL (DuckDB)

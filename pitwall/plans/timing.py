@@ -127,9 +127,9 @@ def read_back(spark: SparkSession, path: str, schema_df: DataFrame) -> DataFrame
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema_df.schema.fields])
 
 
-def _job_path(spark: SparkSession, name: str) -> str:
+def _job_path(spark: SparkSession, name: str, base_dir: str) -> str:
     from pitwall.session import job_dir
-    return job_dir(spark, name)
+    return job_dir(spark, name, base_dir)
 
 
 # ------------------------------------------------------------------------- laps
@@ -194,7 +194,7 @@ def lap_table(laps: DataFrame, calendar: DataFrame) -> DataFrame:
 
 def lap_table_job(spark, base_dir):
     df = lap_table(read_table(spark, base_dir, "timing_laps"), read_table(spark, base_dir, "race_calendar"))
-    path = _job_path(spark, "lap_table")
+    path = _job_path(spark, "lap_table", base_dir)
     write_table(df, path, ["season"])
     return read_back(spark, path, df)
 
@@ -298,7 +298,7 @@ def telemetry_table(samples: DataFrame, laps: DataFrame, calendar: DataFrame) ->
 def telemetry_table_job(spark, base_dir):
     df = telemetry_table(read_table(spark, base_dir, "car_samples"), read_table(spark, base_dir, "timing_laps"),
                          read_table(spark, base_dir, "race_calendar"))
-    path = _job_path(spark, "telemetry_table")
+    path = _job_path(spark, "telemetry_table", base_dir)
     write_table(df, path, ["season", "session_type"])
     return read_back(spark, path, df)
 
@@ -350,7 +350,7 @@ def session_features(laps: DataFrame, samples: DataFrame, sessions=FEATURE_SESSI
 
 def session_features_job(spark, base_dir):
     df = session_features(read_table(spark, base_dir, "timing_laps"), read_table(spark, base_dir, "car_samples"))
-    path = _job_path(spark, "session_features")
+    path = _job_path(spark, "session_features", base_dir)
     write_table(df, path, SESSION_KEY)
     return read_back(spark, path, df)
 

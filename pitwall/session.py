@@ -67,9 +67,16 @@ def fresh_subdir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}/{uuid.uuid4().hex}"
 
 
-def job_dir(spark: SparkSession, name: str) -> str:
-    """A stable folder below the shared folder for a job whose state survives runs."""
-    return f"{shared_dir(spark)}/{name}"
+def job_dir(spark: SparkSession, name: str, source: str | None = None) -> str:
+    """A stable folder below the shared folder for a job whose output or state survives runs.
+
+    With ``source`` (the job's input folder) each input gets its own subfolder,
+    so runs over different inputs never overwrite each other.
+    """
+    if source is None:
+        return f"{shared_dir(spark)}/{name}"
+    import hashlib
+    return f"{shared_dir(spark)}/{name}/{hashlib.sha1(source.encode()).hexdigest()[:12]}"
 
 
 def local_path(path: str) -> str:

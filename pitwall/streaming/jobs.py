@@ -220,10 +220,8 @@ def current_onsets(spark: SparkSession, path: str) -> DataFrame:
 # --------------------------------------------------------- (spark, table folder) entry points
 
 def _paths(spark: SparkSession, name: str, base_dir: str) -> tuple[str, str]:
-    import hashlib
     from pitwall.session import job_dir
-    tag = hashlib.sha1(base_dir.encode()).hexdigest()[:12]
-    root = job_dir(spark, f"streams/{name}/{tag}")
+    root = job_dir(spark, f"streams/{name}", base_dir)
     return f"{root}/table", f"{root}/checkpoint"
 
 
