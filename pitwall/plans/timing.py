@@ -475,10 +475,9 @@ def compound_pace(laps: DataFrame) -> DataFrame:
              .where(clean_lap_condition() & F.col("LapTime").isNotNull())
              .withColumn("compound", F.upper(F.trim("Compound"))).where(F.col("compound").isNotNull()))
     grp = SESSION_KEY + ["compound"]
-    means = clean.groupBy(*grp).agg(F.count(F.lit(1)).alias("laps"), F.avg(ms_to_seconds("LapTime")).alias("mean_lap_s"))
-    med = exact_quantiles(clean.withColumn("_ms", F.col("LapTime")), grp, "_ms", {"_median_ms": 0.5})
-    return (means.join(med, grp, "left")
-            .select(*grp, "laps", "mean_lap_s", (F.col("_median_ms") / 1000.0).alias("median_lap_s")))
+    stats = exact_quantiles(clean, grp, "LapTime", {"_median_ms": 0.5}, count_col="laps", mean_col="_mean_ms")
+    return stats.select(*grp, "laps", (F.col("_mean_ms") / 1000.0).alias("mean_lap_s"),
+                        (F.col("_median_ms") / 1000.0).alias("median_lap_s"))
 
 
 def compound_pace_job(spark, base_dir):
