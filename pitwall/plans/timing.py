@@ -62,8 +62,13 @@ def clean_lap_condition():
 
 
 def distinct_samples(samples: DataFrame) -> DataFrame:
-    """Car-data samples with verbatim repeats removed (NaN equals NaN)."""
-    return samples.distinct()
+    """Car-data samples with verbatim repeats removed (NaN equals NaN).
+
+    The rows are hash-partitioned by car session first; the de-duplication and
+    any later grouping or window per car reuse that one exchange.  A car's
+    session is a bounded group (one car, one session), so no task is hot.
+    """
+    return samples.repartition(*CAR_KEY).distinct()
 
 
 def assign_samples(samples: DataFrame, laps: DataFrame, lap_cols: dict[str, str] | None = None,
@@ -521,7 +526,7 @@ def braking_events(samples: DataFrame) -> DataFrame:
     starts at a braking sample whose predecessor is not braking.  The window is
     one car's session.
     """
-    s = samples.repartition(*CAR_KEY).distinct().select(*CAR_KEY, "SessionTime", "Brake")
+    s = distinct_samples(samples).select(*CAR_KEY, "SessionTime", "Brake")
     w = Window.partitionBy(*CAR_KEY).orderBy("SessionTime", "Brake")
     start = F.col("Brake") & ~F.coalesce(F.lag("Brake").over(w), F.lit(False))
     runs = (s.withColumn("_start", F.when(start, 1).otherwise(0))
