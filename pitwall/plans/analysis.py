@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions import duckdb_sql as Q
 from pitwall.functions.text import number_text, whole_number
+from pitwall.operators.frames import sort_nulls_last
 from pitwall.operators.stats import describe, histogram, kernel_density, null_profile, segmented_running_sum
 from pitwall.sources.tables import read_table
 
@@ -142,8 +143,7 @@ def constructor_performance_job(spark, base_dir):
     df = constructor_performance(read_table(spark, base_dir, "race_results"),
                                  read_table(spark, base_dir, "race_calendar"), read_table(spark, base_dir, "drivers"))
     path = job_dir(spark, "constructor_performance", base_dir)
-    (df.orderBy(F.col("race_date").asc_nulls_last(), "season", "round", "constructor_constructorId",
-                "driver_driverId")
+    (sort_nulls_last(df, ["race_date", "season", "round", "constructor_constructorId", "driver_driverId"])
      .write.mode("overwrite").parquet(path))
     return read_back(spark, path, df)
 

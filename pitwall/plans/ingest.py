@@ -10,6 +10,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitwall.operators.frames import scope_filter
 from pitwall.sources import pages as P
 from pitwall.sources.tables import read_table
 
@@ -68,12 +69,8 @@ def ingest_all(pages: DataFrame, out_dir: str, first_season: int | None = None,
     rewrites the same tables.  Results-like tables are partitioned by season.
     Returns table name -> (path, schema).
     """
-    in_range = F.lit(True)
-    if first_season is not None:
-        in_range = in_range & (F.col("season") >= first_season)
-    if last_season is not None:
-        in_range = in_range & (F.col("season") <= last_season)
-    scoped = pages.where(F.col("season").isNull() | in_range)
+    in_season = scope_filter(pages.where(F.col("season").isNotNull()), first_season, last_season)
+    scoped = pages.where(F.col("season").isNull()).unionByName(in_season)
     parsed = P.parse_pages(scoped).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         chosen = P.latest_usable(parsed)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pitwall.functions import duckdb_sql as Q
 from pitwall.functions.text import (duration_seconds, is_classified, is_dnf, iso_date, number_text,
                                     whole_number)
+from pitwall.operators.frames import union_all_by_name
 from pitwall.sources.tables import read_table
 
 RESULT_KEY = ["season", "round", "driver_driverId"]
@@ -114,11 +115,10 @@ def duration_text_seconds(results: DataFrame, qualifying: DataFrame) -> DataFram
 
     Texts are counted first and parsed once per distinct value.
     """
-    texts = (
-        results.select(F.explode(F.array("time_time", "FastestLap_time_time")).alias("text"))
-        .unionByName(qualifying.select(F.explode(F.array("Q1", "Q2", "Q3")).alias("text")))
-        .where(F.col("text").isNotNull())
-    )
+    texts = union_all_by_name([
+        results.select(F.explode(F.array("time_time", "FastestLap_time_time")).alias("text")),
+        qualifying.select(F.explode(F.array("Q1", "Q2", "Q3")).alias("text")),
+    ]).where(F.col("text").isNotNull())
     return (
         texts.groupBy("text").agg(F.count(F.lit(1)).alias("uses"))
         .select("text", duration_seconds("text").alias("seconds"), "uses")

@@ -10,6 +10,7 @@ from pitwall.functions import duckdb_sql as Q
 from pitwall.plans.timing import (LAP_TABLE_SQL, SESSION_FEATURES_SQL, TELEMETRY_TABLE_SQL, WEATHER_TABLE_SQL,
                                   ALL_SESSIONS, FEATURE_SESSIONS, SESSION_KEY, lap_table, session_features,
                                   telemetry_table, weather_table)
+from pitwall.operators.frames import scope_filter
 from pitwall.session import path_exists
 from pitwall.sources.tables import read_table
 
@@ -84,11 +85,7 @@ def export_sessions(spark: SparkSession, calendar: DataFrame, laps: DataFrame, s
     listed type.  A table with no rows is not written; each written table is
     replaced as a whole on rerun.  Returns rows and distinct sessions per table.
     """
-    sessions = scheduled(calendar).where(F.col("session_type").isin(*session_types))
-    if first_season is not None:
-        sessions = sessions.where(F.col("season") >= first_season)
-    if last_season is not None:
-        sessions = sessions.where(F.col("season") <= last_season)
+    sessions = scope_filter(scheduled(calendar), first_season, last_season, session_types)
     keys = sessions.select(*SESSION_KEY).distinct()
 
     def scope(df: DataFrame) -> DataFrame:

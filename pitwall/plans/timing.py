@@ -39,7 +39,6 @@ STATUS_DIGITS = ("1", "2", "3", "4", "5", "6", "7")
 LAP_FEATURE_COLUMNS = ["season", "round", "session_type", "Driver", "DriverNumber", "Team", "LapNumber", "LapStartTime",
                        "Time", "LapTime", "Sector1Time", "Sector2Time", "Sector3Time", "TrackStatus", "PitInTime",
                        "PitOutTime"]
-SAMPLE_CHANNELS = ["Speed", "Throttle", "Brake", "nGear", "RPM", "DRS", "X", "Y", "Z"]
 
 
 # ------------------------------------------------------------------ building blocks

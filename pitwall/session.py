@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import SparkSession
 
 
@@ -62,11 +59,6 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
         return shared_dir(spark)
 
 
-def fresh_subdir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder below the shared folder for one run of ``name``."""
-    return f"{shared_dir(spark)}/{name}/{uuid.uuid4().hex}"
-
-
 def job_dir(spark: SparkSession, name: str, source: str | None = None) -> str:
     """A stable folder below the shared folder for a job whose output or state survives runs.
 
@@ -79,22 +71,9 @@ def job_dir(spark: SparkSession, name: str, source: str | None = None) -> str:
     return f"{shared_dir(spark)}/{name}/{hashlib.sha1(source.encode()).hexdigest()[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a local path can be checked with ``os``."""
-    if path.startswith("file:"):
-        path = path[5:]
-        while path.startswith("//"):
-            path = path[1:]
-    return path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists, on any Hadoop-compatible file system."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
-
-
-def env_flag(name: str) -> bool:
-    return os.environ.get(name, "").lower() in ("1", "true", "yes")

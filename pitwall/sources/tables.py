@@ -8,12 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLE_NAMES = (
-    "circuits", "race_calendar", "weather", "drivers", "race_results", "qualifying",
-    "pit_stops", "standings", "timing_laps", "car_samples", "race_pages",
-)
-
-
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
