@@ -133,3 +133,25 @@ def test_stream_dedup_and_rain_onsets_over_split_input(spark, sf001):
     _, want = duck_rows(J.STREAM_RAIN_ONSETS_SQL, sf001)
     assert sorted((r.season, r["round"], r.session_type, r.time_s) for r in onsets.collect()) == sorted(
         (w[0], w[1], w[2], w[3]) for w in want)
+
+
+def test_late_older_page_never_overwrites_newer(spark):
+    work = tempfile.mkdtemp(prefix="run-")
+    folder = os.path.join(work, "race_pages.parquet")
+    t = datetime.datetime(2025, 1, 1)
+    # Invented result pages: the newer fetch arrives first, the older one later.
+    newer = [{"position": "1", "points": "25", "Driver": {"driverId": "a"}, "Constructor": {"constructorId": "t"}}]
+    older = [{"position": "2", "points": "18", "Driver": {"driverId": "a"}, "Constructor": {"constructorId": "t"}},
+             {"position": "3", "points": "15", "Driver": {"driverId": "b"}, "Constructor": {"constructorId": "t"}}]
+    spark.createDataFrame([(2, "results", 2024, 1, 0, t + datetime.timedelta(days=3), _race_page(newer))],
+                          PAGE_SCHEMA).write.parquet(os.path.join(folder, "first"))
+    from pitwall.streaming.io import table_stream
+    out, rej, ckpt = (os.path.join(work, n) for n in ("out", "rej", "ckpt"))
+    J.stream_results_upsert(spark, table_stream(spark, work, "race_pages"), out, rej, ckpt)
+    spark.createDataFrame([(1, "results", 2024, 1, 0, t, _race_page(older)),
+                           (3, "results", 2024, 2, 0, t, "<html>busy</html>")],
+                          PAGE_SCHEMA).write.parquet(os.path.join(folder, "second"))
+    got = J.stream_results_upsert(spark, table_stream(spark, work, "race_pages"), out, rej, ckpt)
+    rows = {r.driver_driverId: (r.page_id, r.points) for r in got.collect()}
+    assert rows == {"a": (2, "25"), "b": (1, "15")}
+    assert [r.page_id for r in spark.read.parquet(rej).collect()] == [3]
