@@ -437,6 +437,29 @@ def race_lap_chart(laps: DataFrame) -> DataFrame:
                          ((F.col("Time") - F.col("_lead")) / 1000.0).alias("gap_to_leader_s"))
 
 
+def race_position_changes(laps: DataFrame) -> DataFrame:
+    """Positions gained or lost per car over a race, from the running order at each lap end.
+
+    Start is the car's running position after its first completed lap, finish
+    after its last; both are read from the lap chart with ``min_by``/``max_by``
+    aggregates per car, which combine map-side.
+    """
+    chart = race_lap_chart(laps)
+    per_car = chart.groupBy("season", "round", "DriverNumber").agg(
+        F.min(F.struct("LapNumber", "Driver"))["Driver"].alias("Driver"),
+        F.count(F.lit(1)).alias("laps_completed"),
+        F.min_by("running_position", "LapNumber").alias("start_position"),
+        F.max_by("running_position", "LapNumber").alias("finish_position"),
+        F.min("running_position").alias("best_position"))
+    return per_car.select("season", "round", "DriverNumber", "Driver", "laps_completed", "start_position",
+                          "finish_position", "best_position",
+                          (F.col("start_position") - F.col("finish_position")).alias("positions_gained"))
+
+
+def race_position_changes_job(spark, base_dir):
+    return race_position_changes(read_table(spark, base_dir, "timing_laps"))
+
+
 def race_lap_chart_job(spark, base_dir):
     return race_lap_chart(read_table(spark, base_dir, "timing_laps"))
 
@@ -798,3 +821,12 @@ HEAVY_HITTER_CODES_SQL = """
 SELECT Driver, count(*) AS est_samples, count(*) / sum(count(*)) OVER () AS share
 FROM car_samples GROUP BY Driver QUALIFY share >= 0.05
 """
+
+RACE_POSITION_CHANGES_SQL = f"""
+WITH c AS ({RACE_LAP_CHART_SQL})
+SELECT season, round, DriverNumber, min({{'l': LapNumber, 'd': Driver}}).d AS Driver, count(*) AS laps_completed,
+       arg_min(running_position, LapNumber) AS start_position, arg_max(running_position, LapNumber) AS finish_position,
+       min(running_position) AS best_position,
+       arg_min(running_position, LapNumber) - arg_max(running_position, LapNumber) AS positions_gained
+FROM c GROUP BY season, round, DriverNumber
+"""

@@ -19,6 +19,7 @@ CASES = [
     ("lap_weather_asof", T.lap_weather_asof_job, T.LAP_WEATHER_ASOF_SQL),
     ("theoretical_best_lap", T.theoretical_best_lap_job, T.THEORETICAL_BEST_LAP_SQL),
     ("race_lap_chart", T.race_lap_chart_job, T.RACE_LAP_CHART_SQL),
+    ("race_position_changes", T.race_position_changes_job, T.RACE_POSITION_CHANGES_SQL),
     ("track_status_summary", T.track_status_summary_job, T.TRACK_STATUS_SUMMARY_SQL),
     ("speed_trap_leaders", T.speed_trap_leaders_job, T.SPEED_TRAP_LEADERS_SQL),
     ("compound_pace", T.compound_pace_job, T.COMPOUND_PACE_SQL),
