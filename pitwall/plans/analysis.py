@@ -212,25 +212,32 @@ RESULTS_DESCRIBE_SQL = "\nUNION ALL\n".join(
 FROM (SELECT {Q.num(c)} AS v FROM race_results WHERE result_kind = 'race')""" for c in DESCRIBE_COLUMNS)
 
 POINTS_HISTOGRAM_SQL = f"""
-WITH r AS (SELECT pts FROM {_ROWS}), s AS (SELECT min(pts) AS lo, max(pts) AS hi, count(*) AS n FROM r),
-bins AS (SELECT CAST(b AS INTEGER) AS bin FROM range(1, 31) t(b)),
-c AS (SELECT least(CAST(floor((pts - lo) / ((hi - lo) / 30)) AS INTEGER) + 1, 30) AS bin, count(*) AS cnt
-      FROM r, s WHERE lo < hi GROUP BY 1)
-SELECT bins.bin, lo + (bins.bin - 1) * (hi - lo) / 30 AS lower,
-       CASE WHEN bins.bin = 30 THEN hi ELSE lo + bins.bin * (hi - lo) / 30 END AS upper,
+WITH r AS (SELECT pts FROM {_ROWS}),
+lo AS (SELECT min(pts) AS v FROM r), hi AS (SELECT max(pts) AS v FROM r),
+c AS (SELECT least(CAST(floor((pts - (SELECT v FROM lo)) / (((SELECT v FROM hi) - (SELECT v FROM lo)) / 30))
+                        AS INTEGER) + 1, 30) AS bin, count(*) AS cnt
+      FROM r WHERE (SELECT v FROM lo) < (SELECT v FROM hi) GROUP BY 1),
+bins AS (SELECT unnest(range(1, 31)) AS bin WHERE (SELECT v FROM lo) < (SELECT v FROM hi))
+SELECT CAST(bins.bin AS INTEGER) AS bin,
+       (SELECT v FROM lo) + (bins.bin - 1) * ((SELECT v FROM hi) - (SELECT v FROM lo)) / 30 AS lower,
+       CASE WHEN bins.bin = 30 THEN (SELECT v FROM hi)
+            ELSE (SELECT v FROM lo) + bins.bin * ((SELECT v FROM hi) - (SELECT v FROM lo)) / 30 END AS upper,
        CAST(coalesce(cnt, 0) AS BIGINT) AS count
-FROM bins CROSS JOIN s LEFT JOIN c USING (bin) WHERE lo < hi
+FROM bins LEFT JOIN c ON c.bin = bins.bin
 UNION ALL
-SELECT 1, lo, hi, n FROM s WHERE lo = hi
+SELECT 1, (SELECT v FROM lo), (SELECT v FROM hi), count(*) FROM r
+HAVING count(*) > 0 AND (SELECT v FROM lo) = (SELECT v FROM hi)
 """
 
 POINTS_DENSITY_SQL = f"""
 WITH r AS (SELECT pts FROM {_ROWS}),
 s AS (SELECT min(pts) AS lo, max(pts) AS hi, count(*) AS n, stddev_samp(pts) AS sd FROM r),
-g AS (SELECT CAST(i AS INTEGER) AS grid_index, lo + i * (hi - lo) / 199 AS x, sd * pow(n, -0.2) AS h
-      FROM range(0, 200) t(i), s WHERE n >= 2 AND sd > 0)
-SELECT grid_index, x, avg(exp(-pow((x - pts) / h, 2) / 2)) / (h * sqrt(2 * pi())) AS density
-FROM g, r GROUP BY grid_index, x, h
+vc AS (SELECT pts AS v, count(*) AS c, unnest(range(0, 200)) AS grid_index FROM r GROUP BY pts),
+k AS (SELECT grid_index, (SELECT lo FROM s) + grid_index * ((SELECT hi FROM s) - (SELECT lo FROM s)) / 199 AS x,
+             (SELECT sd FROM s) * pow((SELECT n FROM s), -0.2) AS h, v, c FROM vc)
+SELECT CAST(grid_index AS INTEGER) AS grid_index, x,
+       sum(c * exp(-pow((x - v) / h, 2) / 2)) / ((SELECT n FROM s) * h * sqrt(2 * pi())) AS density
+FROM k WHERE (SELECT n FROM s) >= 2 AND (SELECT sd FROM s) > 0 GROUP BY grid_index, x, h
 """
 
 CONSTRUCTOR_PERFORMANCE_SQL = f"""
@@ -251,12 +258,14 @@ FROM r LEFT JOIN d USING (season, round) LEFT JOIN drivers dr ON dr.driverId = r
 
 TEAMMATE_QUALIFYING_DUEL_SQL = f"""
 WITH q AS (SELECT season, round, constructor_constructorId, driver_driverId, min({Q.whole('position')}) AS p
-           FROM (SELECT DISTINCT * FROM qualifying) WHERE {Q.whole('position')} IS NOT NULL GROUP BY ALL)
-SELECT a.season, a.constructor_constructorId, a.driver_driverId, count(*) AS duels,
-       count(*) FILTER (WHERE a.p < b.p) AS wins
-FROM q a JOIN q b ON a.season = b.season AND a.round = b.round AND a.constructor_constructorId = b.constructor_constructorId
-  AND a.driver_driverId <> b.driver_driverId
-GROUP BY ALL
+           FROM (SELECT DISTINCT * FROM qualifying) WHERE {Q.whole('position')} IS NOT NULL GROUP BY ALL),
+c AS (SELECT *, count(*) OVER (PARTITION BY season, round, constructor_constructorId) - 1 AS duels,
+             count(*) OVER (PARTITION BY season, round, constructor_constructorId ORDER BY p DESC
+                            RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS wins_raw
+      FROM q)
+SELECT season, constructor_constructorId, driver_driverId, CAST(sum(duels) AS BIGINT) AS duels,
+       CAST(sum(coalesce(wins_raw, 0)) AS BIGINT) AS wins
+FROM c GROUP BY ALL HAVING sum(duels) > 0
 """
 
 # Column layout of the raw results table, as stored.

@@ -165,8 +165,8 @@ FROM pick JOIN n USING (season, round)
 
 SESSION_GRID_SQL = """
 WITH c AS (SELECT * FROM race_calendar WHERE NOT is_testing),
-g AS (SELECT DISTINCT season, round, t.session_type FROM c,
-      (SELECT unnest(['FP1', 'FP2', 'FP3', 'Q', 'R']) AS session_type) t),
+r AS (SELECT DISTINCT season, round FROM c),
+g AS (SELECT season, round, unnest(['FP1', 'FP2', 'FP3', 'Q', 'R']) AS session_type FROM r),
 l AS (SELECT season, round, session_type, count(DISTINCT lap_id) AS laps, count(DISTINCT DriverNumber) AS cars
       FROM timing_laps GROUP BY ALL),
 s AS (SELECT season, round, session_type, count(*) AS samples FROM car_samples GROUP BY ALL)

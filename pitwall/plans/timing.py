@@ -737,12 +737,10 @@ FROM {_DL} WHERE session_type = 'R'
 """
 
 TRACK_STATUS_SUMMARY_SQL = f"""
-WITH l AS (SELECT * FROM {_DL}),
-t AS (SELECT season, round, session_type, count(*) AS total FROM l GROUP BY ALL),
-d AS (SELECT season, round, session_type, g.digit AS status_digit, count(*) AS laps
-      FROM l JOIN (SELECT unnest(['1','2','3','4','5','6','7']) AS digit) g ON contains(l.TrackStatus, g.digit)
-      GROUP BY ALL)
-SELECT d.season, d.round, d.session_type, status_digit, laps, laps / total AS share FROM d JOIN t USING (season, round, session_type)
+WITH l AS (SELECT *, count(*) OVER (PARTITION BY season, round, session_type) AS total,
+                  unnest(['1', '2', '3', '4', '5', '6', '7']) AS status_digit FROM {_DL})
+SELECT season, round, session_type, status_digit, count(*) AS laps, count(*) / any_value(total) AS share
+FROM l WHERE contains(TrackStatus, status_digit) GROUP BY season, round, session_type, status_digit
 """
 
 SPEED_TRAP_LEADERS_SQL = f"""

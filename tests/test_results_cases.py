@@ -166,3 +166,21 @@ def test_row_number_within_matches_window(spark):
     w = Window.partitionBy("g").orderBy(F.col("v").asc_nulls_last(), "id")
     want = df.withColumn("rn", F.row_number().over(w))
     assert sorted(got.select("g", "id", "rn").collect()) == sorted(want.select("g", "id", "rn").collect())
+
+
+def test_teammate_duels_match_brute_force_pairs(spark, sf001):
+    import os
+    from tests.oracle_support import duck_rows
+    sql = """
+    WITH q AS (SELECT season, round, constructor_constructorId, driver_driverId,
+                      min(TRY_CAST(trim(position) AS INTEGER)) AS p
+               FROM (SELECT DISTINCT * FROM qualifying) WHERE TRY_CAST(trim(position) AS INTEGER) IS NOT NULL
+               GROUP BY ALL)
+    SELECT a.season, a.constructor_constructorId, a.driver_driverId, count(*) AS duels,
+           count(*) FILTER (WHERE a.p < b.p) AS wins
+    FROM q a JOIN q b ON a.season = b.season AND a.round = b.round
+      AND a.constructor_constructorId = b.constructor_constructorId AND a.driver_driverId <> b.driver_driverId
+    GROUP BY ALL"""
+    _, want = duck_rows(sql, sf001)
+    got = A.teammate_qualifying_duel(spark.read.parquet(os.path.join(sf001, "qualifying.parquet"))).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want))
