@@ -3,6 +3,7 @@ the resumable session-feature job."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,10 +100,16 @@ def export_sessions(spark: SparkSession, calendar: DataFrame, laps: DataFrame, s
     stats = []
     for name, df in tables.items():
         path = f"{out_dir.rstrip('/')}/{name}"
-        if df.isEmpty():
-            stats.append((name, 0, 0))
-            continue
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("season").parquet(path))
+        # Persisted so the emptiness check and the write share one computation.
+        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if kept.isEmpty():
+                stats.append((name, 0, 0))
+                continue
+            (kept.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("season")
+             .parquet(path))
+        finally:
+            kept.unpersist()
         written = spark.read.parquet(path)
         row = written.agg(F.count(F.lit(1)).alias("rows"),
                           F.count_distinct(*SESSION_KEY).alias("sessions")).first()
