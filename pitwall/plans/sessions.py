@@ -7,7 +7,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.functions import duckdb_sql as Q
 from pitwall.plans.timing import (LAP_TABLE_SQL, SESSION_FEATURES_SQL, TELEMETRY_TABLE_SQL, WEATHER_TABLE_SQL,
                                   ALL_SESSIONS, FEATURE_SESSIONS, SESSION_KEY, lap_table, session_features,
                                   telemetry_table, weather_table)

@@ -4,7 +4,6 @@ import datetime
 import json
 import os
 import tempfile
-import uuid
 
 from pyspark.sql import functions as F
 
