@@ -219,9 +219,14 @@ def current_onsets(spark: SparkSession, path: str) -> DataFrame:
 
 # --------------------------------------------------------- (spark, table folder) entry points
 
+# Version of the streaming plans' state layout; a change that makes old checkpoints unreadable
+# bumps it, so the next run starts a fresh checkpoint instead of failing on the old one.
+STATE_VERSION = "v1"
+
+
 def _paths(spark: SparkSession, name: str, base_dir: str) -> tuple[str, str]:
     from pitwall.session import job_dir
-    root = job_dir(spark, f"streams/{name}", base_dir)
+    root = job_dir(spark, f"streams/{STATE_VERSION}/{name}", base_dir)
     return f"{root}/table", f"{root}/checkpoint"
 
 
