@@ -217,6 +217,29 @@ def current_onsets(spark: SparkSession, path: str) -> DataFrame:
             .select(*[c.split()[0] for c in ONSET_SCHEMA.split(", ")]))
 
 
+def refresh_features_on_arrival(spark: SparkSession, laps_dir: str, samples_path: str, out_path: str,
+                                checkpoint: str) -> DataFrame:
+    """Run the resumable session-feature job whenever new lap files arrive in ``laps_dir``.
+
+    The stream only signals arrival: each micro-batch re-reads the stored lap
+    and sample tables and calls :func:`incremental_session_features`, which
+    computes just the sessions not yet in ``out_path``.  Feature means cannot be
+    appended piecemeal, so sessions are computed whole from the stored tables.
+    """
+    from pitwall.plans.sessions import FEATURE_SCHEMA, incremental_session_features
+    schema = spark.read.parquet(laps_dir).schema
+    arrivals = spark.readStream.schema(schema).parquet(laps_dir).select("season")
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
+        incremental_session_features(spark, spark.read.parquet(laps_dir), spark.read.parquet(samples_path), out_path)
+
+    run_to_completion(arrivals.writeStream.foreachBatch(refresh), checkpoint, "refresh_features_on_arrival")
+    return spark.read.schema(FEATURE_SCHEMA).parquet(out_path).select(
+        *[c.split()[0] for c in FEATURE_SCHEMA.split(", ")])
+
+
 # --------------------------------------------------------- (spark, table folder) entry points
 
 # Version of the streaming plans' state layout; a change that makes old checkpoints unreadable

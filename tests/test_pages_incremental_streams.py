@@ -154,3 +154,19 @@ def test_late_older_page_never_overwrites_newer(spark):
     rows = {r.driver_driverId: (r.page_id, r.points) for r in got.collect()}
     assert rows == {"a": (2, "25"), "b": (1, "15")}
     assert [r.page_id for r in spark.read.parquet(rej).collect()] == [3]
+
+
+def test_feature_refresh_on_arriving_lap_files(spark, sf001):
+    work = tempfile.mkdtemp(prefix="run-")
+    laps_dir = os.path.join(work, "timing_laps")
+    laps = spark.read.parquet(os.path.join(sf001, "timing_laps.parquet"))
+    samples_path = os.path.join(sf001, "car_samples.parquet")
+    first = laps.agg(F.min("season")).first()[0]
+    laps.where(F.col("season") == first).write.parquet(laps_dir)
+    out, ckpt = os.path.join(work, "features"), os.path.join(work, "ckpt")
+    part = J.refresh_features_on_arrival(spark, laps_dir, samples_path, out, ckpt)
+    assert part.select("season").distinct().collect() == [(first,)]
+    laps.where(F.col("season") != first).write.mode("append").parquet(laps_dir)
+    full = J.refresh_features_on_arrival(spark, laps_dir, samples_path, out, ckpt)
+    want = T.session_features(laps, spark.read.parquet(samples_path))
+    assert _rounded(full.collect()) == _rounded(want.collect())
