@@ -232,9 +232,9 @@ def lap_weather_asof_job(spark, base_dir):
 
 # ------------------------------------------------------------------ samples x laps
 
-def samples_to_laps(samples: DataFrame, laps: DataFrame) -> DataFrame:
+def samples_to_laps(samples: DataFrame, laps: DataFrame, bin_size: int = LAP_BIN_MS) -> DataFrame:
     """Every distinct sample with the lap(s) whose span holds it."""
-    return (assign_samples(samples, distinct_laps(laps, *CAR_KEY, "LapNumber", "LapStartTime", "Time"))
+    return (assign_samples(samples, distinct_laps(laps, *CAR_KEY, "LapNumber", "LapStartTime", "Time"), bin_size=bin_size)
             .select(*CAR_KEY, "SessionTime", nan_to_null("Speed").alias("Speed"), "lap_id", "lap_number"))
 
 
@@ -242,9 +242,10 @@ def samples_to_laps_job(spark, base_dir):
     return samples_to_laps(read_table(spark, base_dir, "car_samples"), read_table(spark, base_dir, "timing_laps"))
 
 
-def lap_telemetry_summary(samples: DataFrame, laps: DataFrame) -> DataFrame:
+def lap_telemetry_summary(samples: DataFrame, laps: DataFrame, bin_size: int = LAP_BIN_MS) -> DataFrame:
     """Per lap: sample count, mean throttle, braking share and top speed."""
-    a = assign_samples(samples, distinct_laps(laps, *CAR_KEY, "LapNumber", "LapStartTime", "Time", "Driver"), {"Driver": "lap_driver"})
+    a = assign_samples(samples, distinct_laps(laps, *CAR_KEY, "LapNumber", "LapStartTime", "Time", "Driver"), {"Driver": "lap_driver"},
+                       bin_size=bin_size)
     return (a.groupBy("lap_id", *SESSION_KEY, F.col("lap_driver").alias("Driver"), "DriverNumber",
                       F.col("lap_number").alias("LapNumber"))
             .agg(F.count(F.lit(1)).alias("samples"),
@@ -274,9 +275,10 @@ def with_lap_distance(assigned: DataFrame) -> DataFrame:
             .drop("_step", "_tie"))
 
 
-def lap_distance(samples: DataFrame, laps: DataFrame) -> DataFrame:
+def lap_distance(samples: DataFrame, laps: DataFrame, bin_size: int = LAP_BIN_MS) -> DataFrame:
     """Distance covered within the lap at every sample."""
-    a = with_lap_distance(assign_samples(samples, distinct_laps(laps, *CAR_KEY, "LapNumber", "LapStartTime", "Time"))
+    a = with_lap_distance(assign_samples(samples, distinct_laps(laps, *CAR_KEY, "LapNumber", "LapStartTime", "Time"),
+                                         bin_size=bin_size)
                           .select("lap_id", "lap_start", "SessionTime", "Speed"))
     return a.select("lap_id", "SessionTime", "time_s", "distance_m")
 
@@ -285,10 +287,10 @@ def lap_distance_job(spark, base_dir):
     return lap_distance(read_table(spark, base_dir, "car_samples"), read_table(spark, base_dir, "timing_laps"))
 
 
-def telemetry_table(samples: DataFrame, laps: DataFrame, calendar: DataFrame) -> DataFrame:
+def telemetry_table(samples: DataFrame, laps: DataFrame, calendar: DataFrame, bin_size: int = LAP_BIN_MS) -> DataFrame:
     """Every sample of every lap with lap-relative time, distance, driver, lap and session context."""
     dl = distinct_laps(laps, *CAR_KEY, "LapNumber", "LapStartTime", "Time", "Driver", "Team")
-    a = with_lap_distance(assign_samples(samples, dl, {"Driver": "driver_id"}).drop("Driver"))
+    a = with_lap_distance(assign_samples(samples, dl, {"Driver": "driver_id"}, bin_size=bin_size).drop("Driver"))
     car = dl.groupBy(*CAR_KEY).agg(F.min(F.struct("LapNumber", "Team"))["Team"].alias("team"))
     out = (a.join(car, CAR_KEY, "left")
            .select(*SESSION_KEY, "driver_id", F.col("DriverNumber").alias("driver_number"), "team",
@@ -307,9 +309,9 @@ def telemetry_table_job(spark, base_dir):
     return read_back(spark, path, df)
 
 
-def lap_driving_profile(samples: DataFrame, laps: DataFrame) -> DataFrame:
+def lap_driving_profile(samples: DataFrame, laps: DataFrame, bin_size: int = LAP_BIN_MS) -> DataFrame:
     """Per lap: full-throttle share, DRS-open share, mean gear and sample count."""
-    a = assign_samples(samples, distinct_laps(laps, *CAR_KEY, "LapNumber", "LapStartTime", "Time"))
+    a = assign_samples(samples, distinct_laps(laps, *CAR_KEY, "LapNumber", "LapStartTime", "Time"), bin_size=bin_size)
     return a.groupBy("lap_id").agg(
         F.count(F.lit(1)).alias("samples"),
         F.avg(F.when(F.col("Throttle") >= 99, 1.0).otherwise(0.0)).alias("full_throttle_share"),
@@ -327,7 +329,8 @@ FEATURE_COLUMNS = ["best_lap_s", "mean_lap_s", "lap_consistency", "mean_s1", "me
                    "mean_throttle", "mean_brake", "max_speed", "lap_count"]
 
 
-def session_features(laps: DataFrame, samples: DataFrame, sessions=FEATURE_SESSIONS, min_laps: int = 3) -> DataFrame:
+def session_features(laps: DataFrame, samples: DataFrame, sessions=FEATURE_SESSIONS, min_laps: int = 3,
+                     bin_size: int = LAP_BIN_MS) -> DataFrame:
     """Per practice/qualifying session and driver code: lap-time and car-data features.
 
     Clean laps give the lap-time statistics; samples inside those laps give
@@ -340,7 +343,7 @@ def session_features(laps: DataFrame, samples: DataFrame, sessions=FEATURE_SESSI
     stats = (clean.groupBy(*SESSION_KEY, F.col("Driver").alias("driver_id")).agg(*_lap_stat_aggs())
              .where(F.col("lap_count") >= min_laps))
     s = samples.where(F.col("session_type").isin(*sessions))
-    a = assign_samples(s, clean, {"Driver": "driver_id"})
+    a = assign_samples(s, clean, {"Driver": "driver_id"}, bin_size=bin_size)
     per_lap = a.groupBy(*SESSION_KEY, "driver_id", "lap_id").agg(
         F.avg("Throttle").alias("lap_throttle"),
         F.avg(F.col("Brake").cast("int")).alias("lap_brake"),

@@ -160,3 +160,13 @@ def test_gear_shares_sum_to_one(spark, sf001):
     g = T.gear_usage(read_table(spark, sf001, "car_samples"))
     sums = g.groupBy(*T.CAR_KEY).agg(F.sum("share").alias("s")).collect()
     assert all(abs(r.s - 1) < 1e-9 for r in sums)
+
+
+def test_bin_width_does_not_change_results(spark, sf001):
+    from pitwall.sources.tables import read_table
+    laps = read_table(spark, sf001, "timing_laps")
+    samples = read_table(spark, sf001, "car_samples")
+    a = sorted(T.samples_to_laps(samples, laps).collect())
+    b = sorted(T.samples_to_laps(samples, laps, bin_size=7_000).collect())
+    c = sorted(T.samples_to_laps(samples, laps, bin_size=3_600_000).collect())
+    assert a == b == c
