@@ -32,12 +32,14 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
-#: No pre-token reaches across a space that is followed by a visible character.
-_CHUNK = re.compile(r" (?=\S)")
+#: Coarser pieces that no pre-token crosses: a run of visible characters with the space before it, or white
+#: space.  They repeat often and are found fast, so the split pattern only sees each of them once.
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_CHUNK = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 #: Encoded chunks a worker remembers before it starts afresh (about 150 bytes each).
 MEMO_ENTRIES = 1_000_000
-#: Texts longer than this are cut into chunks step by step, so their pieces never lie in memory all at once.
-_BLOCK_CHARS = 1 << 22
+#: Chunks of a text that lie in memory at a time.
+_BLOCK_CHUNKS = 1 << 16
 
 
 def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -48,15 +50,15 @@ def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     n = len(piece)
     end = list(range(1, n + 1))  # where the part that starts here ends, which is where the next one starts
     before = list(range(-1, n - 1))  # where the part before the one that starts here starts
-    waiting = [None] * n  # rank of the pair whose first part starts here
+    waiting = [rank_of(piece[i:i + 2]) for i in range(n)]  # rank of the pair whose first part starts here
+    waiting[-1] = None
     buckets: dict[int, list[int]] = {}  # rank -> heap of positions
     words: dict[int, int] = {}  # which of 256 neighbouring ranks have a bucket
     top = 0  # which words are not empty
-    pairs = [(i, i + 2) for i in range(n - 1)]
+    renewed = range(n)
     while True:
-        for at, stop in pairs:
-            waiting[at] = rank = rank_of(piece[at:stop])
-            if rank is None:
+        for at in renewed:
+            if (rank := waiting[at]) is None:
                 continue
             if rank in buckets:
                 heappush(buckets[rank], at)
@@ -67,26 +69,35 @@ def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
                 top |= 1 << word
         if not top:
             break
-        word = (top & -top).bit_length() - 1
-        bits = words[word]
-        rank = (word << 8) + (bits & -bits).bit_length() - 1
-        at = heappop(buckets[rank])
-        if not buckets[rank]:
-            del buckets[rank]
-            words[word] = bits = bits & (bits - 1)
-            if not bits:
-                top &= top - 1
-        pairs = []
-        if waiting[at] != rank:
-            continue
+        while top:
+            word = (top & -top).bit_length() - 1
+            bits = words[word]
+            rank = (word << 8) + (bits & -bits).bit_length() - 1
+            bucket = buckets[rank]
+            at = heappop(bucket)
+            if not bucket:
+                del buckets[rank]
+                words[word] = bits = bits & (bits - 1)
+                if not bits:
+                    top &= top - 1
+            if waiting[at] == rank:
+                break
+        else:
+            break
         second = end[at]
         end[at] = third = end[second]
-        waiting[second] = waiting[at] = None
+        waiting[second] = None
+        left = before[at]
         if third < n:
             before[third] = at
-            pairs.append((at, end[third]))
-        if before[at] >= 0:
-            pairs.append((before[at], third))
+            waiting[at] = rank_of(piece[at:end[third]])
+        else:
+            waiting[at] = None
+        if left >= 0:
+            waiting[left] = rank_of(piece[left:third])
+            renewed = (left, at)
+        else:
+            renewed = (at,)
     ids, at = [], 0
     while at < n:
         ids.append(ranks[piece[at:end[at]]])
@@ -121,23 +132,12 @@ def _load(rank_file: bytes, pattern: str) -> tuple[_Memo, list[bytes]]:
     return _Memo(ranks, pattern), vocabulary
 
 
-def _chunks(text: str):
-    """Lists of chunks that can be encoded apart; together they are the text."""
-    if len(text) <= _BLOCK_CHARS:
-        first, *rest = _CHUNK.split(text)
-        yield [first, *[" " + x for x in rest]]
-        return
-    cuts = (m.start() for m in _CHUNK.finditer(text))
-    at = 0
-    while block := list(islice(cuts, 100_000)):
-        yield [text[a:b] for a, b in zip([at, *block], block)]
-        at = block[-1]
-    yield [text[at:]]
-
-
 def encode_text(text: str, rank_file: bytes, pattern: str = SPLIT_PATTERN) -> bytes:
-    memo = _load(rank_file, pattern)[0]
-    return b"".join(b"".join(map(memo.__getitem__, chunks)) for chunks in _chunks(text))
+    encoded = _load(rank_file, pattern)[0].__getitem__
+    if len(text) <= _BLOCK_CHUNKS:
+        return b"".join(map(encoded, _CHUNK.findall(text)))
+    chunks = (m[0] for m in _CHUNK.finditer(text))
+    return b"".join(iter(lambda: b"".join(map(encoded, islice(chunks, _BLOCK_CHUNKS))), b""))
 
 
 def decode_bytes(ids: bytes, rank_file: bytes, pattern: str = SPLIT_PATTERN) -> bytes:
@@ -155,8 +155,8 @@ def _column_function(spark: SparkSession, rank_path: str | None, pattern: str, c
         ranks = spark.sparkContext.broadcast(f.read())
 
     def apply(values: pa.Array) -> pa.Array:
-        found = (None if x is None else convert(x, ranks.value, pattern) for x in values.to_pylist())
-        return pa.array(found, pa.binary())
+        texts = (x.as_py() for x in values)  # one at a time: a batch may hold many long texts
+        return pa.array((None if x is None else convert(x, ranks.value, pattern) for x in texts), pa.binary())
 
     # Not deterministic as far as the planner may know: it would otherwise copy the call into every use.
     return F.arrow_udf(apply, "binary").asNondeterministic()
