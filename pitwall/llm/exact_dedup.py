@@ -71,14 +71,21 @@ def new_index_path(spark: SparkSession) -> str:
     return f"{shared_dir(spark)}/digest_index/{uuid.uuid4().hex}"
 
 
+def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """The documents named by ``doc_id`` and text ``digest`` in ``kept``, with their own columns.
+
+    Rows that repeat both are reduced to one.
+    """
+    kept = kept.select(F.col("doc_id").alias("_id"), F.col("digest").alias("_kept")).distinct()
+    return (docs.withColumn("_digest", text_digest(F.col("text")))
+            .join(kept, F.expr("doc_id <=> _id AND _digest = _kept"), "left_semi")
+            .dropDuplicates(["doc_id", "_digest"]).select(*[F.col(f"`{c}`") for c in docs.columns]))
+
+
 def keep_one_copy(docs: DataFrame, index: str | None = None) -> DataFrame:
-    """The documents that stay, with their own columns; rows that repeat id and text are reduced to one."""
+    """The documents that stay, with their own columns."""
     spark = docs.sparkSession
-    index = index or open_index(spark, new_index_path(spark))
-    kept = dedup_batch(docs, index).where("kept").select(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"))
-    return (docs.withColumn("_digest", text_digest(F.col("text"))).alias("d")
-            .join(kept.distinct().alias("k"), F.expr("d.doc_id <=> k._id AND d._digest = k._digest"), "left_semi")
-            .dropDuplicates(["doc_id", "_digest"]).select(*[F.col(f"`{c}`") for c in docs.columns]))
+    return keep_rows(docs, dedup_batch(docs, index or open_index(spark, new_index_path(spark))).where("kept"))
 
 
 def copies_report(docs: DataFrame, index: str) -> DataFrame:
