@@ -174,15 +174,21 @@ def decode(df: DataFrame, ids_col: str = "token_ids", bytes_col: str = "decoded"
     return df.withColumn(bytes_col, _column_function(df.sparkSession, rank_path, pattern, decode_bytes)(df[ids_col]))
 
 
+def tokenise(docs: DataFrame, rank_path: str | None = None) -> DataFrame:
+    """Documents as token ids instead of text, with the digests of ``token_digests``."""
+    texts = docs.select("doc_id", "lang", "source", F.coalesce("text", F.lit("")).alias("text"))
+    coded = decode(encode(texts, rank_path=rank_path), rank_path=rank_path)
+    return coded.select("doc_id", "lang", "source", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+                        "token_ids", F.sha2("token_ids", 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def token_digests(docs: DataFrame, rank_path: str | None = None) -> DataFrame:
     """Per document the number of tokens and the SHA-256 of its ids and of their decoded bytes.
 
     A null text counts as empty.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    coded = decode(encode(texts, rank_path=rank_path), rank_path=rank_path)
-    return coded.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
-                        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    return tokenise(docs, rank_path).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
 def token_digests_job(spark: SparkSession, tables_dir: str) -> DataFrame:

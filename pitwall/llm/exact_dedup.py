@@ -76,10 +76,10 @@ def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
 
     Rows that repeat both are reduced to one.
     """
-    kept = kept.select(F.col("doc_id").alias("_id"), F.col("digest").alias("_kept")).distinct()
-    return (docs.withColumn("_digest", text_digest(F.col("text")))
-            .join(kept, F.expr("doc_id <=> _id AND _digest = _kept"), "left_semi")
-            .dropDuplicates(["doc_id", "_digest"]).select(*[F.col(f"`{c}`") for c in docs.columns]))
+    rows = docs.select("doc_id", text_digest(F.col("text")).alias("digest"), F.struct("*").alias("row")).alias("d")
+    return (rows.join(kept.select("doc_id", "digest").distinct().alias("k"),
+                      F.expr("d.doc_id <=> k.doc_id AND d.digest = k.digest"), "left_semi")
+            .dropDuplicates(["doc_id", "digest"]).select("row.*"))
 
 
 def keep_one_copy(docs: DataFrame, index: str | None = None) -> DataFrame:

@@ -58,7 +58,7 @@ def source_targets(totals: DataFrame, weights: Sequence[float], max_passes: int)
 
 
 def mixture(docs: DataFrame, weights: Sequence[float] = DEFAULT_WEIGHTS, max_passes: int = DEFAULT_MAX_PASSES,
-            seed: int = 0, rows_per_block: int = 20_000) -> DataFrame:
+            seed: int = 0, rows_per_block: int = 5_000) -> DataFrame:
     """Per document its size in words and the words that the mix takes of it, all passes together."""
     sizes = docs.select("doc_id", "source", word_count(F.col("text")).alias("size")).checkpoint()
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("rows"))
@@ -93,13 +93,12 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = DEFAULT_WEIGHTS, m
     neither taken nor missed by any budget; they stay once.  Rows that share an id come equally often, as
     the one that the mix takes most.
     """
-    plan = mixture(docs, weights, max_passes, seed)
-    times = plan.select(F.col("doc_id").alias("_id"),
-                        F.when(F.col("size") > 0, F.ceil(F.col("taken") / F.col("size"))).otherwise(1).alias("_times"))
-    times = times.groupBy("_id").agg(F.max("_times").alias("_times")).where("_times > 0")
-    return (docs.join(times, F.expr("doc_id <=> _id"))
-            .withColumn("_pass", F.explode(F.sequence(F.lit(1), F.col("_times"))))
-            .select(*[F.col(f"`{c}`") for c in docs.columns]))
+    times = (mixture(docs, weights, max_passes, seed)
+             .withColumn("times", F.when(F.col("size") > 0, F.ceil(F.col("taken") / F.col("size"))).otherwise(1))
+             .groupBy("doc_id").agg(F.max("times").alias("times")).where("times > 0"))
+    return (docs.select("doc_id", F.struct("*").alias("row")).alias("d")
+            .join(times.alias("t"), F.expr("d.doc_id <=> t.doc_id"))
+            .select("row", F.explode(F.sequence(F.lit(1), F.col("times"))).alias("pass")).select("row.*"))
 
 
 def mixture_job(spark: SparkSession, tables_dir: str) -> DataFrame:
