@@ -16,6 +16,7 @@ Each row is encoded alone, so repeated rows give repeated results and an empty t
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
 import re
 from array import array
@@ -25,6 +26,7 @@ from itertools import islice
 
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -149,14 +151,19 @@ def default_rank_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
 
 
-def _column_function(spark: SparkSession, rank_path: str | None, pattern: str, convert):
-    """An Arrow function over one column; the rank file is read once here and sent to the executors."""
+def _send_ranks(spark: SparkSession, rank_path: str | None) -> Broadcast[bytes]:
+    """The rank file, read once and sent to the executors: under a megabyte."""
     with open(rank_path or default_rank_file(), "rb") as f:
-        ranks = spark.sparkContext.broadcast(f.read())
+        return spark.sparkContext.broadcast(f.read())
+
+
+def _column_function(spark: SparkSession, rank_path: str | None, pattern: str, convert):
+    """An Arrow function that converts one column value by value."""
+    ranks = _send_ranks(spark, rank_path)
 
     def apply(values: pa.Array) -> pa.Array:
         texts = (x.as_py() for x in values)  # one at a time: a batch may hold many long texts
-        return pa.array((None if x is None else convert(x, ranks.value, pattern) for x in texts), pa.binary())
+        return pa.array([None if x is None else convert(x, ranks.value, pattern) for x in texts], pa.binary())
 
     # Not deterministic as far as the planner may know: it would otherwise copy the call into every use.
     return F.arrow_udf(apply, "binary").asNondeterministic()
@@ -174,13 +181,26 @@ def decode(df: DataFrame, ids_col: str = "token_ids", bytes_col: str = "decoded"
     return df.withColumn(bytes_col, _column_function(df.sparkSession, rank_path, pattern, decode_bytes)(df[ids_col]))
 
 
-def tokenise(docs: DataFrame, rank_path: str | None = None) -> DataFrame:
-    """Documents as token ids instead of text, with the digests of ``token_digests``."""
-    texts = docs.select("doc_id", "lang", "source", F.coalesce("text", F.lit("")).alias("text"))
-    coded = decode(encode(texts, rank_path=rank_path), rank_path=rank_path)
-    return coded.select("doc_id", "lang", "source", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
-                        "token_ids", F.sha2("token_ids", 256).alias("ids_sha256"),
-                        F.sha2("decoded", 256).alias("decoded_sha256"))
+def tokenise(docs: DataFrame, rank_path: str | None = None, pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """Documents as token ids instead of text, with the digests of ``token_digests``.
+
+    Encodes and decodes in one pass, so that only ids and digests leave the task.
+    """
+    ranks = _send_ranks(docs.sparkSession, rank_path)
+
+    def apply(texts: pa.Array) -> pa.Array:
+        ids, decoded = [], []
+        for text in texts:
+            ids.append(encode_text(text.as_py() or "", ranks.value, pattern))
+            decoded.append(hashlib.sha256(decode_bytes(ids[-1], ranks.value, pattern)).hexdigest())
+        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(decoded, pa.string())],
+                                          ["token_ids", "decoded_sha256"])
+
+    coded = F.arrow_udf(apply, "token_ids binary, decoded_sha256 string").asNondeterministic()
+    return (docs.select("doc_id", "lang", "source", coded("text").alias("coded"))
+            .select("doc_id", "lang", "source",
+                    (F.octet_length("coded.token_ids") / 4).cast("long").alias("n_tokens"), "coded.token_ids",
+                    F.sha2("coded.token_ids", 256).alias("ids_sha256"), "coded.decoded_sha256"))
 
 
 def token_digests(docs: DataFrame, rank_path: str | None = None) -> DataFrame:
