@@ -32,7 +32,9 @@ TABLE_BITS = 20
 #: Lengths in bytes of the word beginnings that have embeddings of their own.
 BEGINNINGS = (4, 5, 6, 7)
 #: At most so many labelled rows are learned from, those with the smallest hash of their id.
-MAX_TRAINING_ROWS = 6000
+MAX_TRAINING_ROWS = 4000
+#: Longer texts are scored but not learned from, which bounds the sample's size.
+MAX_TRAINING_BYTES = 50_000
 #: A language gets its own threshold from so many calibration rows of either label on.
 MIN_CALIBRATION_ROWS = 15
 #: Bytes that two pieces of a long text share, so that no phrase is cut.
@@ -128,22 +130,25 @@ def train(texts: pa.Array, labels: np.ndarray, epochs: int = 12, batch: int = 64
         kernel[:, 0] = np.abs(kernel[:, 0]) + 1 / len(kernel)
     model = ToxicityModel(np.zeros((1 << TABLE_BITS, DIMENSIONS), np.float32), filters,
                           np.full(n, -0.5, np.float32), np.full(n, 2 / n, np.float32), float(np.log(share / (1 - share))))
-    found = [(_bucket(h), b.rows[p]) for b in blocks(texts) for h, p in [b.words(BEGINNINGS)]]
+    found = [(_bucket(h).astype(np.int32), b.rows[p]) for b in blocks(texts) for h, p in [b.words(BEGINNINGS)]]
     if not found or not 0 < labels.sum() < len(labels):
         model.weights[:] = 0
         return model
-    buckets, rows = map(np.concatenate, zip(*found))
-    known, words = np.unique(np.r_[0, buckets.ravel()], return_inverse=True)
-    words = words[1:].reshape(buckets.shape)
-    pairs = np.unique(np.stack([words.ravel(), np.repeat(rows, words.shape[1])], axis=1), axis=0)
-    seen = np.bincount(pairs[:, 0], minlength=len(known))
-    toxic = np.bincount(pairs[:, 0], labels[pairs[:, 1]], minlength=len(known))
+    words, rows = map(np.concatenate, zip(*found))
+    del found
+    start = np.searchsorted(rows, np.arange(len(labels) + 1))
+    seen, toxic = np.zeros((2, 1 << TABLE_BITS), np.float32)
+    for label, a, b in zip(labels, start, start[1:]):
+        own = np.unique(words[a:b])
+        seen[own] += 1
+        toxic[own] += label
     excess = (toxic - seen * share) / np.sqrt(seen * share + 1)
-    table = random.normal(0, 0.05, (len(known), DIMENSIONS)).astype(np.float32)
+    table = model.table
+    known = np.flatnonzero(seen)
+    table[known] = random.normal(0, 0.05, (len(known), DIMENSIONS))
     table[:, 0] = np.sign(excess) * np.log1p(np.abs(excess))
     table[0] = 0  # stands for a beginning that a short word doesn't have
 
-    start = np.searchsorted(rows, np.arange(len(labels) + 1))
     parameters = [table, *filters, model.bias, model.weights, np.array([model.intercept], np.float32)]
     moments = [(np.zeros_like(p), np.zeros_like(p)) for p in parameters]
     step = 0
@@ -180,7 +185,6 @@ def train(texts: pa.Array, labels: np.ndarray, epochs: int = 12, batch: int = 64
                 m[i] = 0.9 * m[i] + 0.1 * s
                 v[i] = 0.999 * v[i] + 0.001 * s * s
                 p[i] -= rate * (m[i] / (1 - 0.9 ** step)) / (np.sqrt(v[i] / (1 - 0.999 ** step)) + 1e-8)
-    model.table[known] = table
     model.intercept = float(parameters[-1][0])
     return model
 
@@ -201,7 +205,8 @@ def fit(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> ToxicityModel
 
     A fifth of the sample is kept from training to calibrate the thresholds.
     """
-    sample = (labelled.where("toxic IS NOT NULL").select("doc_id", F.col("text").cast("binary").alias("text"),
+    short = F.coalesce(F.octet_length("text"), F.lit(0)) <= MAX_TRAINING_BYTES
+    sample = (labelled.where("toxic IS NOT NULL").where(short).select("doc_id", F.col("text").cast("binary").alias("text"),
                                                           "lang", "toxic")
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows).toArrow())
     texts, labels = sample["text"].combine_chunks(), sample["toxic"].to_numpy().astype(np.float32)
