@@ -114,9 +114,9 @@ def _responses(vectors: np.ndarray, first: np.ndarray, filters: list[np.ndarray]
     return np.concatenate(best, axis=1), np.concatenate(places, axis=1) if where else None
 
 
-def train(texts: pa.Array, labels: np.ndarray, epochs: int = 12, batch: int = 64, rate: float = 0.003,
+def train(texts: pa.Array, labels: np.ndarray, steps: int = 300, batch: int = 64, rate: float = 0.003,
           seed: int = 0) -> ToxicityModel:
-    """Fit the classifier by gradient descent (Adam).
+    """Fit the classifier by ``steps`` steps of gradient descent (Adam).
 
     The first embedding dimension starts at how much more often a word is in texts of label 1 than
     expected, the rest at random, so filters respond to telling words from the start.
@@ -153,7 +153,7 @@ def train(texts: pa.Array, labels: np.ndarray, epochs: int = 12, batch: int = 64
     moments = [(np.zeros_like(p), np.zeros_like(p)) for p in parameters]
     step = 0
     some = np.flatnonzero(np.diff(start))
-    for _ in range(epochs):
+    while step < steps:
         for chosen in np.array_split(random.permutation(some), max(1, len(some) // batch)):
             step += 1
             ids = np.concatenate([words[start[i]:start[i + 1]] for i in chosen])
@@ -200,21 +200,23 @@ def best_threshold(scores: np.ndarray, labels: np.ndarray) -> float:
     return float((ordered[at] + (ordered[at + 1] if at + 1 < len(ordered) else 0)) / 2)
 
 
-def fit(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> ToxicityModel:
-    """Train on labelled documents (``doc_id``, ``text``, ``lang``, ``toxic``), at most ``max_rows`` of them.
+def fit(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> ToxicityModel:
+    """Train on the documents (``doc_id``, ``text``, ``lang``) of at most ``max_rows`` labels (``doc_id``, ``toxic``).
 
-    A fifth of the sample is kept from training to calibrate the thresholds.
+    Thresholds are calibrated on a fifth of the sample by a model that learned from the rest; the model
+    returned learned from all of it.
     """
+    drawn = labels.where("toxic IS NOT NULL").select("doc_id", "toxic").orderBy(
+        F.xxhash64("doc_id"), "doc_id", "toxic").limit(max_rows)
     short = F.coalesce(F.octet_length("text"), F.lit(0)) <= MAX_TRAINING_BYTES
-    sample = (labelled.where("toxic IS NOT NULL").where(short).select("doc_id", F.col("text").cast("binary").alias("text"),
-                                                          "lang", "toxic")
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows).toArrow())
+    sample = (docs.where(short).select("doc_id", F.col("text").cast("binary").alias("text"), "lang")
+              .join(F.broadcast(drawn), "doc_id").toArrow().sort_by("doc_id"))  # as many rows as drawn
     texts, labels = sample["text"].combine_chunks(), sample["toxic"].to_numpy().astype(np.float32)
-    calibrate = np.arange(len(labels)) % 5 == 4
-    model = train(texts.filter(pa.array(~calibrate)), labels[~calibrate])
+    calibrate = np.random.default_rng(0).permutation(len(labels)) % 5 == 4
+    model = train(texts, labels)
     if not 0 < labels[calibrate].sum() < calibrate.sum():
         return model
-    scores = model.score(texts.filter(pa.array(calibrate)))
+    scores = train(texts.filter(pa.array(~calibrate)), labels[~calibrate]).score(texts.filter(pa.array(calibrate)))
     labels, langs = labels[calibrate], np.array(sample["lang"].to_pylist(), object)[calibrate]
     model.threshold = best_threshold(scores, labels)
     for lang in {x for x in langs if x is not None}:
@@ -250,8 +252,8 @@ def held_out(parts: int, part: int) -> Column:
 def toxicity_scores(docs: DataFrame, labels: DataFrame, decision: float = 0.3) -> DataFrame:
     """Score every document; a quarter of the labels is never learned from and serves to measure."""
     own = docs.select("doc_id", "text", "lang", held_out(4, 2).alias("held_out"))
-    labelled = own.where("NOT held_out").join(labels.select("doc_id", "toxic"), "doc_id")
-    return flag(own, fit(labelled)).select("doc_id", "held_out", "score", (F.col("score") >= decision).cast("int")
+    model = fit(own, labels.where(~held_out(4, 2)))
+    return flag(own, model).select("doc_id", "held_out", "score", (F.col("score") >= decision).cast("int")
                                            .alias("predicted"), "threshold", "flagged")
 
 
