@@ -265,8 +265,10 @@ def read_archives(archives: DataFrame, folder: str, payloads: bool = True) -> Da
                     pages = [x | {"payload": None} for x in pages]
                 yield pa.RecordBatch.from_pylist(pages, _PAGE)
 
+    # The ranges are few and small rows that stand for much work: a fixed number of partitions keeps them apart.
+    tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (archives.select("archive").mapInArrow(find, "archive string, start long, length long")
-            .repartition("archive", "start")
+            .repartition(tasks)
             .mapInArrow(fetch, "page_id long, url string, record_type string, payload binary, payload_bytes long, "
                                "payload_digest string, refers_to long"))
 
