@@ -40,6 +40,7 @@ _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _CHUNK = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 #: Encoded chunks a worker remembers before it starts afresh (about 150 bytes each).
 MEMO_ENTRIES = 1_000_000
+_BIT = [1 << i for i in range(256)]
 #: Chunks of a text that lie in memory at a time.
 _BLOCK_CHUNKS = 1 << 16
 
@@ -50,13 +51,13 @@ def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     if (whole := rank_of(piece)) is not None:
         return [whole]
     n = len(piece)
-    end = list(range(1, n + 1))  # where the part that starts here ends, which is where the next one starts
-    before = list(range(-1, n - 1))  # where the part before the one that starts here starts
-    waiting = [rank_of(piece[i:i + 2]) for i in range(n)]  # rank of the pair whose first part starts here
-    waiting[-1] = None
+    end = [*range(1, n + 1)]  # where the part that starts here ends, which is where the next one starts
+    before = [*range(-1, n - 1)]  # where the part before the one that starts here starts
+    waiting = [rank_of(piece[i:i + 2]) for i in range(n - 1)]  # rank of the pair whose first part starts here
+    waiting.append(None)
     buckets: dict[int, list[int]] = {}  # rank -> heap of positions
     words: dict[int, int] = {}  # which of 256 neighbouring ranks have a bucket
-    top = 0  # which words are not empty
+    top = 0  # which words there are
     renewed = range(n)
     while True:
         for at in renewed:
@@ -64,24 +65,30 @@ def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
                 continue
             if rank in buckets:
                 heappush(buckets[rank], at)
+                continue
+            buckets[rank] = [at]
+            word = rank >> 8
+            if word in words:
+                words[word] |= _BIT[rank & 255]
             else:
-                buckets[rank] = [at]
-                word = rank >> 8
-                words[word] = words.get(word, 0) | 1 << (rank & 255)
-                top |= 1 << word
-        if not top:
-            break
+                words[word] = _BIT[rank & 255]
+                top |= _BIT[word]
         while top:
             word = (top & -top).bit_length() - 1
             bits = words[word]
-            rank = (word << 8) + (bits & -bits).bit_length() - 1
+            low = bits & -bits
+            rank = (word << 8) + low.bit_length() - 1
             bucket = buckets[rank]
-            at = heappop(bucket)
-            if not bucket:
+            if len(bucket) > 1:
+                at = heappop(bucket)
+            else:
+                at, = bucket
                 del buckets[rank]
-                words[word] = bits = bits & (bits - 1)
-                if not bits:
-                    top &= top - 1
+                if bits == low:
+                    del words[word]
+                    top ^= _BIT[word]
+                else:
+                    words[word] = bits ^ low
             if waiting[at] == rank:
                 break
         else:
@@ -89,17 +96,17 @@ def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
         second = end[at]
         end[at] = third = end[second]
         waiting[second] = None
-        left = before[at]
         if third < n:
             before[third] = at
             waiting[at] = rank_of(piece[at:end[third]])
         else:
             waiting[at] = None
-        if left >= 0:
+        if at:
+            left = before[at]
             waiting[left] = rank_of(piece[left:third])
-            renewed = (left, at)
+            renewed = left, at
         else:
-            renewed = (at,)
+            renewed = at,
     ids, at = [], 0
     while at < n:
         ids.append(ranks[piece[at:end[at]]])
@@ -115,7 +122,8 @@ class _Memo(dict):
 
     def __missing__(self, chunk: str) -> bytes:
         ids = array("I")
-        for piece in self.split(chunk):
+        word = chunk[1:].isalpha() and (chunk[0] == " " or chunk[0].isalpha())  # the most common kind, never split
+        for piece in (chunk,) if word else self.split(chunk):
             ids.extend(merge_bytes(piece.encode(), self.ranks))
         if len(self) >= MEMO_ENTRIES:
             self.clear()
