@@ -6,9 +6,9 @@ pairs over the number of pairs on both sides (a pair that a passage repeats is s
 of ``least`` is out of reach unless the sizes are close, so most passages are dropped by their number of
 words before any pair is built, and a passage only meets the templates of about its size.  Templates are part of the plan; nothing is joined or shuffled.
 
-Defined results: null and empty texts have no notices; every row is scanned alone, so repeated rows give
-repeated results; a notice that equals several templates equally well is reported for each; an empty table
-gives an empty result.
+Defined results: null and empty texts have no notices; a licence that a document names several times is
+reported once, by its closest passage (of equals the first in alphabetical order); rows that share an id
+count as one document; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -54,7 +54,7 @@ def _pairs(words: Column) -> Column:
 
 def license_notices(docs: DataFrame, templates: Sequence[tuple[str, str]] = tuple(TEMPLATES),
                     least: float = LEAST) -> DataFrame:
-    """``doc_id``, ``license``, ``dice``, and ``passage``, the words found, of every notice."""
+    """``doc_id``, ``license``, ``dice``, and ``passage``, the words found, for every licence in a document."""
     known = [(name, sorted({f"{a} {b}" for a, b in zip(w, w[1:])})) for name, text in templates for w in [_words(text)]]
     known = [(name, pairs) for name, pairs in known if pairs]
     # 2 * min(a, b) / (a + b) >= least bounds the ratio of the sizes a and b.
@@ -75,7 +75,9 @@ def license_notices(docs: DataFrame, templates: Sequence[tuple[str, str]] = tupl
                                               (2.0 * shared / (size + len(pairs))).alias("dice"))))
     found = paired.select("doc_id", F.concat_ws(" ", "words").alias("passage"),
                           F.explode(F.filter(F.array(*matches), lambda m: m["dice"] >= least)).alias("match"))
-    return found.select("doc_id", "match.license", "match.dice", "passage")
+    best = F.min(F.struct((-F.col("match.dice")).alias("less"), "passage"))
+    return (found.groupBy("doc_id", "match.license").agg(best.alias("best"))
+            .select("doc_id", "license", (-F.col("best.less")).alias("dice"), "best.passage"))
 
 
 def license_notices_job(spark: SparkSession, tables_dir: str) -> DataFrame:
