@@ -6,7 +6,6 @@ never fatal -- they are listed with a reason by :func:`quarantine_bad_pages`.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,36 +14,48 @@ from pitwall.sources import pages as P
 from pitwall.sources.tables import read_table
 
 
-def _chosen(spark: SparkSession, base_dir: str) -> DataFrame:
-    return P.latest_usable(P.parse_pages(read_table(spark, base_dir, "race_pages")))
+def _chosen(spark: SparkSession, base_dir: str, *endpoints: str, table: str = "race_pages") -> DataFrame:
+    return P.latest_usable(read_table(spark, base_dir, table), *endpoints)
 
 
 def ingest_result_pages_job(spark, base_dir):
-    return P.result_records(_chosen(spark, base_dir), "results")
+    return P.result_records(_chosen(spark, base_dir, "results"), "results")
 
 
 def ingest_sprint_pages_job(spark, base_dir):
-    return P.result_records(_chosen(spark, base_dir), "sprint")
+    return P.result_records(_chosen(spark, base_dir, "sprint"), "sprint")
 
 
 def ingest_qualifying_pages_job(spark, base_dir):
-    return P.qualifying_records(_chosen(spark, base_dir))
+    return P.qualifying_records(_chosen(spark, base_dir, "qualifying"))
 
 
 def ingest_pitstop_pages_job(spark, base_dir):
-    return P.pitstop_records(_chosen(spark, base_dir))
+    return P.pitstop_records(_chosen(spark, base_dir, "pitstops"))
 
 
 def ingest_standings_pages_job(spark, base_dir):
-    return P.standings_records(_chosen(spark, base_dir))
+    return P.standings_records(_chosen(spark, base_dir, "driverStandings", "constructorStandings"))
 
 
 def ingest_driver_pages_job(spark, base_dir):
-    return P.driver_records(_chosen(spark, base_dir))
+    return P.driver_records(_chosen(spark, base_dir, "drivers"))
 
 
 def ingest_constructor_pages_job(spark, base_dir):
-    return P.constructor_records(_chosen(spark, base_dir))
+    return P.constructor_records(_chosen(spark, base_dir, "constructors"))
+
+
+def ingest_season_pages_job(spark, base_dir):
+    return P.season_records(_chosen(spark, base_dir, "seasons", table="archive_pages"))
+
+
+def ingest_circuit_pages_job(spark, base_dir):
+    return P.circuit_records(_chosen(spark, base_dir, "circuits", table="archive_pages"))
+
+
+def ingest_lap_pages_job(spark, base_dir):
+    return P.lap_records(_chosen(spark, base_dir, "laps", table="archive_pages"))
 
 
 def quarantine_bad_pages_job(spark, base_dir):
@@ -71,36 +82,31 @@ def ingest_all(pages: DataFrame, out_dir: str, first_season: int | None = None,
     """
     in_season = scope_filter(pages.where(F.col("season").isNotNull()), first_season, last_season)
     scoped = pages.where(F.col("season").isNull()).unionByName(in_season)
-    parsed = P.parse_pages(scoped).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        chosen = P.latest_usable(parsed)
-        rejects = (parsed.withColumn("reason", F.when(~F.col("usable"), F.lit("unparsable"))
-                                     .when(P.record_count() == 0, F.lit("no_records")))
-                   .where(F.col("reason").isNotNull())
-                   .select("page_id", "endpoint", "season", "round", "fetched_at", "reason"))
-        standings = P.standings_records(chosen)
-        outputs = {
-            "results": (P.result_records(chosen, "results"), ["season"]),
-            "qualifying": (P.qualifying_records(chosen), ["season"]),
-            "sprint": (P.result_records(chosen, "sprint"), ["season"]),
-            "pitstops": (P.pitstop_records(chosen), ["season"]),
-            "driver_standings": (standings.where(F.col("kind") == "driver"), ["season"]),
-            "constructor_standings": (standings.where(F.col("kind") == "constructor"), ["season"]),
-            "drivers": (P.driver_records(chosen), []),
-            "constructors": (P.constructor_records(chosen), []),
-            "rejects": (rejects, []),
-        }
-        paths = {}
-        for name, (df, parts) in outputs.items():
-            path = f"{out_dir.rstrip('/')}/{name}"
-            writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-            if parts:
-                writer = writer.partitionBy(*parts)
-            writer.parquet(path)
-            paths[name] = (path, df.schema)
-        return paths
-    finally:
-        parsed.unpersist()
+    latest = P.latest_page_per_key(scoped).select("page_id", "endpoint").checkpoint()
+
+    def chosen(*endpoints: str) -> DataFrame:
+        return P.latest_usable(scoped, *endpoints, latest=latest)
+
+    outputs = {
+        "results": (P.result_records(chosen("results"), "results"), ["season"]),
+        "qualifying": (P.qualifying_records(chosen("qualifying")), ["season"]),
+        "sprint": (P.result_records(chosen("sprint"), "sprint"), ["season"]),
+        "pitstops": (P.pitstop_records(chosen("pitstops")), ["season"]),
+        "driver_standings": (P.standings_records(chosen("driverStandings"), ("driver",)), ["season"]),
+        "constructor_standings": (P.standings_records(chosen("constructorStandings"), ("constructor",)), ["season"]),
+        "drivers": (P.driver_records(chosen("drivers")), []),
+        "constructors": (P.constructor_records(chosen("constructors")), []),
+        "rejects": (P.quarantine_bad_pages(scoped), []),
+    }
+    paths = {}
+    for name, (df, parts) in outputs.items():
+        path = f"{out_dir.rstrip('/')}/{name}"
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        if parts:
+            writer = writer.partitionBy(*parts)
+        writer.parquet(path)
+        paths[name] = (path, df.schema)
+    return paths
 
 
 def ingest_all_pages(spark: SparkSession, pages: DataFrame, out_dir: str, first_season: int | None = None,

@@ -1,10 +1,12 @@
 """Saved results-API pages -> flat tables.
 
-Each saved page is one row of ``race_pages`` with its JSON ``body``.  The body
-is parsed once with a declared schema (no inference), malformed bodies are
-recognised through the parser's corrupt-record column, and arrays are unnested
-with ``posexplode`` so each record keeps its position.  Season and round come
-from the page row, as the page was requested, not from the body.
+Each saved page is one row of ``race_pages`` with its JSON ``body``.  Whether
+a body is a readable page is decided by its form alone: a JSON object holding
+``MRData``.  Only the latest readable page of each key is then parsed, with a
+declared schema (no inference); a field of another form than declared is null
+and costs nothing else.  Arrays are unnested with ``posexplode`` so each record
+keeps its position.  Season and round come from the page row, as the page was
+requested, not from the body.
 """
 
 from __future__ import annotations
@@ -31,11 +33,13 @@ RESULT_ITEM = _struct(
 QUALIFYING_ITEM = _struct(number=S, position=S, Driver=_struct(driverId=S), Constructor=_struct(constructorId=S),
                           Q1=S, Q2=S, Q3=S)
 PITSTOP_ITEM = _struct(driverId=S, stop=S, lap=S, time=S, duration=S)
+LAP_ITEM = _struct(number=S, Timings=T.ArrayType(_struct(driverId=S, position=S, time=S)))
 RACE = _struct(
     season=S, round=S, raceName=S, date=S,
     Circuit=_struct(circuitId=S, circuitName=S, Location=_struct(locality=S, country=S)),
     Results=T.ArrayType(RESULT_ITEM), QualifyingResults=T.ArrayType(QUALIFYING_ITEM),
     SprintResults=T.ArrayType(RESULT_ITEM), PitStops=T.ArrayType(PITSTOP_ITEM),
+    Laps=T.ArrayType(LAP_ITEM),
 )
 STANDING_ITEM = _struct(position=S, positionText=S, points=S, wins=S,
                         Driver=_struct(driverId=S), Constructor=_struct(constructorId=S))
@@ -48,7 +52,6 @@ SEASON_ITEM = _struct(season=S, url=S)
 CIRCUIT_ITEM = _struct(circuitId=S, url=S, circuitName=S,
                        Location=_struct(lat=S, long=S, locality=S, country=S))
 
-CORRUPT = "_corrupt"
 PAGE_SCHEMA = _struct(
     MRData=_struct(
         RaceTable=_struct(Races=T.ArrayType(RACE)),
@@ -58,7 +61,6 @@ PAGE_SCHEMA = _struct(
         SeasonTable=_struct(Seasons=T.ArrayType(SEASON_ITEM)),
         CircuitTable=_struct(Circuits=T.ArrayType(CIRCUIT_ITEM)),
     ),
-    **{CORRUPT: S},
 )
 
 PAGE_COLS = ["page_id", "endpoint", "season", "round", "page_offset", "fetched_at"]
@@ -70,6 +72,7 @@ ENDPOINT_ARRAYS = {
     "qualifying": ("RaceTable.Races", "QualifyingResults"),
     "sprint": ("RaceTable.Races", "SprintResults"),
     "pitstops": ("RaceTable.Races", "PitStops"),
+    "laps": ("RaceTable.Races", "Laps"),
     "driverStandings": ("StandingsTable.StandingsLists", "DriverStandings"),
     "constructorStandings": ("StandingsTable.StandingsLists", "ConstructorStandings"),
     "drivers": ("DriverTable", "Drivers"),
@@ -79,18 +82,21 @@ ENDPOINT_ARRAYS = {
 }
 
 
-def parse_pages(pages: DataFrame) -> DataFrame:
-    """Page columns plus ``doc`` (the parsed body) and ``usable``.
+def is_readable(body: Column) -> Column:
+    """True when ``body`` is one JSON object holding an ``MRData`` object.
 
-    A page is usable when its body parses completely as a JSON object holding
-    ``MRData``; empty, truncated, ``null`` and HTML bodies are not.
+    The body is read as the only element of an array, so text after the object
+    makes it unreadable.
     """
-    doc = F.from_json(F.col("body"), PAGE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    keys = F.json_object_keys(F.col("body"))
-    usable = (F.col("doc").isNotNull() & F.col(f"doc.{CORRUPT}").isNull()
-              & F.coalesce(F.array_contains(keys, "MRData"), F.lit(False))
-              & F.col("doc.MRData").isNotNull())
-    return pages.select(*PAGE_COLS, doc.alias("doc"), F.col("body")).withColumn("usable", usable).drop("body")
+    whole = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    data = F.try_variant_get(whole, "$[0].MRData", "map<string,variant>")
+    return data.isNotNull() & F.try_variant_get(whole, "$[1]", "variant").isNull()
+
+
+def parse_pages(pages: DataFrame) -> DataFrame:
+    """Page columns plus ``doc`` (the parsed body) and ``usable`` (see :func:`is_readable`)."""
+    return pages.select(*PAGE_COLS, F.from_json(F.col("body"), PAGE_SCHEMA).alias("doc"),
+                        is_readable(F.col("body")).alias("usable"))
 
 
 def _size_adder(array: str):
@@ -114,33 +120,35 @@ def record_count(endpoint: Column | str = "endpoint") -> Column:
     return expr.otherwise(F.lit(0))
 
 
-def latest_usable(parsed: DataFrame) -> DataFrame:
-    """Of usable pages sharing endpoint, season, round and offset, keep the latest fetch.
+def latest_page_per_key(pages: DataFrame) -> DataFrame:
+    """The most recent usable page per endpoint, season, round and offset, with the fetch count.
 
-    The choice is an aggregate of (fetched_at, page_id) per key, combined
-    map-side, then a semi-join back; a key fetched very often never sorts its
-    pages in one task.
+    The choice is an aggregate of (fetched_at, page_id), combined map-side; a key
+    fetched very often never sorts its pages in one task.
     """
-    usable = parsed.where("usable")
-    chosen = (usable.groupBy(*PAGE_KEY).agg(F.max(F.struct("fetched_at", "page_id")).alias("m"))
-              .select(F.col("m.page_id").alias("page_id")))
-    return usable.join(chosen, "page_id", "left_semi")
-
-
-def latest_page_per_key(pages: DataFrame) -> DataFrame:
-    """The most recent usable page per endpoint, season, round and offset, with the fetch count."""
-    usable = parse_pages(pages).where("usable")
-    return (usable.groupBy(*PAGE_KEY)
+    return (pages.where(is_readable(F.col("body"))).groupBy(*PAGE_KEY)
             .agg(F.max(F.struct("fetched_at", "page_id")).alias("m"), F.count(F.lit(1)).alias("fetches"))
             .select(*PAGE_KEY, F.col("m.page_id").alias("page_id"), F.col("m.fetched_at").alias("fetched_at"), "fetches"))
 
 
+def latest_usable(pages: DataFrame, *endpoints: str, latest: DataFrame | None = None) -> DataFrame:
+    """The latest usable page of each key of the given endpoints (default: all), parsed.
+
+    Only these endpoints' pages are read, and only the chosen ones are parsed.
+    ``latest`` names the chosen pages when :func:`latest_page_per_key` has run already.
+    """
+    wanted = F.col("endpoint").isin(*(endpoints or ENDPOINT_ARRAYS))
+    own = pages.where(wanted)
+    latest = latest_page_per_key(own) if latest is None else latest.where(wanted)
+    return (own.join(latest.select("page_id"), "page_id", "left_semi")
+            .select(*PAGE_COLS, F.from_json(F.col("body"), PAGE_SCHEMA).alias("doc")))
+
+
 def quarantine_bad_pages(pages: DataFrame) -> DataFrame:
     """Pages set aside, each with a reason: ``unparsable`` or ``no_records``."""
-    parsed = parse_pages(pages)
     reason = (F.when(~F.col("usable"), F.lit("unparsable"))
               .when(record_count() == 0, F.lit("no_records")))
-    return (parsed.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    return (parse_pages(pages).withColumn("reason", reason).where(F.col("reason").isNotNull())
             .select("page_id", "endpoint", "season", "round", "fetched_at", "reason"))
 
 
@@ -198,6 +206,21 @@ def pitstop_records(chosen: DataFrame) -> DataFrame:
         *RACE_CONTEXT, *[F.col(i + c).alias(c) for c in ("driverId", "stop", "lap", "time", "duration")])
 
 
+def lap_records(chosen: DataFrame) -> DataFrame:
+    """One row per driver and lap of the chosen lap pages."""
+    races = chosen.where(F.col("endpoint") == "laps").select(
+        "page_id", "season", "round", F.posexplode("doc.MRData.RaceTable.Races").alias("race_index", "race"))
+    laps = races.select("*", F.posexplode("race.Laps").alias("lap_index", "lap"))
+    timings = laps.select("*", F.posexplode("lap.Timings").alias("item_index", "item"))
+    return timings.select(
+        "page_id", "race_index", "lap_index", "item_index", "season", "round",
+        F.col("race.raceName").alias("raceName"), F.col("race.date").alias("date"),
+        F.col("race.Circuit.circuitId").alias("circuit_id"), F.col("race.Circuit.circuitName").alias("circuit_name"),
+        F.col("race.Circuit.Location.locality").alias("circuit_location"),
+        F.col("race.Circuit.Location.country").alias("circuit_country"), F.col("lap.number").alias("number"),
+        *[F.col(f"item.{c}").alias(c) for c in ("driverId", "position", "time")])
+
+
 def standings_records(chosen: DataFrame, kinds=("driver", "constructor")) -> DataFrame:
     """One row per standings entry, tagged ``driver`` or ``constructor``."""
     parts = []
@@ -300,6 +323,37 @@ SELECT page_id, CAST(item_index AS INTEGER) AS item_index,
 FROM {Q.json_list(Q.LATEST_PAGES, 'constructors', 'ConstructorTable.Constructors')}
 """
 
+_LATEST_ARCHIVE = Q.LATEST_PAGES.replace("race_pages", "archive_pages")
+
+INGEST_SEASON_PAGES_SQL = f"""
+SELECT page_id, CAST(item_index AS INTEGER) AS item_index, {Q.jtext('item', 'season')} AS season,
+       {Q.jtext('item', 'url')} AS url
+FROM {Q.json_list(_LATEST_ARCHIVE, 'seasons', 'SeasonTable.Seasons')}
+"""
+
+INGEST_CIRCUIT_PAGES_SQL = f"""
+SELECT page_id, CAST(item_index AS INTEGER) AS item_index,
+  {", ".join(f"{Q.jtext('item', c)} AS {c}" for c in ("circuitId", "url", "circuitName"))},
+  {", ".join(f"{Q.jtext('item', 'Location.' + c)} AS Location_{c}" for c in ("lat", "long", "locality", "country"))}
+FROM {Q.json_list(_LATEST_ARCHIVE, 'circuits', 'CircuitTable.Circuits')}
+"""
+
+INGEST_LAP_PAGES_SQL = f"""
+WITH l AS ({Q.json_items(_LATEST_ARCHIVE, 'laps', 'RaceTable.Races', 'Laps')}),
+t AS (SELECT * RENAME (parent_index AS race_index, item_index AS lap_index),
+             CAST(json_extract(item, '$.Timings') AS JSON[]) AS timings FROM l),
+u AS (SELECT *, unnest(timings) AS timing, generate_subscripts(timings, 1) - 1 AS item_index FROM t)
+SELECT page_id, CAST(race_index AS INTEGER) AS race_index, CAST(lap_index AS INTEGER) AS lap_index,
+       CAST(item_index AS INTEGER) AS item_index, season, round, {Q.jtext('parent', 'raceName')} AS raceName,
+       {Q.jtext('parent', 'date')} AS date, {Q.jtext('parent', 'Circuit.circuitId')} AS circuit_id,
+       {Q.jtext('parent', 'Circuit.circuitName')} AS circuit_name,
+       {Q.jtext('parent', 'Circuit.Location.locality')} AS circuit_location,
+       {Q.jtext('parent', 'Circuit.Location.country')} AS circuit_country, {Q.jtext('item', 'number')} AS number,
+       {Q.jtext('timing', 'driverId')} AS driverId, {Q.jtext('timing', 'position')} AS position,
+       {Q.jtext('timing', 'time')} AS time
+FROM u
+"""
+
 LATEST_PAGE_PER_KEY_SQL = f"""
 SELECT endpoint, season, round, page_offset, max_by(page_id, (fetched_at, page_id)) AS page_id,
        max(fetched_at) AS fetched_at, count(*) AS fetches

@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ("circuits", "race_calendar", "weather", "drivers", "race_results", "qualifying", "pit_stops",
-          "standings", "timing_laps", "car_samples", "race_pages")
+          "standings", "timing_laps", "car_samples", "race_pages", "archive_pages")
 
 
 def duck_rows(sql: str, base_dir: str):

@@ -60,7 +60,7 @@ def test_season_and_circuit_pages(spark):
     pages = spark.createDataFrame([(1, "seasons", None, None, 0, t, body_s), (2, "circuits", None, None, 0, t, body_c)],
                                   "page_id long, endpoint string, season int, round int, page_offset int, "
                                   "fetched_at timestamp_ntz, body string")
-    chosen = P.latest_usable(P.parse_pages(pages))
+    chosen = P.latest_usable(pages)
     assert [tuple(r) for r in P.season_records(chosen).orderBy("item_index").collect()] == [
         (1, 0, "2023", "u1"), (1, 1, "2024", None)]
     c = P.circuit_records(chosen).first()

@@ -15,6 +15,9 @@ CASES = [
     ("ingest_standings_pages", I.ingest_standings_pages_job, P.INGEST_STANDINGS_PAGES_SQL),
     ("ingest_driver_pages", I.ingest_driver_pages_job, P.INGEST_DRIVER_PAGES_SQL),
     ("ingest_constructor_pages", I.ingest_constructor_pages_job, P.INGEST_CONSTRUCTOR_PAGES_SQL),
+    ("ingest_season_pages", I.ingest_season_pages_job, P.INGEST_SEASON_PAGES_SQL),
+    ("ingest_circuit_pages", I.ingest_circuit_pages_job, P.INGEST_CIRCUIT_PAGES_SQL),
+    ("ingest_lap_pages", I.ingest_lap_pages_job, P.INGEST_LAP_PAGES_SQL),
     ("latest_page_per_key", I.latest_page_per_key_job, P.LATEST_PAGE_PER_KEY_SQL),
     ("quarantine_bad_pages", I.quarantine_bad_pages_job, P.QUARANTINE_BAD_PAGES_SQL),
     ("ingest_all_pages", I.ingest_all_pages_job, P.INGEST_ALL_PAGES_SQL),

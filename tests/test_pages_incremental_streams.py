@@ -46,7 +46,7 @@ def _pages(spark):
 
 def test_latest_usable_page_and_records(spark):
     pages = _pages(spark)
-    chosen = P.latest_usable(P.parse_pages(pages))
+    chosen = P.latest_usable(pages)
     recs = P.result_records(chosen).collect()
     assert [(r.page_id, r.item_index, r.points, r.circuit_location, r.time_time) for r in recs] == [
         (2, 0, "18", "Town", "1:00:00.0")]
@@ -55,6 +55,41 @@ def test_latest_usable_page_and_records(spark):
     assert latest == {(2024, 1): (2, 2), (2024, 5): (7, 1)}
 
 
+def test_an_odd_field_costs_only_itself(spark):
+    # Invented API responses for the test.
+    t = datetime.datetime(2025, 1, 1)
+    good = {"number": 7, "position": "1", "points": "25", "Driver": {"driverId": "a"}, "Constructor": {"constructorId": "t"}}
+    odd = {**good, "Driver": "just text", "Time": ["x"]}
+    page = _race_page([good, odd, {**good, "position": None}])
+    bodies = [page, page.replace('"', "'"), page + "<html></html>", page + page, page + "," + page, "[]", '"MRData"',
+              '{"MRData": null}', '{"MRData": "text"}', json.dumps({"MRData": {"RaceTable": {"Races": {"season": "1"}}}}),
+              f"  {page}\n"]
+    pages = spark.createDataFrame([(i, "results", 2024, i, 0, t, b) for i, b in enumerate(bodies)], PAGE_SCHEMA)
+    rows = P.result_records(P.latest_usable(pages, "results")).where("page_id = 0").orderBy("item_index").collect()
+    assert [(r.driver_driverId, r.number, r.position, r.points, r.time_time) for r in rows] == [
+        ("a", "7", "1", "25", None), (None, "7", "1", "25", None), ("a", "7", None, "25", None)]
+    reasons = {r.page_id: r.reason for r in P.quarantine_bad_pages(pages).collect()}
+    assert reasons == {i: "unparsable" for i in range(1, 9)} | {9: "no_records"}
+
+
+def test_lap_and_circuit_pages(spark):
+    # Invented API responses for the test.
+    t = datetime.datetime(2025, 1, 1)
+    timing = [{"driverId": "a", "position": "1", "time": "1:30.1"}, {"driverId": "b"}]
+    laps = {"MRData": {"RaceTable": {"Races": [{"raceName": "GP", "Circuit": {"circuitId": "c", "Location": "a town"}, "Laps": [
+        {"number": "1", "Timings": timing}, {"number": "2"}, {"number": "3", "Timings": timing[:1]}]}]}}}
+    circuits = {"MRData": {"CircuitTable": {"Circuits": [{"circuitId": "x", "Location": {"lat": "1", "country": "É, b"}},
+                                                         {"circuitId": "y", "Location": "text"}, {"url": "u"}]}}}
+    pages = spark.createDataFrame([(1, "laps", 2024, 1, 0, t, json.dumps(laps)),
+                                   (2, "circuits", None, None, 0, t, json.dumps(circuits))], PAGE_SCHEMA)
+    rows = P.lap_records(P.latest_usable(pages, "laps")).orderBy("lap_index", "item_index").collect()
+    assert [(r.lap_index, r.item_index, r.number, r.driverId, r.time, r.circuit_id, r.circuit_location) for r in rows] == [
+        (0, 0, "1", "a", "1:30.1", "c", None), (0, 1, "1", "b", None, "c", None), (2, 0, "3", "a", "1:30.1", "c", None)]
+    rows = P.circuit_records(P.latest_usable(pages, "circuits")).orderBy("item_index").collect()
+    assert [(r.circuitId, r.Location_lat, r.Location_country) for r in rows] == [("x", "1", "É, b"), ("y", None, None),
+                                                                                 (None, None, None)]
+
+
 def test_quarantine_reasons(spark):
     got = {r.page_id: r.reason for r in P.quarantine_bad_pages(_pages(spark)).collect()}
     assert got == {3: "unparsable", 4: "unparsable", 5: "unparsable", 6: "unparsable", 7: "no_records",
