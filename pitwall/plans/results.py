@@ -273,42 +273,65 @@ def driver_code_map_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ derived pre-race features
 
-def qualifying_gap_to_pole(qualifying: DataFrame) -> DataFrame:
-    """Each driver's best qualifying time and its gap to the round's pole time.
-
-    A driver's best is the fastest of Q1, Q2 and Q3 over their rows of the round.
-    The pole time is a per-round aggregate joined back (one row per round), so a
-    round with a very large field is not held in one window.
+def qualifying_once(qualifying: DataFrame) -> DataFrame:
+    """One row per driver and round: position, session times, best time and gap to pole.
+
+    Of repeated rows the best placed one is kept whole.  ``best_s`` is the fastest
+    of all the driver's times; the pole time is that of the driver in position 1,
+    who need not have been the fastest of every session.  It is a per-round
+    aggregate joined back, so a round with a very large field is not held in one
+    window.
     """
-    best = (clean_qualifying(qualifying.distinct())
-            .select("season", "round", "driver_driverId", F.least("Q1_s", "Q2_s", "Q3_s").alias("t"))
-            .groupBy(*RESULT_KEY).agg(F.min("t").alias("best_s")))
-    pole = best.groupBy("season", "round").agg(F.min("best_s").alias("pole_s"))
+    times = ["Q1_s", "Q2_s", "Q3_s"]
+    rows = clean_qualifying(qualifying)
+    best = (rows.groupBy(*RESULT_KEY)
+            .agg(F.min(F.struct(F.col("quali_position").isNull().alias("unplaced"), "quali_position", *times)).alias("q"),
+                 F.min(F.least(*times)).alias("best_s"))
+            .select(*RESULT_KEY, "q.quali_position", *[f"q.{t}" for t in times], "best_s"))
+    pole = best.where("quali_position = 1").groupBy("season", "round").agg(F.min("best_s").alias("pole_s"))
+    gap = F.col("best_s") - F.col("pole_s")
     return (best.join(pole, ["season", "round"], "left")
-            .select(*RESULT_KEY, "best_s", "pole_s", (F.col("best_s") - F.col("pole_s")).alias("gap_s"),
-                    (F.lit(100.0) * (F.col("best_s") - F.col("pole_s")) / F.col("pole_s")).alias("gap_pct")))
+            .withColumns({"gap_s": gap, "gap_pct": F.lit(100.0) * gap / F.col("pole_s")}))
+
+
+def qualifying_gap_to_pole(qualifying: DataFrame) -> DataFrame:
+    """Each driver's best qualifying time and its gap to the round's pole time."""
+    return qualifying_once(qualifying).select(*RESULT_KEY, "best_s", "pole_s", "gap_s", "gap_pct")
 
 
 def qualifying_gap_to_pole_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return qualifying_gap_to_pole(read_table(spark, base_dir, "qualifying"))
 
 
-def driver_recent_form(results: DataFrame, races: int = 3) -> DataFrame:
-    """A driver's form going into each race: mean finish and points over their previous ``races`` races.
+def race_results_once(results: DataFrame) -> DataFrame:
+    """Cleaned race results, one whole row per driver and race.
 
-    Race rows are first reduced to one per driver and race (best position,
-    most points); the window then spans one driver's career, which is bounded
-    by the number of races held.
+    Of repeated rows that differ the best placed one is kept, then the one with
+    most points.
+    """
+    rows = clean_results(results).where(F.col("driver_driverId").isNotNull())
+    rest = [c for c in rows.columns if c not in RESULT_KEY]
+    order = F.struct(F.col("position").isNull().alias("unplaced"), F.col("position").alias("place"),
+                     (-F.coalesce("points", F.lit(0.0))).alias("fewer"), *rest)
+    return rows.groupBy(*RESULT_KEY).agg(F.min(order).alias("r")).select(*RESULT_KEY, *[f"r.{c}" for c in rest])
+
+
+def recent_form(rows: DataFrame, races: int = 3) -> DataFrame:
+    """Form going into each race from the rows of :func:`race_results_once`.
+
+    The window spans one driver's career, which is bounded by the number of races held.
     """
-    rows = (results.where((F.col("result_kind") == "race") & F.col("driver_driverId").isNotNull())
-            .select(*RESULT_KEY, whole_number("position").alias("pos"),
-                    F.coalesce(number_text("points"), F.lit(0.0)).alias("pts"))
-            .groupBy(*RESULT_KEY).agg(F.min("pos").alias("finish_position"), F.max("pts").alias("points")))
     w = Window.partitionBy("driver_driverId").orderBy("season", "round").rowsBetween(-races, -1)
-    return rows.select(*RESULT_KEY, "finish_position", "points",
+    points = F.coalesce("points", F.lit(0.0))
+    return rows.select(*RESULT_KEY, F.col("position").alias("finish_position"), points.alias("points"),
                        F.count(F.lit(1)).over(w).alias("form_races"),
-                       F.avg("finish_position").over(w).alias("form_mean_position"),
-                       F.coalesce(F.sum("points").over(w), F.lit(0.0)).alias("form_points"))
+                       F.avg("position").over(w).alias("form_mean_position"),
+                       F.coalesce(F.sum(points).over(w), F.lit(0.0)).alias("form_points"))
+
+
+def driver_recent_form(results: DataFrame, races: int = 3) -> DataFrame:
+    """A driver's form going into each race: mean finish and points over their previous ``races`` races."""
+    return recent_form(race_results_once(results), races)
 
 
 def driver_recent_form_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -399,21 +422,21 @@ SELECT * FROM chk WHERE published_points IS NULL OR abs(published_points - expec
 """
 
 QUALIFYING_GAP_TO_POLE_SQL = f"""
-WITH q AS (SELECT season, round, driver_driverId,
-                  least({Q.duration('Q1')}, {Q.duration('Q2')}, {Q.duration('Q3')}) AS t
-           FROM (SELECT DISTINCT * FROM qualifying)),
-b AS (SELECT season, round, driver_driverId, min(t) AS best_s FROM q GROUP BY ALL)
-SELECT *, min(best_s) OVER (PARTITION BY season, round) AS pole_s,
-       best_s - min(best_s) OVER (PARTITION BY season, round) AS gap_s,
-       100.0 * (best_s - min(best_s) OVER (PARTITION BY season, round)) / min(best_s) OVER (PARTITION BY season, round)
-         AS gap_pct
-FROM b
+WITH q AS (SELECT season, round, driver_driverId, {Q.whole('position')} AS pos,
+                  least({Q.duration('Q1')}, {Q.duration('Q2')}, {Q.duration('Q3')}) AS t FROM qualifying),
+b AS (SELECT season, round, driver_driverId, min(pos) AS pos, min(t) AS best_s FROM q GROUP BY ALL),
+p AS (SELECT season, round, min(best_s) AS pole_s FROM b WHERE pos = 1 GROUP BY ALL)
+SELECT b.season, b.round, driver_driverId, best_s, pole_s, best_s - pole_s AS gap_s,
+       100.0 * (best_s - pole_s) / pole_s AS gap_pct
+FROM b LEFT JOIN p ON b.season = p.season AND b.round = p.round
 """
 
 DRIVER_RECENT_FORM_SQL = f"""
-WITH r AS (SELECT season, round, driver_driverId, min({Q.whole('position')}) AS finish_position,
-                  max(coalesce({Q.num('points')}, 0.0)) AS points
-           FROM race_results WHERE result_kind = 'race' AND driver_driverId IS NOT NULL GROUP BY ALL)
+WITH r AS (SELECT season, round, driver_driverId, {Q.whole('position')} AS finish_position,
+                  coalesce({Q.num('points')}, 0.0) AS points
+           FROM race_results WHERE result_kind = 'race' AND driver_driverId IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY season, round, driver_driverId
+                                      ORDER BY {Q.whole('position')} NULLS LAST, coalesce({Q.num('points')}, 0.0) DESC) = 1)
 SELECT *, count(*) OVER w AS form_races, avg(finish_position) OVER w AS form_mean_position,
        coalesce(sum(points) OVER w, 0.0) AS form_points
 FROM r WINDOW w AS (PARTITION BY driver_driverId ORDER BY season, round ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING)

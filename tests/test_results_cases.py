@@ -184,3 +184,48 @@ def test_teammate_duels_match_brute_force_pairs(spark, sf001):
     _, want = duck_rows(sql, sf001)
     got = A.teammate_qualifying_duel(spark.read.parquet(os.path.join(sf001, "qualifying.parquet"))).collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, want))
+
+
+def test_model_table_joins_every_group_of_columns(spark):
+    from pitwall.plans.model import model_table
+    from pitwall.plans.timing import FEATURE_COLUMNS
+    # Invented rows for the test.
+    result = ("season int, round int, result_kind string, driver_driverId string, constructor_constructorId string, "
+              "position string, grid string, points string, laps string, time_millis string, FastestLap_rank string, "
+              "FastestLap_lap string, date string, FastestLap_time_time string, time_time string, positionText string, "
+              "status string")
+
+    def race(rnd, driver, team, position, points, rank=None, kind="race"):
+        return (2024, rnd, kind, driver, team, position, "4", points, "50", None, rank, None, "2024-03-01", None, None,
+                position, "Finished")
+
+    results = spark.createDataFrame([
+        race(1, "ann", "t", "2", "18"), race(1, "ann", "t", None, "25"), race(1, "ann", "t", "2", "18"),
+        race(2, "ann", "t", "5", "10", "1"), race(2, "bob", "t", None, "0"), race(2, "bob", "t", "1", "8", kind="sprint"),
+        race(2, None, "t", "9", "0")], result)
+    quali = spark.createDataFrame([
+        (2024, 2, "ann", None, "1:10.0", None, None), (2024, 2, "ann", "2", "1:20.0", "1:19.0", "1:19.5"),
+        (2024, 2, "bob", "1", "1:21.0", "1:20.0", "1:18.0")],
+        "season int, round int, driver_driverId string, position string, Q1 string, Q2 string, Q3 string")
+    pits = spark.createDataFrame([(2024, 2, "ann", "1", "12", "23.5")],
+                                 "season int, round int, driverId string, stop string, lap string, duration string")
+    standings = spark.createDataFrame([
+        (2024, 1, "driver", "ann", "3", "18", "0"), (2024, 2, "driver", "ann", "2", "28", "0"),
+        (2024, 1, "constructor", "t", "1", "18", "0"), (2024, 2, "constructor", "t", "1", "28", "0")],
+        "season int, round int, kind string, entity_id string, position string, points string, wins string")
+    features = spark.createDataFrame([(2024, 2, "FP2", "ANN", *[float(i) for i in range(len(FEATURE_COLUMNS))])],
+                                     "season int, round int, session_type string, driver_id string, "
+                                     + ", ".join(f"{c} double" for c in FEATURE_COLUMNS))
+    drivers = spark.createDataFrame([("ann", "ANN")], "driverId string, code string")
+    rows = {(r["round"], r.driver_driverId): r
+            for r in model_table(results, quali, pits, standings, features, drivers).collect()}
+    assert set(rows) == {(1, "ann"), (2, "ann"), (2, "bob")}
+    first, second, other = rows[1, "ann"], rows[2, "ann"], rows[2, "bob"]
+    assert (first.position, first.points, first.target_podium, first.quali_position) == (2, 18.0, 1.0, None)
+    assert (second.quali_position, second.Q1_s, second.quali_gap_s) == (2, 80.0, -8.0)
+    assert (second.pitstop_count, second.first_pit_lap) == (1, 12.0)
+    assert (second.driver_points_pre, second.driver_rank_pre, second.constructor_points_pre) == (18.0, 3.0, 18.0)
+    assert (second.form_races, second.form_mean_position, second.form_points) == (1, 2.0, 18.0)
+    assert (second.FP2_best_lap_s, second.FP2_lap_count, second.FP3_best_lap_s) == (0.0, 9.0, None)
+    assert (second.target_finish_pos, second.target_podium, second.target_fastest_lap) == (5.0, 0.0, 1.0)
+    assert (other.position, other.quali_gap_s, other.driver_points_pre, other.constructor_rank_pre) == (None, 0.0, None, 1.0)
