@@ -22,9 +22,6 @@ NAME_REWRITES = [
     ("AverageSpeed_", "avgSpeed_"),
 ]
 
-# Car-data channels kept in telemetry exports, in output order.
-TELEMETRY_CHANNELS = ["Date", "SessionTime", "Time", "Speed", "RPM", "nGear", "Throttle", "Brake", "DRS", "X", "Y", "Z"]
-
 
 def leaf_paths(schema: T.StructType, prefix: str = "") -> list[str]:
     """Dotted paths of every non-struct field; arrays stay whole."""

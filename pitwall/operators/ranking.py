@@ -43,3 +43,19 @@ def row_number_within(df: DataFrame, group_cols: list[str], value_col: str, tie_
     else:
         out = out.drop("_gmin")
     return out.drop("_bucket", "_local", "_offset")
+
+
+def row_number_overall(df: DataFrame, order: list[Column], out_col: str = "rank") -> DataFrame:
+    """Number all rows from 1 under ``order``, which must be total, without sorting them in one task.
+
+    Rows are range-partitioned by the order and numbered inside their partition;
+    each partition starts after the rows of those before it.  The partitioning is
+    checkpointed, so a recomputed task can't deal rows differently.
+    """
+    placed = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    here = F.row_number().over(Window.partitionBy("_part").orderBy(*order))
+    return (placed.withColumn("_here", here).join(starts, "_part")
+            .withColumn(out_col, (F.col("_start") + F.col("_here")).cast("int")).drop("_part", "_here", "_start"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pitwall.functions import duckdb_sql as Q
 from pitwall.functions.text import number_text, whole_number
 from pitwall.operators.frames import sort_nulls_last
+from pitwall.operators.ranking import row_number_overall
 from pitwall.operators.stats import describe, histogram, kernel_density, null_profile, segmented_running_sum
 from pitwall.sources.tables import read_table
 
@@ -64,8 +65,7 @@ def constructor_result_counts(results: DataFrame) -> DataFrame:
     """Result rows per constructor, most frequent first."""
     counts = (results.where((F.col("result_kind") == "race") & F.col("constructor_constructorId").isNotNull())
               .groupBy("constructor_constructorId").agg(F.count(F.lit(1)).alias("count")))
-    w = Window.orderBy(F.desc("count"), F.asc("constructor_constructorId"))
-    return counts.withColumn("rank", F.row_number().over(w).cast("int"))
+    return row_number_overall(counts, [F.desc("count"), F.asc("constructor_constructorId")])
 
 
 def constructor_result_counts_job(spark, base_dir):
@@ -158,7 +158,7 @@ def teammate_qualifying_duel(qualifying: DataFrame) -> DataFrame:
     q = (qualifying.distinct()
          .select("season", "round", "constructor_constructorId", "driver_driverId",
                  whole_number("position").alias("qpos"))
-         .where(F.col("qpos").isNotNull())
+         .where(F.col("qpos").isNotNull() & F.col("constructor_constructorId").isNotNull())
          .groupBy("season", "round", "constructor_constructorId", "driver_driverId")
          .agg(F.min("qpos").alias("qpos")))
     team = ["season", "round", "constructor_constructorId"]
@@ -258,7 +258,8 @@ FROM r LEFT JOIN d USING (season, round) LEFT JOIN drivers dr ON dr.driverId = r
 
 TEAMMATE_QUALIFYING_DUEL_SQL = f"""
 WITH q AS (SELECT season, round, constructor_constructorId, driver_driverId, min({Q.whole('position')}) AS p
-           FROM (SELECT DISTINCT * FROM qualifying) WHERE {Q.whole('position')} IS NOT NULL GROUP BY ALL),
+           FROM (SELECT DISTINCT * FROM qualifying) WHERE {Q.whole('position')} IS NOT NULL
+             AND constructor_constructorId IS NOT NULL GROUP BY ALL),
 c AS (SELECT *, count(*) OVER (PARTITION BY season, round, constructor_constructorId) - 1 AS duels,
              count(*) OVER (PARTITION BY season, round, constructor_constructorId ORDER BY p DESC
                             RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS wins_raw

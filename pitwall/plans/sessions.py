@@ -3,13 +3,12 @@ the resumable session-feature job."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.plans.timing import (LAP_TABLE_SQL, SESSION_FEATURES_SQL, TELEMETRY_TABLE_SQL, WEATHER_TABLE_SQL,
                                   ALL_SESSIONS, FEATURE_SESSIONS, SESSION_KEY, lap_table, session_features,
-                                  telemetry_table, weather_table)
+                                  telemetry_table, weather_table, write_table)
 from pitwall.operators.frames import scope_filter
 from pitwall.session import path_exists
 from pitwall.sources.tables import read_table
@@ -82,8 +81,8 @@ def export_sessions(spark: SparkSession, calendar: DataFrame, laps: DataFrame, s
     """Write lap, telemetry and weather tables for the chosen sessions, partitioned by season.
 
     Sessions are the championship calendar's sessions in the season range with a
-    listed type.  A table with no rows is not written; each written table is
-    replaced as a whole on rerun.  Returns rows and distinct sessions per table.
+    listed type.  Each table is replaced as a whole on rerun; one without rows
+    has no data files.  Returns rows and distinct sessions per table.
     """
     sessions = scope_filter(scheduled(calendar), first_season, last_season, session_types)
     keys = sessions.select(*SESSION_KEY).distinct()
@@ -99,17 +98,9 @@ def export_sessions(spark: SparkSession, calendar: DataFrame, laps: DataFrame, s
     stats = []
     for name, df in tables.items():
         path = f"{out_dir.rstrip('/')}/{name}"
-        # Persisted so the emptiness check and the write share one computation.
-        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            if kept.isEmpty():
-                stats.append((name, 0, 0))
-                continue
-            (kept.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("season")
-             .parquet(path))
-        finally:
-            kept.unpersist()
-        written = spark.read.parquet(path)
+        # Overwriting with no rows leaves no data files, so an earlier export never outlives a rerun.
+        write_table(df, path, ["season"])
+        written = spark.read.schema(df.schema).parquet(path)
         row = written.agg(F.count(F.lit(1)).alias("rows"),
                           F.count_distinct(*SESSION_KEY).alias("sessions")).first()
         stats.append((name, int(row["rows"]), int(row["sessions"])))

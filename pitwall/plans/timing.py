@@ -120,8 +120,12 @@ def attach_context(df: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str], mode: str = "overwrite") -> None:
-    """Write Parquet partitioned by ``partition_by``; a full rewrite replaces the table."""
-    (df.write.mode(mode).option("partitionOverwriteMode", "static")
+    """Write Parquet partitioned by ``partition_by``; a full rewrite replaces the table.
+
+    Rows are gathered by partition first, large partitions in several tasks, so that
+    each one gets few files of a good size.
+    """
+    (df.hint("rebalance", *partition_by).write.mode(mode).option("partitionOverwriteMode", "static")
      .partitionBy(*partition_by).parquet(path))
 
 
@@ -288,17 +292,22 @@ def lap_distance_job(spark, base_dir):
 
 
 def telemetry_table(samples: DataFrame, laps: DataFrame, calendar: DataFrame, bin_size: int = LAP_BIN_MS) -> DataFrame:
-    """Every sample of every lap with lap-relative time, distance, driver, lap and session context."""
+    """Every sample of every lap with lap-relative time, distance, driver, lap and session context.
+
+    Feeds without positions give null ``X``, ``Y`` and ``Z``.
+    """
     dl = distinct_laps(laps, *CAR_KEY, "LapNumber", "LapStartTime", "Time", "Driver", "Team")
-    a = with_lap_distance(assign_samples(samples, dl, {"Driver": "driver_id"}, bin_size=bin_size).drop("Driver"))
     car = dl.groupBy(*CAR_KEY).agg(F.min(F.struct("LapNumber", "Team"))["Team"].alias("team"))
-    out = (a.join(car, CAR_KEY, "left")
-           .select(*SESSION_KEY, "driver_id", F.col("DriverNumber").alias("driver_number"), "team",
-                   "lap_number", F.col("time_s").alias("Time"), F.col("distance_m").alias("Distance"),
-                   nan_to_null("Speed").alias("Speed"), nan_to_null("Throttle").alias("Throttle"), "Brake",
-                   "nGear", nan_to_null("RPM").alias("RPM"), "DRS",
-                   nan_to_null("X").alias("X"), nan_to_null("Y").alias("Y"), nan_to_null("Z").alias("Z")))
-    return attach_context(out, calendar)
+    # Team and event join the laps, which are few, so the samples only move for the range join and the distance.
+    told = attach_context(dl.drop("Team").join(car, CAR_KEY), calendar)
+    context = ["team", "raceName", "circuit_name", "circuit_country", "event_date"]
+    a = with_lap_distance(assign_samples(samples.drop(*context), told, {"Driver": "driver_id", **{c: c for c in context}},
+                                         bin_size=bin_size).drop("Driver"))
+    position = [nan_to_null(c).alias(c) if c in samples.columns else F.lit(None).cast("double").alias(c) for c in "XYZ"]
+    return a.select(*SESSION_KEY, "driver_id", F.col("DriverNumber").alias("driver_number"), "team",
+                    "lap_number", F.col("time_s").alias("Time"), F.col("distance_m").alias("Distance"),
+                    nan_to_null("Speed").alias("Speed"), nan_to_null("Throttle").alias("Throttle"), "Brake",
+                    "nGear", nan_to_null("RPM").alias("RPM"), "DRS", *position, *context[1:])
 
 
 def telemetry_table_job(spark, base_dir):
@@ -556,15 +565,11 @@ def braking_events(samples: DataFrame) -> DataFrame:
     start = F.col("Brake") & ~F.coalesce(F.lag("Brake").over(w), F.lit(False))
     runs = (s.withColumn("_start", F.when(start, 1).otherwise(0))
             .withColumn("_run", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
-    events = (runs.where(F.col("Brake")).groupBy(*CAR_KEY, "_run")
-              .agg((F.max("SessionTime") - F.min("SessionTime")).alias("_span"), F.count(F.lit(1)).alias("_n")))
-    per_event = events.groupBy(*CAR_KEY).agg(F.count(F.lit(1)).alias("events"), F.sum("_n").alias("brake_samples"),
-                                            F.max("_span").alias("longest_ms"))
-    cars = s.select(*CAR_KEY).distinct()
-    return (cars.join(per_event, CAR_KEY, "left")
-            .select(*CAR_KEY, F.coalesce("events", F.lit(0)).cast("bigint").alias("events"),
-                    F.coalesce("brake_samples", F.lit(0)).cast("bigint").alias("brake_samples"),
-                    F.col("longest_ms").cast("bigint")))
+    braking = F.when(F.col("Brake"), F.col("SessionTime"))
+    events = runs.groupBy(*CAR_KEY, "_run").agg((F.max(braking) - F.min(braking)).alias("_span"),
+                                                F.count(braking).alias("_n"))
+    return events.groupBy(*CAR_KEY).agg(F.count_if(F.col("_n") > 0).alias("events"), F.sum("_n").alias("brake_samples"),
+                                        F.max("_span").alias("longest_ms"))
 
 
 def braking_events_job(spark, base_dir):

@@ -17,22 +17,6 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-class Tables:
-    """Name -> DataFrame mapping over one table folder."""
-
-    def __init__(self, spark: SparkSession, base_dir: str):
-        self.spark = spark
-        self.base_dir = base_dir
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_"):
-            raise AttributeError(name)
-        return read_table(self.spark, self.base_dir, name)
-
-    def __getitem__(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.base_dir, name)
-
-
 def read_sessions(spark: SparkSession, base_dir: str, name: str, first_season: int | None = None,
                   last_season: int | None = None, session_types=None) -> DataFrame:
     """Read a timing table restricted to chosen seasons and session types.

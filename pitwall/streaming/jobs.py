@@ -9,18 +9,15 @@ at any point without losing or double-counting rows.
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from pitwall.functions import duckdb_sql as Q
 from pitwall.functions.text import nan_to_null, number_text
 from pitwall.plans.timing import CAR_KEY, LAP_TELEMETRY_SUMMARY_SQL, SESSION_KEY, assign_samples, distinct_laps
+from pitwall.session import path_exists
 from pitwall.sources import pages as P
-from pitwall.streaming.io import current_rows, run_to_completion, table_stream, upsert_batch_writer
+from pitwall.streaming.io import run_to_completion, table_stream, upsert_stream
 
 LAP_SUMMARY_SCHEMA = ("lap_id bigint, season int, round int, session_type string, Driver string, "
                       "DriverNumber string, LapNumber int, samples bigint, mean_throttle double, "
@@ -42,9 +39,7 @@ def stream_lap_telemetry(spark: SparkSession, samples: DataFrame, laps: DataFram
            .agg(F.count(F.lit(1)).alias("samples"), F.avg("Throttle").alias("mean_throttle"),
                 F.avg(F.col("Brake").cast("int")).alias("mean_brake"),
                 F.max(nan_to_null("Speed")).alias("max_speed")))
-    w = agg.writeStream.outputMode("update").foreachBatch(upsert_batch_writer(out_path))
-    run_to_completion(w, checkpoint, "stream_lap_telemetry")
-    return current_rows(spark, out_path, ["lap_id"], LAP_SUMMARY_SCHEMA)
+    return upsert_stream(agg, out_path, ["lap_id"], LAP_SUMMARY_SCHEMA, checkpoint, "stream_lap_telemetry")
 
 
 def stream_sample_dedup(spark: SparkSession, samples: DataFrame, out_path: str, checkpoint: str) -> DataFrame:
@@ -64,9 +59,7 @@ def stream_lap_ingest(spark: SparkSession, laps: DataFrame, out_path: str, check
     cols = ["season", "round", "session_type", "Driver", "DriverNumber", "LapNumber", "LapTime", "TrackStatus"]
     agg = laps.groupBy("lap_id").agg(F.max(F.struct(*cols)).alias("r"), F.count(F.lit(1)).alias("laps_seen"))
     out = agg.select("lap_id", *[F.col(f"r.{c}").alias(c) for c in cols], "laps_seen")
-    w = out.writeStream.outputMode("update").foreachBatch(upsert_batch_writer(out_path))
-    run_to_completion(w, checkpoint, "stream_lap_ingest")
-    return current_rows(spark, out_path, ["lap_id"], LAP_INGEST_SCHEMA)
+    return upsert_stream(out, out_path, ["lap_id"], LAP_INGEST_SCHEMA, checkpoint, "stream_lap_ingest")
 
 
 MINUTE_SCHEMA = ("season int, round int, session_type string, window_start timestamp_ntz, samples bigint, "
@@ -81,9 +74,7 @@ def stream_minute_speed(spark: SparkSession, samples: DataFrame, out_path: str,
                 F.max(nan_to_null("Speed")).alias("max_speed")))
     out = agg.select(*SESSION_KEY, F.col("w.start").cast("timestamp_ntz").alias("window_start"), "samples",
                      "mean_speed", "max_speed")
-    w = out.writeStream.outputMode("update").foreachBatch(upsert_batch_writer(out_path))
-    run_to_completion(w, checkpoint, "stream_minute_speed")
-    return current_rows(spark, out_path, SESSION_KEY + ["window_start"], MINUTE_SCHEMA)
+    return upsert_stream(out, out_path, SESSION_KEY + ["window_start"], MINUTE_SCHEMA, checkpoint, "stream_minute_speed")
 
 
 TOP_SPEED_SCHEMA = ("season int, round int, session_type string, DriverNumber string, Driver string, samples bigint, "
@@ -95,9 +86,7 @@ def stream_session_top_speed(spark: SparkSession, samples: DataFrame, out_path:
     s = samples.dropDuplicates()
     agg = s.groupBy(*CAR_KEY).agg(F.max("Driver").alias("Driver"), F.count(F.lit(1)).alias("samples"),
                                   F.max(nan_to_null("Speed")).alias("top_speed"))
-    w = agg.writeStream.outputMode("update").foreachBatch(upsert_batch_writer(out_path))
-    run_to_completion(w, checkpoint, "stream_session_top_speed")
-    return current_rows(spark, out_path, CAR_KEY, TOP_SPEED_SCHEMA)
+    return upsert_stream(agg, out_path, CAR_KEY, TOP_SPEED_SCHEMA, checkpoint, "stream_session_top_speed")
 
 
 LIVE_POINTS_SCHEMA = "season int, driver_driverId string, points double, results bigint, wins bigint"
@@ -110,9 +99,7 @@ def stream_live_points(spark: SparkSession, results: DataFrame, out_path: str, c
         F.sum(F.coalesce(number_text("points"), F.lit(0.0))).alias("points"),
         F.count(F.lit(1)).alias("results"),
         F.count_if((F.col("result_kind") == "race") & (number_text("position") == 1)).alias("wins"))
-    w = agg.writeStream.outputMode("update").foreachBatch(upsert_batch_writer(out_path))
-    run_to_completion(w, checkpoint, "stream_live_points")
-    return current_rows(spark, out_path, ["season", "driver_driverId"], LIVE_POINTS_SCHEMA)
+    return upsert_stream(agg, out_path, ["season", "driver_driverId"], LIVE_POINTS_SCHEMA, checkpoint, "stream_live_points")
 
 
 RESULT_UPSERT_COLS = ["constructor_constructorId", "position", "positionText", "points", "status", "time_millis"]
@@ -146,75 +133,53 @@ def stream_results_upsert(spark: SparkSession, pages: DataFrame, out_path: str,
     key = ["season", "round", "driver_driverId"]
     agg = records.groupBy(*key).agg(F.max(F.struct("fetched_at", "page_id", "item_index", *RESULT_UPSERT_COLS)).alias("r"))
     out = agg.select(*key, F.col("r.page_id").alias("page_id"), *[F.col(f"r.{c}").alias(c) for c in RESULT_UPSERT_COLS])
-    w = out.writeStream.outputMode("update").foreachBatch(upsert_batch_writer(out_path))
-    run_to_completion(w, checkpoint + "/upsert", "stream_results_upsert")
+    current = upsert_stream(out, out_path, key, RESULT_UPSERT_SCHEMA, checkpoint + "/upsert", "stream_results_upsert")
     rejects = (parsed.where(~F.col("usable"))
                .select("page_id", "endpoint", "season", "round", "fetched_at", F.lit("unparsable").alias("reason")))
     rw = rejects.writeStream.outputMode("append").format("parquet").option("path", rejects_path)
     run_to_completion(rw, checkpoint + "/rejects", "stream_results_rejects")
-    return current_rows(spark, out_path, key, RESULT_UPSERT_SCHEMA)
+    return current
 
 
 ONSET_SCHEMA = "season int, round int, session_type string, time_s double, AirTemp double, TrackTemp double"
-_ONSET_OUT = ONSET_SCHEMA + ", live boolean"
-_WEATHER_STATE = "readings string"
-
+READING_COLS = [*SESSION_KEY, "Time", "AirTemp", "TrackTemp", "Rainfall"]
 
-def _rain_onsets_for_session(key, batches, state):
-    """Keep the session's distinct readings in state and emit its current onsets.
 
-    A session's readings are bounded (about one a minute), so the state is small.
-    Every touched session re-emits its full onset list; a marker row with
-    ``live`` false stands for a session that currently has none.
-    """
-    season, rnd, stype = key
-    known = json.loads(state.get[0]) if state.exists else []
-    seen = {json.dumps(r, sort_keys=True) for r in known}
-    for pdf in batches:
-        for rec in pdf.to_dict("records"):
-            clean = {k: (None if isinstance(v, float) and pd.isna(v) else v) for k, v in rec.items()}
-            clean = {k: (bool(v) if k == "Rainfall" and v is not None else v) for k, v in clean.items()}
-            text = json.dumps(clean, sort_keys=True, default=str)
-            if text not in seen:
-                seen.add(text)
-                known.append(json.loads(text))
-    state.update((json.dumps(known, sort_keys=True),))
-    ordered = sorted(known, key=lambda r: (r["Time"], json.dumps(r, sort_keys=True)))
-    rows, prev = [], None
-    for r in ordered:
-        if r["Rainfall"] and (prev is None or prev["Rainfall"] is False):
-            rows.append((season, rnd, stype, r["Time"] / 1000.0, r["AirTemp"], r["TrackTemp"], True))
-        prev = r
-    if not rows:
-        rows.append((season, rnd, stype, None, None, None, False))
-    yield pd.DataFrame(rows, columns=["season", "round", "session_type", "time_s", "AirTemp", "TrackTemp", "live"])
+def rain_onsets(readings: DataFrame) -> DataFrame:
+    """Wet readings whose predecessor in the session was dry, or that come first."""
+    before = F.lag("Rainfall").over(Window.partitionBy(*SESSION_KEY).orderBy("Time"))
+    return (readings.distinct().withColumn("_before", before).where("Rainfall AND NOT coalesce(_before, false)")
+            .select(*SESSION_KEY, (F.col("Time") / 1000.0).alias("time_s"), "AirTemp", "TrackTemp"))
 
 
 def stream_rain_onsets(spark: SparkSession, weather: DataFrame, out_path: str, checkpoint: str) -> DataFrame:
-    """Rain onsets per session: a wet reading whose predecessor in time was dry (or none)."""
-    cols = ["Time", "AirTemp", "Humidity", "Pressure", "Rainfall", "TrackTemp", "WindDirection", "WindSpeed"]
-    events = weather.select(*SESSION_KEY, *cols)
-    out = events.groupBy(*SESSION_KEY).applyInPandasWithState(
-        _rain_onsets_for_session, _ONSET_OUT, _WEATHER_STATE, "update", GroupStateTimeout.NoTimeout)
+    """Append an alert for each rain onset as its reading arrives; return the onsets that hold in the end.
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("_batch", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_batch").parquet(out_path))
-
-    w = out.writeStream.outputMode("update").foreachBatch(write)
-    run_to_completion(w, checkpoint, "stream_rain_onsets")
-    return current_onsets(spark, out_path)
+    Readings are stored, about one a minute, and the sessions that a batch touches
+    are looked at again as a whole, so late readings count.  Only onsets without an
+    earlier alert are appended (table ``alerts``); a later reading may show that an
+    alert was none, so the result is read from the readings.
+    """
+    stored, alerts = f"{out_path}/readings", f"{out_path}/alerts"
+    schema = weather.select(*READING_COLS).schema
 
+    def append(rows: DataFrame, path: str, batch_id: int) -> None:
+        (rows.withColumn("_batch", F.lit(batch_id).cast("bigint"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_batch").parquet(path))
 
-def current_onsets(spark: SparkSession, path: str) -> DataFrame:
-    """Onsets of each session from the latest batch that touched it."""
-    from pitwall.session import path_exists
-    if not path_exists(spark, path):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        append(batch.select(*READING_COLS), stored, batch_id)
+        touched = spark.read.schema(schema).parquet(stored).join(batch.select(*SESSION_KEY), SESSION_KEY, "left_semi")
+        new = rain_onsets(touched)
+        if path_exists(spark, alerts):
+            sent = spark.read.schema(f"{ONSET_SCHEMA}, _batch bigint").parquet(alerts).where(F.col("_batch") < batch_id)
+            new = new.join(sent, [*SESSION_KEY, "time_s"], "left_anti")
+        append(new, alerts, batch_id)
+
+    run_to_completion(weather.writeStream.foreachBatch(write), checkpoint, "stream_rain_onsets")
+    if not path_exists(spark, stored):
         return spark.createDataFrame([], ONSET_SCHEMA)
-    logged = spark.read.schema(_ONSET_OUT + ", _batch bigint").parquet(path)
-    latest = logged.groupBy(*SESSION_KEY).agg(F.max("_batch").alias("_batch"))
-    return (logged.join(latest, SESSION_KEY + ["_batch"], "left_semi").where("live")
-            .select(*[c.split()[0] for c in ONSET_SCHEMA.split(", ")]))
+    return rain_onsets(spark.read.schema(schema).parquet(stored))
 
 
 def refresh_features_on_arrival(spark: SparkSession, laps_dir: str, samples_path: str, out_path: str,
@@ -244,7 +209,7 @@ def refresh_features_on_arrival(spark: SparkSession, laps_dir: str, samples_path
 
 # Version of the streaming plans' state layout; a change that makes old checkpoints unreadable
 # bumps it, so the next run starts a fresh checkpoint instead of failing on the old one.
-STATE_VERSION = "v1"
+STATE_VERSION = "v2"
 
 
 def _paths(spark: SparkSession, name: str, base_dir: str) -> tuple[str, str]:

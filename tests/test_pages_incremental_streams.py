@@ -205,3 +205,66 @@ def test_feature_refresh_on_arriving_lap_files(spark, sf001):
     full = J.refresh_features_on_arrival(spark, laps_dir, samples_path, out, ckpt)
     want = T.session_features(laps, spark.read.parquet(samples_path))
     assert _rounded(full.collect()) == _rounded(want.collect())
+
+
+def test_upsert_table_is_compacted_and_survives_an_interrupted_run(spark):
+    from pitwall.streaming.io import _current_side, compact, current_rows, table_stream, upsert_stream
+    work = tempfile.mkdtemp(prefix="run-")
+    folder, out, ckpt = (os.path.join(work, n) for n in ("t.parquet", "out", "ckpt"))
+    schema = "k int, v int"
+
+    def arrive(name, rows):
+        spark.createDataFrame(rows, schema).write.parquet(os.path.join(folder, name))
+
+    def run():
+        rows = table_stream(spark, work, "t", 1).groupBy("k").agg(F.max("v").alias("v"))
+        return sorted(map(tuple, upsert_stream(rows, out, ["k"], schema, ckpt, "upsert_test").collect()))
+
+    arrive("a", [(1, 1), (2, 1)])
+    arrive("b", [(1, 5)])
+    assert run() == [(1, 5), (2, 1)]
+    side, other, versions = _current_side(spark, out)
+    assert len(versions) == 1
+    arrive("c", [(3, 1), (2, 9)])
+    assert run() == [(1, 5), (2, 9), (3, 1)]
+    side, other, versions = _current_side(spark, out)
+    # A table that was being written when the run was lost has no success marker and doesn't count.
+    os.rename(os.path.join(side, "_SUCCESS"), os.path.join(side, "_LOST"))
+    assert _current_side(spark, out)[0] == other
+    assert sorted(map(tuple, current_rows(spark, out, ["k"], schema).collect())) == [(1, 5), (2, 9), (3, 1)]
+    compact(spark, out, ["k"], schema)
+    assert _current_side(spark, out)[0] == side and run() == [(1, 5), (2, 9), (3, 1)]
+
+
+def test_rain_alerts_are_appended_once(spark):
+    from pitwall.streaming.io import table_stream
+    work = tempfile.mkdtemp(prefix="run-")
+    schema = ("season int, round int, session_type string, Time long, AirTemp double, Humidity double, Pressure double, "
+              "TrackTemp double, Rainfall boolean, WindDirection int, WindSpeed double")
+
+    def arrive(name, readings):
+        rows = [(2024, 1, "R", t * 1000, 20.0, 50.0, 1000.0, None, wet, 0, 1.0) for t, wet in readings]
+        spark.createDataFrame(rows, schema).write.parquet(os.path.join(work, "weather.parquet", name))
+        return J.stream_rain_onsets(spark, table_stream(spark, work, "weather"), os.path.join(work, "out"),
+                                    os.path.join(work, "ckpt"))
+
+    def alerts():
+        return sorted((r._batch, r.time_s) for r in spark.read.parquet(os.path.join(work, "out", "alerts")).collect())
+
+    assert [r.time_s for r in arrive("a", [(10, True), (20, False), (30, True), (30, True)]).collect()] == [10.0, 30.0]
+    arrive("b", [(50, True), (40, False)])
+    assert alerts() == [(0, 10.0), (0, 30.0), (1, 50.0)]
+    # A late wet reading shows that it had been raining: the result loses an onset, the alerts keep it.
+    late = arrive("c", [(25, True), (5, True)])
+    assert sorted(r.time_s for r in late.collect()) == [5.0, 25.0, 50.0]
+    assert alerts() == [(0, 10.0), (0, 30.0), (1, 50.0), (2, 5.0), (2, 25.0)]
+
+
+def test_export_rerun_leaves_no_old_tables(spark, sf0001):
+    t = {n: read_table(spark, sf0001, n) for n in ("race_calendar", "timing_laps", "car_samples", "weather")}
+    out = os.path.join(tempfile.mkdtemp(prefix="run-"), "export")
+    first = {r.table_name: r.rows for r in S.export_sessions(spark, *t.values(), out).collect()}
+    assert first["laps"] > 0 and first["telemetry"] > 0
+    again = {r.table_name: r.rows for r in S.export_sessions(spark, *t.values(), out, 1950, 1950).collect()}
+    assert again == {"laps": 0, "telemetry": 0, "weather": 0}
+    assert not [f for _, _, files in os.walk(out) for f in files if f.endswith(".parquet")]

@@ -229,3 +229,21 @@ def test_model_table_joins_every_group_of_columns(spark):
     assert (second.FP2_best_lap_s, second.FP2_lap_count, second.FP3_best_lap_s) == (0.0, 9.0, None)
     assert (second.target_finish_pos, second.target_podium, second.target_fastest_lap) == (5.0, 0.0, 1.0)
     assert (other.position, other.quali_gap_s, other.driver_points_pre, other.constructor_rank_pre) == (None, 0.0, None, 1.0)
+
+
+def test_rows_are_numbered_across_partitions(spark):
+    from pyspark.sql import functions as F
+    from pitwall.operators.ranking import row_number_overall
+    rows = spark.range(1000).select((F.col("id") % 7).alias("n"), "id")
+    got = row_number_overall(rows, [F.desc("n"), F.asc("id")]).orderBy("rank").collect()
+    assert [(r.n, r.id) for r in got] == sorted(((i % 7, i) for i in range(1000)), key=lambda x: (-x[0], x[1]))
+    assert [r["rank"] for r in got] == list(range(1, 1001))
+
+
+def test_drivers_without_a_constructor_have_no_team_mates(spark):
+    from pitwall.plans.analysis import teammate_qualifying_duel
+    rows = [(2024, 1, "a", None, "1"), (2024, 1, "b", None, "2"), (2024, 1, "c", "t", "3"), (2024, 1, "d", "t", "4")]
+    q = spark.createDataFrame(rows, "season int, round int, driver_driverId string, constructor_constructorId string, "
+                                    "position string")
+    assert sorted((r.driver_driverId, r.duels, r.wins) for r in teammate_qualifying_duel(q).collect()) == [
+        ("c", 1, 1), ("d", 1, 0)]

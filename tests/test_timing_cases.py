@@ -170,3 +170,11 @@ def test_bin_width_does_not_change_results(spark, sf001):
     b = sorted(T.samples_to_laps(samples, laps, bin_size=7_000).collect())
     c = sorted(T.samples_to_laps(samples, laps, bin_size=3_600_000).collect())
     assert a == b == c
+
+
+def test_telemetry_without_positions(spark, sf0001):
+    samples, laps, calendar = (spark.read.parquet(f"{sf0001}/{t}.parquet")
+                               for t in ("car_samples", "timing_laps", "race_calendar"))
+    from pitwall.plans.timing import telemetry_table
+    full, bare = telemetry_table(samples, laps, calendar), telemetry_table(samples.drop("X", "Y", "Z"), laps, calendar)
+    assert bare.schema == full.schema and bare.count() == full.count() and bare.where("X IS NOT NULL").isEmpty()
