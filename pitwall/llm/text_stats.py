@@ -23,20 +23,28 @@ def statistics(texts: pa.Array) -> np.ndarray:
     """One row per text and one column per name in ``STATISTICS``; zeros for null and empty texts."""
     n = len(texts)
     counts = np.zeros((n, 6))
-    words = np.zeros(n)
-    found: list[np.ndarray] = [np.zeros((0, 3), np.uint64)]
+    words, distinct, top = np.zeros((3, n))
+    parts: list[np.ndarray] = [np.zeros((0, 3), np.uint64)]  # tallies of the texts that reach over blocks
+
+    def finish(tally: np.ndarray) -> None:
+        row, times = tally[:, 0].astype(np.int64), tally[:, 2].astype(float)
+        np.add.at(distinct, row, 1)
+        np.maximum.at(top, row, times)
+
     for block in blocks(texts):
         piece = np.repeat(np.arange(len(block.rows)), np.diff(np.r_[block.starts, len(block.data)]))
         by_class = np.bincount(piece * 6 + _CLASSES[block.data], minlength=6 * len(block.rows)).reshape(-1, 6)
         np.add.at(counts, block.rows, by_class)
         hashes, piece = block.words()
         np.add.at(words, block.rows, np.bincount(piece, minlength=len(block.rows)))
-        found.append(_tally(block.rows[piece].astype(np.uint64), hashes, np.ones(len(hashes), np.uint64)))
-    row, _, times = _tally(*np.concatenate(found).T).T  # a long text's words are tallied over its blocks
-    row = row.astype(np.int64)
-    distinct = np.bincount(row, minlength=n)
-    top = np.zeros(n)
-    np.maximum.at(top, row, times.astype(float))
+        tally = _tally(block.rows[piece].astype(np.uint64), hashes, np.ones(len(hashes), np.uint64))
+        if block.whole.all():
+            finish(tally)
+        else:
+            split = np.isin(tally[:, 0], block.rows[~block.whole])
+            finish(tally[~split])
+            parts.append(tally[split])
+    finish(_tally(*np.concatenate(parts).T))
     letters, capitals, digits, spaces, symbols, lines = counts.T
     letters = letters + capitals
     size = np.maximum(1, counts.sum(axis=1))

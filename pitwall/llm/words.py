@@ -39,6 +39,7 @@ class Block:
     data: np.ndarray
     starts: np.ndarray  # of the pieces in data
     rows: np.ndarray  # whose text each piece is of
+    whole: np.ndarray  # whether a piece is its whole text
 
     def words(self, beginnings: tuple[int, ...] = ()) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of all words in order, and the piece that each is in.
@@ -81,16 +82,17 @@ def blocks(texts: pa.Array, overlap: int = 0) -> Iterator[Block]:
     offsets = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
     valid = ~np.asarray(texts.is_null())
-    pieces: list[tuple[int, int, int]] = []
+    pieces: list[tuple[int, int, int, bool]] = []
     size = 0
     for row in np.flatnonzero(valid & (offsets[1:] > offsets[:-1])):
         start, stop = int(offsets[row]), int(offsets[row + 1])
+        whole = stop - start <= _BLOCK
         while start < stop:
             end = stop if stop - start <= _BLOCK else _cut(data, start + _BLOCK - 4096, start + _BLOCK)
             if size + end - start > _BLOCK and pieces:
                 yield _block(data, pieces)
                 pieces, size = [], 0
-            pieces.append((int(row), start, end))
+            pieces.append((int(row), start, end, whole))
             size += end - start
             start = end if end == stop else max(start + 1, _cut(data, end - overlap, end) if overlap else end)
     if pieces:
@@ -103,7 +105,7 @@ def _cut(data: np.ndarray, low: int, high: int) -> int:
     return low + int(gaps[0]) if len(gaps) else high
 
 
-def _block(data: np.ndarray, pieces: list[tuple[int, int, int]]) -> Block:
-    rows, starts, ends = map(np.array, zip(*pieces))
+def _block(data: np.ndarray, pieces: list[tuple[int, int, int, bool]]) -> Block:
+    rows, starts, ends, whole = map(np.array, zip(*pieces))
     return Block(np.concatenate([data[a:b] for a, b in zip(starts, ends)]),
-                 np.r_[0, np.cumsum(ends - starts)[:-1]], rows)
+                 np.r_[0, np.cumsum(ends - starts)[:-1]], rows, whole)
