@@ -62,18 +62,21 @@ def reply_links(passages: DataFrame) -> DataFrame:
 def _follow(links: DataFrame) -> DataFrame:
     """For every reply the first message of its conversation and the number of replies up to it.
 
-    Each round doubles the distance followed, so a chain of a thousand replies takes ten.
+    Each round doubles the distance followed, so a chain of a thousand replies takes
+    ten, and only replies that haven't reached their first message go on.
     """
-    reached = links.select("folder", "position", F.col("answers").alias("start"), F.lit(1).alias("depth")).checkpoint()
-    while True:
-        further = (reached.alias("a").join(reached.alias("b"),
-                                           F.expr("a.folder <=> b.folder AND a.start = b.position"), "left")
+    going = links.select("folder", "position", F.col("answers").alias("start"), F.lit(1).alias("depth")).checkpoint()
+    arrived = going.limit(0)
+    while not going.isEmpty():
+        reached = arrived.union(going)
+        further = (going.alias("a").join(reached.alias("b"),
+                                         F.expr("a.folder <=> b.folder AND a.start = b.position"), "left")
                    .select("a.folder", "a.position", F.coalesce("b.start", "a.start").alias("start"),
                            (F.col("a.depth") + F.coalesce("b.depth", F.lit(0))).alias("depth"),
                            F.col("b.start").isNotNull().alias("moved")).checkpoint())
-        reached = further.drop("moved")
-        if further.where("moved").isEmpty():
-            return reached
+        going = further.where("moved").drop("moved")
+        arrived = arrived.union(further.where("NOT moved").drop("moved"))
+    return arrived
 
 
 def conversations(messages: DataFrame) -> DataFrame:
