@@ -19,9 +19,13 @@ empty result.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitwall.session import shared_dir
+
 #: The marks before a quoted line, as in ``>> text`` or ``> > text``.
 _MARKS = r"^(?:> ?)*"
 
@@ -65,18 +69,21 @@ def _follow(links: DataFrame) -> DataFrame:
     Each round doubles the distance followed, so a chain of a thousand replies takes
     ten, and only replies that haven't reached their first message go on.
     """
-    going = links.select("folder", "position", F.col("answers").alias("start"), F.lit(1).alias("depth")).checkpoint()
-    arrived = going.limit(0)
-    while not going.isEmpty():
-        reached = arrived.union(going)
-        further = (going.alias("a").join(reached.alias("b"),
-                                         F.expr("a.folder <=> b.folder AND a.start = b.position"), "left")
-                   .select("a.folder", "a.position", F.coalesce("b.start", "a.start").alias("start"),
-                           (F.col("a.depth") + F.coalesce("b.depth", F.lit(0))).alias("depth"),
-                           F.col("b.start").isNotNull().alias("moved")).checkpoint())
-        going = further.where("moved").drop("moved")
-        arrived = arrived.union(further.where("NOT moved").drop("moved"))
-    return arrived
+    spark = links.sparkSession
+    rounds = [f"{shared_dir(spark)}/replies/{uuid.uuid4().hex}"]
+    first = links.select("folder", "position", F.col("answers").alias("start"), F.lit(1).alias("depth"))
+    first.withColumn("moved", F.lit(True)).write.parquet(rounds[0])
+    while True:
+        going = spark.read.parquet(rounds[-1]).where("moved")
+        arrived = spark.read.parquet(*rounds).where("NOT moved")
+        if going.isEmpty():
+            return arrived.drop("moved")
+        further = going.alias("a").join(arrived.union(going).alias("b"),
+                                        F.expr("a.folder <=> b.folder AND a.start = b.position"), "left")
+        rounds.append(f"{rounds[0]}-{len(rounds)}")
+        further.select("a.folder", "a.position", F.coalesce("b.start", "a.start").alias("start"),
+                       (F.col("a.depth") + F.coalesce("b.depth", F.lit(0))).alias("depth"),
+                       F.col("b.start").isNotNull().alias("moved")).write.parquet(rounds[-1])
 
 
 def conversations(messages: DataFrame) -> DataFrame:
