@@ -7,6 +7,8 @@ inference pass; Spark strips the byte-order mark from the header.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +39,24 @@ def read_dimension(spark: SparkSession, path: str, kind: str) -> DataFrame:
     return read_csv(spark, path, DIMENSION_SCHEMAS[kind])
 
 
+def import_dimensions(spark: SparkSession, folder: str) -> DataFrame:
+    """Load ``<folder>/<kind>`` of every dimension into typed Parquet tables and report them.
+
+    The tables are written to ``<folder>/tables/<kind>``.  One row per table: its rows, its columns with
+    their types, and how many values are missing.
+    """
+    reports = []
+    for kind in DIMENSION_SCHEMAS:
+        path = f"{folder}/tables/{kind}"
+        read_dimension(spark, f"{folder}/{kind}", kind).write.mode("overwrite").parquet(path)
+        table = spark.read.parquet(path)
+        missing = sum((F.count_if(F.col(c).isNull()) for c in table.columns), F.lit(0))
+        columns = ", ".join(f"{name} {kind}" for name, kind in table.dtypes)
+        reports.append(table.agg(F.count(F.lit(1)).alias("rows"), missing.alias("missing_values")).select(
+            F.lit(kind).alias("table_name"), "rows", F.lit(columns).alias("columns"), "missing_values"))
+    return reduce(DataFrame.unionByName, reports)
+
+
 def write_csv(df: DataFrame, path: str, skip_empty: bool = True) -> bool:
     """Overwrite ``path`` with header CSV; an empty frame is not written when ``skip_empty``.
 
