@@ -291,6 +291,43 @@ def lap_distance_job(spark, base_dir):
     return lap_distance(read_table(spark, base_dir, "car_samples"), read_table(spark, base_dir, "timing_laps"))
 
 
+def lap_delta_trace(samples: DataFrame, laps: DataFrame, step: int = 100, bin_size: int = LAP_BIN_MS) -> DataFrame:
+    """Time that each car's best lap gains or loses on the session's fastest, every ``step`` metres.
+
+    A car enters with its fastest clean lap that has samples.  Its distance is only
+    worked out for these laps, after a first pass has found which laps have samples.
+    A lap's trace runs straight from sample to sample, starting at 0 m and 0 s.
+    """
+    timed = laps.join(clean_laps(laps).where("lap_time_s IS NOT NULL").select("lap_id", "lap_time_s"), "lap_id")
+    spans = distinct_laps(timed, *CAR_KEY, "LapNumber", "LapStartTime", "Time", "lap_time_s")
+    points = samples.select(*CAR_KEY, "SessionTime").distinct()
+    seen = assign_samples(points, spans, {"lap_time_s": "lap_time_s"}, bin_size=bin_size, dedup=False)
+    fastest = F.min(F.struct("lap_time_s", "lap_id"))
+    best = seen.groupBy(*CAR_KEY).agg(fastest.alias("b")).select(*CAR_KEY, "b.*")
+    reference = best.groupBy(*SESSION_KEY).agg(fastest["lap_id"].alias("reference_lap_id"))
+    entered = best.join(reference, SESSION_KEY).select(*CAR_KEY, "lap_id", "reference_lap_id").checkpoint()
+
+    in_time = Window.partitionBy("lap_id").orderBy("time_s", "distance_m")
+    d0, t0 = (F.coalesce(F.lag(c).over(in_time), F.lit(0.0)) for c in ("distance_m", "time_s"))
+    first, last = F.floor(F.col("d0") / step) + 1, F.floor(F.col("distance_m") / step)
+    reached = (lap_distance(samples, laps.join(entered, "lap_id", "left_semi"), bin_size)
+               .withColumns({"d0": d0, "t0": t0}).where(first <= last)
+               .select("*", F.explode(F.sequence(first, last)).alias("n"))
+               .select("lap_id", (F.col("n") * step).cast("int").alias("at_m"),
+                       (F.col("t0") + (F.col("n") * step - F.col("d0")) / (F.col("distance_m") - F.col("d0"))
+                        * (F.col("time_s") - F.col("t0"))).alias("reached_s")))
+    own = entered.join(reached, "lap_id")
+    against = reached.select(F.col("lap_id").alias("reference_lap_id"), "at_m", F.col("reached_s").alias("reference_s"))
+    return (own.join(against, ["reference_lap_id", "at_m"])
+            .select(*CAR_KEY, F.col("at_m").alias("distance_m"), "lap_id", "reference_lap_id",
+                    F.col("reached_s").alias("time_s"), "reference_s",
+                    (F.col("reached_s") - F.col("reference_s")).alias("delta_s")))
+
+
+def lap_delta_trace_job(spark, base_dir):
+    return lap_delta_trace(read_table(spark, base_dir, "car_samples"), read_table(spark, base_dir, "timing_laps"))
+
+
 def telemetry_table(samples: DataFrame, laps: DataFrame, calendar: DataFrame, bin_size: int = LAP_BIN_MS) -> DataFrame:
     """Every sample of every lap with lap-relative time, distance, driver, lap and session context.
 
@@ -836,3 +873,19 @@ SELECT season, round, DriverNumber, min({{'l': LapNumber, 'd': Driver}}).d AS Dr
        arg_min(running_position, LapNumber) - arg_max(running_position, LapNumber) AS positions_gained
 FROM c GROUP BY season, round, DriverNumber
 """
+
+LAP_DELTA_TRACE_SQL = f"""
+WITH d AS ({LAP_DISTANCE_SQL}), c AS ({CLEAN_LAPS_SQL}),
+e AS (SELECT season, round, session_type, DriverNumber, lap_id, lap_time_s FROM c
+      WHERE lap_time_s IS NOT NULL AND lap_id IN (SELECT lap_id FROM d)
+      QUALIFY row_number() OVER (PARTITION BY season, round, session_type, DriverNumber ORDER BY lap_time_s, lap_id) = 1),
+r AS (SELECT *, first_value(lap_id) OVER (PARTITION BY season, round, session_type ORDER BY lap_time_s, lap_id)
+             AS reference_lap_id FROM e),
+s AS (SELECT lap_id, time_s, distance_m, coalesce(lag(time_s) OVER w, 0) AS t0, coalesce(lag(distance_m) OVER w, 0) AS d0
+      FROM d WHERE lap_id IN (SELECT lap_id FROM e) WINDOW w AS (PARTITION BY lap_id ORDER BY time_s, distance_m)),
+n AS (SELECT *, unnest(range(CAST(floor(d0 / 100) AS BIGINT) + 1, CAST(floor(distance_m / 100) AS BIGINT) + 1)) AS k FROM s),
+p AS (SELECT lap_id, CAST(k * 100 AS INTEGER) AS m, t0 + (k * 100 - d0) / (distance_m - d0) * (time_s - t0) AS t FROM n)
+SELECT season, round, session_type, DriverNumber, a.m AS distance_m, r.lap_id, reference_lap_id, a.t AS time_s,
+       b.t AS reference_s, a.t - b.t AS delta_s
+FROM r JOIN p a ON a.lap_id = r.lap_id JOIN p b ON b.lap_id = r.reference_lap_id AND b.m = a.m
+"""

@@ -13,6 +13,7 @@ CASES = [
     ("lap_telemetry_summary", T.lap_telemetry_summary_job, T.LAP_TELEMETRY_SUMMARY_SQL),
     ("lap_driving_profile", T.lap_driving_profile_job, T.LAP_DRIVING_PROFILE_SQL),
     ("lap_distance", T.lap_distance_job, T.LAP_DISTANCE_SQL),
+    ("lap_delta_trace", T.lap_delta_trace_job, T.LAP_DELTA_TRACE_SQL),
     ("telemetry_table", T.telemetry_table_job, T.TELEMETRY_TABLE_SQL),
     ("lap_table", T.lap_table_job, T.LAP_TABLE_SQL),
     ("weather_table", T.weather_table_job, T.WEATHER_TABLE_SQL),
