@@ -4,7 +4,8 @@ A notice is compared line by line, and paragraph by paragraph where a paragraph
 sides are lower-cased and reduced to words, and their Dice coefficient is twice the number of shared word
 pairs over the number of pairs on both sides (a pair that a passage repeats is shared once).  A coefficient
 of ``least`` is out of reach unless the sizes are close, so most passages are dropped by their number of
-words before any pair is built, and a passage only meets the templates of about its size.  Templates are part of the plan; nothing is joined or shuffled.
+words before any pair is built, and a passage only meets the templates of about its size.  Templates are
+part of the plan, so texts are neither joined nor shuffled.
 
 Defined results: null and empty texts have no notices; a licence that a document names several times is
 reported once, by its closest passage (of equals the first in alphabetical order); rows that share an id

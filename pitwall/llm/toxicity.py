@@ -97,8 +97,8 @@ def _responses(vectors: np.ndarray, first: np.ndarray, filters: list[np.ndarray]
         for step in range(1, width):
             part = vectors[step:] @ kernel[step]
             for back in range(1, step + 1):  # these words' followers are in the next text
-                at = ends - back + (0 if back <= step else 1)
-                at = at[(at >= 0) & (at < len(part)) & (at >= first)]
+                at = ends - back
+                at = at[(at >= first) & (at < len(part))]
                 part[at] = 0
             response[:len(part)] += part
         response += bias[done:done + n]
@@ -129,7 +129,8 @@ def train(texts: pa.Array, labels: np.ndarray, steps: int = 300, batch: int = 64
     for kernel in filters:
         kernel[:, 0] = np.abs(kernel[:, 0]) + 1 / len(kernel)
     model = ToxicityModel(np.zeros((1 << TABLE_BITS, DIMENSIONS), np.float32), filters,
-                          np.full(n, -0.5, np.float32), np.full(n, 2 / n, np.float32), float(np.log(share / (1 - share))))
+                          np.full(n, -0.5, np.float32), np.full(n, 2 / n, np.float32),
+                          float(np.log(share / (1 - share))))
     found = [(_bucket(h).astype(np.int32), b.rows[p]) for b in blocks(texts) for h, p in [b.words(BEGINNINGS)]]
     if not found or not 0 < labels.sum() < len(labels):
         model.weights[:] = 0
