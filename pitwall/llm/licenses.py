@@ -1,11 +1,11 @@
 """Licence notices in documents, found by the overlap of word pairs with known notices.
 
-A notice is compared line by line, and paragraph by paragraph where a paragraph has several lines: both
-sides are lower-cased and reduced to words, and their Dice coefficient is twice the number of shared word
-pairs over the number of pairs on both sides (a pair that a passage repeats is shared once).  A coefficient
-of ``least`` is out of reach unless the sizes are close, so most passages are dropped by their number of
-words before any pair is built, and a passage only meets the templates of about its size.  Templates are
-part of the plan, so texts are neither joined nor shuffled.
+A notice may stand anywhere: alone, within a sentence, or wrapped over the lines of a comment.  Texts and
+templates are lower-cased and reduced to words, and every run of words is compared with every template by
+the Dice coefficient, twice the number of shared word pairs over the number of pairs on both sides (a pair
+that a passage repeats is shared once).  A coefficient of ``least`` is out of reach unless a text has most
+of a template's pairs close together, so only few templates and places are left to compare, and none that
+could match is lost.  Templates are part of the plan, so texts are neither joined nor shuffled.
 
 Defined results: null and empty texts have no notices; a licence that a document names several times is
 reported once, by its closest passage (of equals the first in alphabetical order); rows that share an id
@@ -14,6 +14,8 @@ count as one document; an empty table gives an empty result.
 
 from __future__ import annotations
 
+import json
+import math
 import re
 from collections.abc import Sequence
 
@@ -49,35 +51,43 @@ def _words(text: str) -> list[str]:
 
 def _pairs(words: Column) -> Column:
     """Pairs of neighbouring words."""
-    return F.zip_with(F.slice(words, 1, F.size(words) - 1), F.slice(words, 2, F.size(words) - 1),
-                      lambda a, b: F.concat_ws(" ", a, b))
+    n = F.greatest(F.size(words) - 1, F.lit(0))
+    return F.zip_with(F.slice(words, 1, n), F.slice(words, 2, n), lambda a, b: F.concat_ws(" ", a, b))
+
+
+def _shared(pairs: Column, others: Column) -> Column:
+    return F.size(F.array_intersect(pairs, others))
 
 
 def license_notices(docs: DataFrame, templates: Sequence[tuple[str, str]] = tuple(TEMPLATES),
                     least: float = LEAST) -> DataFrame:
     """``doc_id``, ``license``, ``dice``, and ``passage``, the words found, for every licence in a document."""
-    known = [(name, sorted({f"{a} {b}" for a, b in zip(w, w[1:])})) for name, text in templates for w in [_words(text)]]
-    known = [(name, pairs) for name, pairs in known if pairs]
-    # 2 * min(a, b) / (a + b) >= least bounds the ratio of the sizes a and b.
+    # With s of a template's p pairs in a passage of n >= s pairs, 2 * s / (n + p) >= least bounds both s and n.
     ratio = least / (2 - least)
-    fewest, most = min(len(p) for _, p in known) * ratio, max(len(p) for _, p in known) / ratio
-
-    several = F.filter(F.split("text", r"\n\s*\n"), lambda p: F.contains(F.trim(p), F.lit("\n")))
-    passages = docs.select("doc_id", F.explode(F.concat(F.split("text", "\n"), several)).alias("passage"))
-    sized = passages.where((F.regexp_count("passage", F.lit(_WORD)) - 1).between(fewest, most))
-    paired = (sized.withColumn("words", F.regexp_extract_all(F.lower("passage"), F.lit(_WORD), F.lit(0)))
-              .withColumn("pairs", _pairs(F.col("words"))))
-    matches = []
-    for name, pairs in known:
-        size = F.size("pairs")
-        close = size.between(len(pairs) * ratio, len(pairs) / ratio)
-        shared = F.size(F.array_intersect("pairs", F.array(*map(F.lit, pairs))))
-        matches.append(F.when(close, F.struct(F.lit(name).alias("license"),
-                                              (2.0 * shared / (size + len(pairs))).alias("dice"))))
-    found = paired.select("doc_id", F.concat_ws(" ", "words").alias("passage"),
-                          F.explode(F.filter(F.array(*matches), lambda m: m["dice"] >= least)).alias("match"))
-    best = F.min(F.struct((-F.col("match.dice")).alias("less"), "passage"))
-    return (found.groupBy("doc_id", "match.license").agg(best.alias("best"))
+    known = [{"license": name, "pairs": pairs, "fewest": math.ceil(len(pairs) * ratio - 1e-9),
+              "most": math.floor(len(pairs) / ratio + 1e-9)}
+             for name, text in templates for w in [_words(text)] if (pairs := sorted({f"{a} {b}" for a, b in zip(w, w[1:])}))]
+    listed = F.from_json(F.lit(json.dumps(known)), "array<struct<license string, pairs array<string>, fewest int, most int>>")
+    vocabulary = sorted({pair for t in known for pair in t["pairs"]})
+
+    words = F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0))
+    paired = docs.select("doc_id", words.alias("words")).select("doc_id", _pairs(F.col("words")).alias("pairs"))
+    met = paired.withColumn("met", F.array_distinct(F.filter("pairs", lambda p: p.isin(vocabulary))))
+    likely = F.when(F.size("met") >= min(t["fewest"] for t in known),
+                    F.filter(listed, lambda t: _shared(t["pairs"], F.col("met")) >= t["fewest"]))
+    near = met.select("doc_id", "pairs", F.explode(likely).alias("t"))
+
+    template = F.col("t.pairs")
+    from_here = F.transform("pairs", lambda p, i: F.when(F.array_contains(template, p), F.slice("pairs", i + 1, F.col("t.most"))))
+    windows = near.select("doc_id", "t", F.explode(F.filter(from_here, lambda w: _shared(w, template) >= F.col("t.fewest")))
+                          .alias("window"))
+    # The closest passage that starts here; of equals the shortest, which is the first in alphabetical order.
+    ends = F.transform(F.sequence("t.fewest", F.size("window")), lambda n: F.struct(
+        (-2.0 * _shared(F.slice("window", 1, n), template) / (n + F.size(template))).alias("less"), n.alias("size")))
+    found = windows.select("doc_id", "t.license", "window", F.array_min(ends).alias("end")).where(F.col("end.less") <= -least)
+    passage = F.concat_ws(" ", F.transform(F.slice("window", 1, F.col("end.size") - 1), lambda p: F.substring_index(p, " ", 1)),
+                          F.element_at("window", F.col("end.size")))
+    return (found.groupBy("doc_id", "license").agg(F.min(F.struct("end.less", passage.alias("passage"))).alias("best"))
             .select("doc_id", "license", (-F.col("best.less")).alias("dice"), "best.passage"))
 
 

@@ -15,18 +15,35 @@ def test_notices_match_comparing_every_template(spark):
     lines = ["Licensed under the Apache License, Version 2.0.", "LICENSED under -- the Apache license version 2.0",
              "Released under the MIT License.", "released under the BSD license", "some other line", "", "MIT", "a a a a a",
              "x y This work is licensed under the GNU General Public License, version 3.", "Licensed under CC BY-NC 4.0."]
-    rows = documents(spark, [(i, f"first line\n{line}\nlast") for i, line in enumerate(lines)])
-    got = {(r.doc_id, r.license, round(r.dice, 9)) for r in licenses.license_notices(rows).collect()}
+    texts = [f"first line\n{line}\nlast" for line in lines]
+    found = licenses.license_notices(documents(spark, list(enumerate(texts))), licenses.TEMPLATES)
+    got = {(r.doc_id, r.license, round(r.dice, 9)) for r in found.collect()}
     want = {}
-    for i, line in enumerate(lines):
+    for i, text in enumerate(texts):
+        words = re.sub(r"[\W_]+", " ", text.lower()).split()
+        runs = [" ".join(words[a:b]) for a in range(len(words)) for b in range(a + 2, len(words) + 1)]
         for name, template in licenses.TEMPLATES:
-            dice = plain_dice(line, template)
+            dice = max(plain_dice(run, template) for run in runs)
             if dice >= licenses.LEAST:
                 want[i, name] = max(dice, want.get((i, name), 0))
     want = {(*k, round(v, 9)) for k, v in want.items()}
     assert got == want and {i for i, *_ in got} == {0, 1, 2, 8, 9}
 
 
+def test_notices_within_other_text(spark):
+    header = ("# Reads tables.\n# This program is free software: you can redistribute it and/or modify\n# it under the terms of "
+              "the GNU General Public License as published by\n# the Free Software Foundation, either version 3 of the License, or\n"
+              "# (at your option) any later version.\n# See the manual for more.")
+    rows = documents(spark, [(1, "This project is released under the MIT License."),
+                             (2, "Copyright 2020 Jane Doe. Released under the MIT License."), (3, header),
+                             (4, "word " * 500 + "licensed under CC BY-SA 4.0 " + "word " * 500),
+                             (5, "It was released under the name of a licence.")])
+    found = {(r.doc_id, r.license, r.passage) for r in licenses.license_notices(rows).collect() if r.doc_id != 3}
+    assert found == {(1, "MIT", "released under the mit license"), (2, "MIT", "released under the mit license"),
+                     (4, "CC-BY-SA-4.0", "licensed under cc by sa 4 0")}
+    assert [r.license for r in licenses.license_notices(rows.where("doc_id = 3")).collect()] == ["GPL-3.0"]
+
+
 def test_wrapped_notice_and_odd_rows(spark):
     notice = dict(licenses.TEMPLATES)["BSD"].replace(" with", "\nwith").replace(" are", "\nare")
     rows = documents(spark, [(1, f"prose\n\n{notice}\n\nmore prose"), (2, None), (3, ""), (4, "word " * 300_000),
