@@ -7,6 +7,10 @@ that a passage repeats is shared once).  A coefficient of ``least`` is out of re
 of a template's pairs close together, so only few templates and places are left to compare, and none that
 could match is lost.  Templates are part of the plan, so texts are neither joined nor shuffled.
 
+Templates are short notices and the sentences of the full texts of Apache-2.0, BSD, CC0-1.0, GPL-2.0, GPL-3.0,
+LGPL-2.1, LGPL-3.0, MIT and MPL-2.0.  Sentences that several of these texts share don't tell which one it is
+and are left out.
+
 Defined results: null and empty texts have no notices; a licence that a document names several times is
 reported once, by its closest passage (of equals the first in alphabetical order); rows that share an id
 count as one document; an empty table gives an empty result.
@@ -18,14 +22,16 @@ import json
 import math
 import re
 from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LEAST = 0.8
 
-#: Licence and the wording of a notice that grants it.
+#: Licence and the wording of a notice that grants it, or reserves all rights.
 TEMPLATES = [
+    ("All-Rights-Reserved", "All rights reserved."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except '
                    "in compliance with the License."),
@@ -45,6 +51,12 @@ TEMPLATES = [
 _WORD = r"[\p{L}\p{N}]+"
 
 
+def full_text_sentences() -> list[tuple[str, str]]:
+    """Licence and sentence, for the sentences of ten words or more that tell a full licence text from the others."""
+    lines = Path(__file__).with_name("license_sentences.tsv").read_text(encoding="utf-8").splitlines()
+    return [(name, sentence) for name, sentence in (line.split("\t") for line in lines)]
+
+
 def _words(text: str) -> list[str]:
     return re.sub(r"[\W_]+", " ", text.lower()).split()
 
@@ -59,20 +71,25 @@ def _shared(pairs: Column, others: Column) -> Column:
     return F.size(F.array_intersect(pairs, others))
 
 
-def license_notices(docs: DataFrame, templates: Sequence[tuple[str, str]] = tuple(TEMPLATES),
+def license_notices(docs: DataFrame, templates: Sequence[tuple[str, str]] | None = None,
                     least: float = LEAST) -> DataFrame:
-    """``doc_id``, ``license``, ``dice``, and ``passage``, the words found, for every licence in a document."""
+    """``doc_id``, ``license``, ``dice``, and ``passage``, the words found, for every licence in a document.
+
+    ``templates`` defaults to the notices and the sentences of the full texts.
+    """
+    templates = [*TEMPLATES, *full_text_sentences()] if templates is None else templates
     # With s of a template's p pairs in a passage of n >= s pairs, 2 * s / (n + p) >= least bounds both s and n.
     ratio = least / (2 - least)
     known = [{"license": name, "pairs": pairs, "fewest": math.ceil(len(pairs) * ratio - 1e-9),
               "most": math.floor(len(pairs) / ratio + 1e-9)}
              for name, text in templates for w in [_words(text)] if (pairs := sorted({f"{a} {b}" for a, b in zip(w, w[1:])}))]
     listed = F.from_json(F.lit(json.dumps(known)), "array<struct<license string, pairs array<string>, fewest int, most int>>")
-    vocabulary = sorted({pair for t in known for pair in t["pairs"]})
+    # Parsed as one text, since thousands of literals take seconds one by one; words hold no quotes.
+    vocabulary = ", ".join(f"'{pair}'" for pair in sorted({pair for t in known for pair in t["pairs"]}))
 
     words = F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0))
     paired = docs.select("doc_id", words.alias("words")).select("doc_id", _pairs(F.col("words")).alias("pairs"))
-    met = paired.withColumn("met", F.array_distinct(F.filter("pairs", lambda p: p.isin(vocabulary))))
+    met = paired.withColumn("met", F.expr(f"array_distinct(filter(pairs, p -> p IN ({vocabulary})))"))
     likely = F.when(F.size("met") >= min(t["fewest"] for t in known),
                     F.filter(listed, lambda t: _shared(t["pairs"], F.col("met")) >= t["fewest"]))
     near = met.select("doc_id", "pairs", F.explode(likely).alias("t"))
@@ -81,9 +98,11 @@ def license_notices(docs: DataFrame, templates: Sequence[tuple[str, str]] = tupl
     from_here = F.transform("pairs", lambda p, i: F.when(F.array_contains(template, p), F.slice("pairs", i + 1, F.col("t.most"))))
     windows = near.select("doc_id", "t", F.explode(F.filter(from_here, lambda w: _shared(w, template) >= F.col("t.fewest")))
                           .alias("window"))
-    # The closest passage that starts here; of equals the shortest, which is the first in alphabetical order.
-    ends = F.transform(F.sequence("t.fewest", F.size("window")), lambda n: F.struct(
-        (-2.0 * _shared(F.slice("window", 1, n), template) / (n + F.size(template))).alias("less"), n.alias("size")))
+    # A passage grows closer only where it reaches another of the template's pairs, the k-th at its n-th pair.  Of equals
+    # the shortest stays, which is the first in alphabetical order.
+    reached = F.array_sort(F.filter(F.transform(template, lambda p: F.array_position("window", p)), lambda n: n > 0))
+    ends = F.transform(reached, lambda n, k: F.struct((-2.0 * (k + 1) / (n + F.size(template))).alias("less"),
+                                                      n.cast("int").alias("size")))
     found = windows.select("doc_id", "t.license", "window", F.array_min(ends).alias("end")).where(F.col("end.less") <= -least)
     passage = F.concat_ws(" ", F.transform(F.slice("window", 1, F.col("end.size") - 1), lambda p: F.substring_index(p, " ", 1)),
                           F.element_at("window", F.col("end.size")))

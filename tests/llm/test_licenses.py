@@ -51,3 +51,18 @@ def test_wrapped_notice_and_odd_rows(spark):
     found = [(r.doc_id, r.license) for r in licenses.license_notices(rows).collect()]
     assert sorted(found) == [(1, "BSD"), (5, "MIT")]
     assert licenses.license_notices(rows.limit(0)).count() == 0
+
+
+def test_reserved_rights_and_full_texts(spark):
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated "
+           'documentation files (the "Software"), to deal\nin the Software without restriction, including without limitation '
+           "the rights\nto use, copy, modify, merge, publish, distribute, sublicense, and/or sell\ncopies of the Software, and "
+           "to permit persons to whom the Software is\nfurnished to do so, subject to the following conditions:")
+    apache = ("Subject to the terms and conditions of this License, each Contributor hereby grants to You a perpetual, worldwide, "
+              "non-exclusive, no-charge, royalty-free, irrevocable copyright license to reproduce, prepare Derivative Works of, "
+              "publicly display, publicly perform, sublicense, and distribute the Work and such Derivative Works in Source or "
+              "Object form.")
+    gpl = 'A "covered work" means either the unmodified Program\nor a work based on the Program.'
+    rows = documents(spark, [(1, "Copyright 2020 Jane Doe. All rights reserved."), (2, mit), (3, apache), (4, gpl)])
+    found = sorted((r.doc_id, r.license) for r in licenses.license_notices(rows).collect())
+    assert found == [(1, "All-Rights-Reserved"), (2, "MIT"), (3, "Apache-2.0"), (4, "GPL-3.0")]
