@@ -3,12 +3,14 @@
 Mail and forum messages repeat what they answer, marked by one ``>`` for each level of quoting.  Here a
 message's lines are parsed into passages of one level each; the quoted ones are hashed after white space
 and case are evened out, and joined to the messages that said the same in their own words.  The message
-that a reply answers is the original of its first-level quotes.  Following these links gives each
+that a reply answers is the original of its first-level quotes, or of the nearest deeper ones where those are
+unknown.  Following these links gives each
 conversation's first message and how deep in it a reply is, and the quotes themselves are dropped.
 
 A passage may have been said many times (a greeting, a signature).  Originals are therefore reduced to one
-per passage and folder before the join: the earliest message with it; and a reply follows the quote that
-the fewest messages have said, the longest among equals.  So the join never grows with the number of
+per passage, context and folder before the join: the earliest message with them.  The context is what the
+original quoted itself, which its replies repeat one level deeper, so copies in different conversations are
+told apart.  A reply follows the quote that the fewest messages have said, the longest among equals.  So the join never grows with the number of
 copies, and common phrases only decide where there is nothing else.
 
 Defined results: a null text counts as empty; a null folder is a folder of its own; a message that quotes
@@ -53,13 +55,37 @@ def quoted_passages(messages: DataFrame) -> DataFrame:
             .where(F.trim("text") != ""))
 
 
+def _in_context(passages: DataFrame) -> DataFrame:
+    """Passages with what their message quotes ``below`` them: the deeper levels, counted from the passage's own."""
+    levels = (passages.groupBy("folder", "position", "level")
+              .agg(F.array_sort(F.collect_list(F.struct("passage", "hash"))).alias("said"))
+              .groupBy("folder", "position")
+              .agg(F.array_sort(F.collect_list(F.struct("level", F.xxhash64("said.hash").alias("hash")))).alias("levels")))
+    deeper = F.filter("levels", lambda x: x["level"] > F.col("level"))
+    below = F.transform(deeper, lambda x: F.struct((x["level"] - F.col("level")).alias("level"), x["hash"].alias("hash")))
+    return (passages.alias("p").join(levels.alias("l"), F.expr("p.folder <=> l.folder AND p.position = l.position"))
+            .select("p.*", "l.levels").withColumn("below", below).drop("levels"))
+
+
+def _key(context: Column) -> Column:
+    """A passage with the first ``context`` levels below it; one more than there are stands for all and no others."""
+    return F.xxhash64("hash", F.slice("below", 1, context), context > F.size("below"))
+
+
 def reply_links(passages: DataFrame) -> DataFrame:
     """``folder``, ``position`` and ``answers``: the position of the message that each reply answers."""
-    said = (passages.where("level = 0").groupBy("folder", "hash")
+    placed = _in_context(passages).checkpoint()
+    contexts = F.sequence(F.lit(0), F.size("below") + 1)
+    said = (placed.where("level = 0").withColumn("context", F.explode(contexts))
+            .groupBy("folder", _key(F.col("context")).alias("key"))
             .agg(F.min("position").alias("answers"), F.count(F.lit(1)).alias("times")))
-    quoted = passages.where("level = 1").select("folder", "position", "hash", F.length("text").alias("size")).alias("q")
-    known = quoted.join(said.alias("s"), F.expr("q.folder <=> s.folder AND q.hash = s.hash AND s.answers < q.position"))
-    telling = F.struct("s.times", -F.col("q.size"), -F.col("s.answers"))
+    # Powers of two and the whole context, so that deeply nested quotes don't make a key for every pair of levels.
+    tried = F.filter(contexts, lambda n: (n.bitwiseAND(n - 1) == 0) | (n >= F.size("below")))
+    quoted = (placed.where("level > 0").withColumn("context", F.explode(tried))
+              .select("folder", "position", "level", "context", _key(F.col("context")).alias("key"),
+                      F.length("text").alias("size")).alias("q"))
+    known = quoted.join(said.alias("s"), F.expr("q.folder <=> s.folder AND q.key = s.key AND s.answers < q.position"))
+    telling = F.struct("q.level", "s.times", -F.col("q.context"), -F.col("q.size"), -F.col("s.answers"))
     return known.groupBy("q.folder", "q.position").agg(F.min_by("s.answers", telling).alias("answers"))
 
 

@@ -37,6 +37,17 @@ def test_replies_follow_what_they_quote(spark):
         (None, 1): (1, 0, 0, None, "Null folder"), (None, 2): (1, 1, 1, 1, "answer"), (3, 1): (1, 0, 0, None, "")}
 
 
+def test_deeper_quotes_tell_copies_apart_and_bridge_gaps(spark):
+    # The messages are made up for the test.
+    rows = [(1, 1, "ann", "Tea?"), (1, 2, "bob", "Coffee?"),
+            (1, 3, "cy", "> Tea?\nYes"), (1, 4, "dee", "> Coffee?\nYes"),
+            (1, 5, "ann", ">> Tea?\n> Yes\nWhen?"), (1, 6, "bob", ">> Coffee?\n> Yes\nWhen?"),
+            (1, 7, "cy", ">>> Tea?\n>> Yes\n> When?\nNow"), (1, 8, "dee", ">>> Coffee?\n>> Yes\n> When?\nNow"),
+            (1, 9, "eve", "> Coffee?\n"), (1, 10, "flo", ">> Coffee?\nAnyone?")]
+    got = {r.position: r.answers for r in conversations(frame(spark, rows)).collect()}
+    assert got == {1: None, 2: None, 3: 1, 4: 2, 5: 3, 6: 4, 7: 5, 8: 6, 9: 2, 10: 2}
+
+
 def test_long_chain_and_empty_table(spark):
     rows = [(1, i, "a", (f"> message {i - 1}\n" if i else "") + f"message {i}") for i in range(70)]
     got = sorted((r.position, r.starts_at, r.depth, r.turn) for r in conversations(frame(spark, rows)).collect())
