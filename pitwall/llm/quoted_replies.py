@@ -2,7 +2,7 @@
 
 Mail and forum messages repeat what they answer, marked by one ``>`` for each level of quoting.  Here a
 message's lines are parsed into passages of one level each; the quoted ones are hashed after white space
-and case are evened out, and joined to the messages that said the same in their own words.  The message
+and case are evened out, whole and line by line, and joined to the messages that said the same in their own words.  The message
 that a reply answers is the original of its first-level quotes, or of the nearest deeper ones where those are
 unknown.  Following these links gives each
 conversation's first message and how deep in it a reply is, and the quotes themselves are dropped.
@@ -58,23 +58,30 @@ def quoted_passages(messages: DataFrame) -> DataFrame:
 def _in_context(passages: DataFrame) -> DataFrame:
     """Passages with what their message quotes ``below`` them: the deeper levels, counted from the passage's own."""
     levels = (passages.groupBy("folder", "position", "level")
-              .agg(F.array_sort(F.collect_list(F.struct("passage", "hash"))).alias("said"))
+              .agg(F.array_sort(F.collect_list(F.struct("passage", "text"))).alias("said"))
               .groupBy("folder", "position")
-              .agg(F.array_sort(F.collect_list(F.struct("level", F.xxhash64("said.hash").alias("hash")))).alias("levels")))
+              .agg(F.array_sort(F.collect_list(F.struct("level", F.xxhash64(_normal(F.array_join("said.text", "\n"))).alias("hash")))).alias("levels")))
     deeper = F.filter("levels", lambda x: x["level"] > F.col("level"))
     below = F.transform(deeper, lambda x: F.struct((x["level"] - F.col("level")).alias("level"), x["hash"].alias("hash")))
     return (passages.alias("p").join(levels.alias("l"), F.expr("p.folder <=> l.folder AND p.position = l.position"))
             .select("p.*", "l.levels").withColumn("below", below).drop("levels"))
 
 
+def _pieces(text: Column) -> Column:
+    """A passage as a whole and its lines, since replies leave lines out or answer between them."""
+    pieces = F.transform(F.concat(F.array(text), F.split(text, "\n")), _normal)
+    return F.array_distinct(F.filter(pieces, lambda x: x != ""))
+
+
 def _key(context: Column) -> Column:
-    """A passage with the first ``context`` levels below it; one more than there are stands for all and no others."""
+    """A piece with the first ``context`` levels below it; one more than there are stands for all and no others."""
     return F.xxhash64("hash", F.slice("below", 1, context), context > F.size("below"))
 
 
 def reply_links(passages: DataFrame) -> DataFrame:
     """``folder``, ``position`` and ``answers``: the position of the message that each reply answers."""
-    placed = _in_context(passages).checkpoint()
+    placed = (_in_context(passages).withColumn("piece", F.explode(_pieces(F.col("text"))))
+              .withColumn("hash", F.xxhash64("piece"))).drop("text").checkpoint()
     contexts = F.sequence(F.lit(0), F.size("below") + 1)
     said = (placed.where("level = 0").withColumn("context", F.explode(contexts))
             .groupBy("folder", _key(F.col("context")).alias("key"))
@@ -83,7 +90,7 @@ def reply_links(passages: DataFrame) -> DataFrame:
     tried = F.filter(contexts, lambda n: (n.bitwiseAND(n - 1) == 0) | (n >= F.size("below")))
     quoted = (placed.where("level > 0").withColumn("context", F.explode(tried))
               .select("folder", "position", "level", "context", _key(F.col("context")).alias("key"),
-                      F.length("text").alias("size")).alias("q"))
+                      F.length("piece").alias("size")).alias("q"))
     known = quoted.join(said.alias("s"), F.expr("q.folder <=> s.folder AND q.key = s.key AND s.answers < q.position"))
     telling = F.struct("q.level", "s.times", -F.col("q.context"), -F.col("q.size"), -F.col("s.answers"))
     return known.groupBy("q.folder", "q.position").agg(F.min_by("s.answers", telling).alias("answers"))

@@ -48,6 +48,15 @@ def test_deeper_quotes_tell_copies_apart_and_bridge_gaps(spark):
     assert got == {1: None, 2: None, 3: 1, 4: 2, 5: 3, 6: 4, 7: 5, 8: 6, 9: 2, 10: 2}
 
 
+def test_trimmed_and_interleaved_quotes(spark):
+    # The messages are made up for the test.
+    rows = [(1, 1, "ann", "Shall we meet?\nAnd where?\nI could cook."),
+            (1, 2, "bob", "> And where?\nAt mine."),
+            (1, 3, "cy", "> Shall we meet?\nYes.\n> And where?\n> I could cook.\nPlease do.")]
+    got = {r.position: (r.answers, r.text.strip()) for r in conversations(frame(spark, rows)).collect()}
+    assert got[2] == (1, "At mine.") and got[3] == (1, "Yes.\nPlease do.")
+
+
 def test_long_chain_and_empty_table(spark):
     rows = [(1, i, "a", (f"> message {i - 1}\n" if i else "") + f"message {i}") for i in range(70)]
     got = sorted((r.position, r.starts_at, r.depth, r.turn) for r in conversations(frame(spark, rows)).collect())
