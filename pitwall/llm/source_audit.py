@@ -21,6 +21,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -94,12 +95,12 @@ def term_counts(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> Data
             .where(F.col("documents") >= least_documents))
 
 
-def _joint_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _joint_counts(batches: Iterator[pa.RecordBatch], block_terms: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         langs = batch.column("lang").to_numpy(zero_copy_only=False)
         counts = batch.column("counts")
-        for start in range(0, len(langs), BLOCK_TERMS):
-            here = langs[start:start + BLOCK_TERMS]
+        for start in range(0, len(langs), block_terms):
+            here = langs[start:start + block_terms]
             for lang in np.unique(here):
                 rows = start + np.flatnonzero(here == lang)
                 block = counts.take(pa.array(rows)).flatten().to_numpy().reshape(len(rows), -1)
@@ -157,7 +158,7 @@ def joint_tables(words: DataFrame, languages: DataFrame) -> DataFrame:
     counts = F.transform("names", lambda name: F.coalesce(F.try_element_at(by_source, name), F.lit(0)))
     rows = (words.join(languages.select("lang", "names"), "lang").select("lang", "count", "term", counts.alias("counts"))
             .repartitionByRange("lang", "count", "term").sortWithinPartitions("lang", "count").select("lang", "counts"))
-    return (rows.mapInArrow(_joint_counts, JOINT).groupBy("lang", "source_a", "count_a", "source_b", "count_b")
+    return (rows.mapInArrow(partial(_joint_counts, block_terms=BLOCK_TERMS), JOINT).groupBy("lang", "source_a", "count_a", "source_b", "count_b")
             .agg(F.sum("terms").alias("terms")))
 
 
