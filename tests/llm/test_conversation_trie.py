@@ -10,9 +10,9 @@ from pitwall.llm import conversation_trie
 SCHEMA = "conv_id long, turn long, role string, text string, depth int, words string, id_a string"
 
 
-def plain_trie(rows):
+def plain_trie(rows, turnless=()):
     """The same tree from a dictionary of all prefixes."""
-    turns = defaultdict(list)
+    turns = defaultdict(list, {conv: [] for conv in turnless})
     for conv, turn, role, text in rows:
         if conv is not None:
             turns[conv].append((turn is not None, turn or 0, role or "", text or ""))
