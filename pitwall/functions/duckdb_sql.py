@@ -67,9 +67,9 @@ DISTINCT_SAMPLES = "(SELECT " + ", ".join(
 
 
 
-# Saved pages: usable ones parse as a JSON object holding a non-null MRData object.
+# Saved pages: usable ones parse as a JSON object with the key MRData.
 USABLE_PAGES = """(SELECT * FROM (SELECT *, json_valid(body) AS _ok FROM race_pages)
-  WHERE _ok AND (CASE WHEN _ok THEN json_type(body) = 'OBJECT' AND coalesce(json_type(body, '$.MRData'), 'NULL') = 'OBJECT'
+  WHERE _ok AND (CASE WHEN _ok THEN json_type(body) = 'OBJECT' AND json_type(body, '$.MRData') IS NOT NULL
                  END))"""
 LATEST_PAGES = f"""(SELECT * FROM {USABLE_PAGES} QUALIFY row_number() OVER (
   PARTITION BY endpoint, season, round, page_offset ORDER BY fetched_at DESC, page_id DESC) = 1)"""

@@ -11,7 +11,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+_KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # Column layouts of the four dimension files.
 DIMENSION_SCHEMAS = {
     "seasons": "season int, url string",
@@ -60,9 +62,15 @@ def import_dimensions(spark: SparkSession, folder: str) -> DataFrame:
 def write_csv(df: DataFrame, path: str, skip_empty: bool = True) -> bool:
     """Overwrite ``path`` with header CSV; an empty frame is not written when ``skip_empty``.
 
-    Returns whether anything was written.
+    Values keep their spaces and line breaks.  Returns whether anything was written.
     """
     if skip_empty and df.isEmpty():
         return False
-    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    df.write.mode("overwrite").options(header=True, escape='"', **_KEEP_SPACES).csv(path)
     return True
+
+
+def read_whole_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """Read what :func:`write_csv` wrote, as text, with line breaks inside values."""
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
+    return spark.read.schema(schema).options(header=True, escape='"', multiLine=True, **_KEEP_SPACES).csv(path)

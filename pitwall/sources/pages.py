@@ -1,7 +1,7 @@
 """Saved results-API pages -> flat tables.
 
 Each saved page is one row of ``race_pages`` with its JSON ``body``.  Whether
-a body is a readable page is decided by its form alone: a JSON object holding
+a body is a readable page is decided by its form alone: a JSON object with the key
 ``MRData``.  Only the latest readable page of each key is then parsed, with a
 declared schema (no inference); a field of another form than declared is null
 and costs nothing else.  Arrays are unnested with ``posexplode`` so each record
@@ -83,14 +83,16 @@ ENDPOINT_ARRAYS = {
 
 
 def is_readable(body: Column) -> Column:
-    """True when ``body`` is one JSON object holding an ``MRData`` object.
+    """True when ``body`` is valid JSON, one object that has the key ``MRData``.
 
-    The body is read as the only element of an array, so text after the object
-    makes it unreadable.
+    The parser stops where its value ends, so the body is read twice, inside an array and inside an object: text
+    after it breaks at least one of them.  Objects may repeat a key.
     """
-    whole = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
-    data = F.try_variant_get(whole, "$[0].MRData", "map<string,variant>")
-    return data.isNotNull() & F.try_variant_get(whole, "$[1]", "variant").isNull()
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_corrupt_record"}
+    listed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<struct<x:string>>", strict)
+    inside = F.from_json(F.concat(F.lit('{"a":'), body, F.lit("}")), "a struct<x:string>, _corrupt_record string", strict)
+    return F.coalesce((F.size(listed) == 1) & inside["a"].isNotNull() & inside["_corrupt_record"].isNull()
+                      & F.array_contains(F.json_object_keys(body), "MRData"), F.lit(False))
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
@@ -137,11 +139,15 @@ def latest_usable(pages: DataFrame, *endpoints: str, latest: DataFrame | None =
     Only these endpoints' pages are read, and only the chosen ones are parsed.
     ``latest`` names the chosen pages when :func:`latest_page_per_key` has run already.
     """
+    return latest_bodies(pages, *endpoints, latest=latest).select(*PAGE_COLS, F.from_json("body", PAGE_SCHEMA).alias("doc"))
+
+
+def latest_bodies(pages: DataFrame, *endpoints: str, latest: DataFrame | None = None) -> DataFrame:
+    """The pages that :func:`latest_usable` chooses, as they were saved."""
     wanted = F.col("endpoint").isin(*(endpoints or ENDPOINT_ARRAYS))
     own = pages.where(wanted)
     latest = latest_page_per_key(own) if latest is None else latest.where(wanted)
-    return (own.join(latest.select("page_id"), "page_id", "left_semi")
-            .select(*PAGE_COLS, F.from_json(F.col("body"), PAGE_SCHEMA).alias("doc")))
+    return own.join(latest, ["endpoint", "page_id"], "left_semi").select(*PAGE_COLS, "body")
 
 
 def quarantine_bad_pages(pages: DataFrame) -> DataFrame:

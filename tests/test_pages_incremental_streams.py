@@ -61,15 +61,24 @@ def test_an_odd_field_costs_only_itself(spark):
     good = {"number": 7, "position": "1", "points": "25", "Driver": {"driverId": "a"}, "Constructor": {"constructorId": "t"}}
     odd = {**good, "Driver": "just text", "Time": ["x"]}
     page = _race_page([good, odd, {**good, "position": None}])
-    bodies = [page, page.replace('"', "'"), page + "<html></html>", page + page, page + "," + page, "[]", '"MRData"',
-              '{"MRData": null}', '{"MRData": "text"}', json.dumps({"MRData": {"RaceTable": {"Races": {"season": "1"}}}}),
+    bodies = [page, page.replace('"', "'"), page + "<html></html>", page + "] junk", page + "} junk", page + "," + page,
+              page + ',"b":{}', "[]", '"MRData"', '{"a": 1}', '{"MRData": null}', '{"MRData": "text"}', json.dumps({"MRData": {"RaceTable": {"Races": {"season": "1"}}}}),
               f"  {page}\n"]
     pages = spark.createDataFrame([(i, "results", 2024, i, 0, t, b) for i, b in enumerate(bodies)], PAGE_SCHEMA)
     rows = P.result_records(P.latest_usable(pages, "results")).where("page_id = 0").orderBy("item_index").collect()
     assert [(r.driver_driverId, r.number, r.position, r.points, r.time_time) for r in rows] == [
         ("a", "7", "1", "25", None), (None, "7", "1", "25", None), ("a", "7", None, "25", None)]
     reasons = {r.page_id: r.reason for r in P.quarantine_bad_pages(pages).collect()}
-    assert reasons == {i: "unparsable" for i in range(1, 9)} | {9: "no_records"}
+    assert reasons == {i: "unparsable" for i in range(1, 10)} | {i: "no_records" for i in range(10, 13)}
+
+
+def test_a_page_may_repeat_keys(spark):
+    # Invented API response for the test.
+    page = _race_page([{"number": "1", "points": "25"}]).replace('"number"', '"grid": "3", "grid": "4", "number"')
+    t = datetime.datetime(2025, 1, 1)
+    pages = spark.createDataFrame([(1, "results", 2024, 1, 0, t, page.replace("25", "24")),
+                                   (2, "results", 2024, 1, 0, t, page)], PAGE_SCHEMA)
+    assert [(r.page_id, r.points) for r in P.result_records(P.latest_usable(pages)).collect()] == [(2, "25")]
 
 
 def test_lap_and_circuit_pages(spark):
