@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from pitwall.functions import duckdb_sql as Q
 from pitwall.functions.text import nan_to_null, number_text
-from pitwall.plans.timing import CAR_KEY, LAP_TELEMETRY_SUMMARY_SQL, SESSION_KEY, assign_samples, distinct_laps
+from pitwall.plans.sessions import FEATURE_SCHEMA
+from pitwall.plans.timing import (CAR_KEY, FEATURE_SESSIONS, LAP_TELEMETRY_SUMMARY_SQL, SESSION_KEY, assign_samples,
+                                  distinct_laps, session_features)
 from pitwall.session import path_exists
 from pitwall.sources import pages as P
 from pitwall.streaming.io import run_to_completion, table_stream, upsert_stream
@@ -182,27 +184,43 @@ def stream_rain_onsets(spark: SparkSession, weather: DataFrame, out_path: str, c
     return rain_onsets(spark.read.schema(schema).parquet(stored))
 
 
-def refresh_features_on_arrival(spark: SparkSession, laps_dir: str, samples_path: str, out_path: str,
+def refresh_features_on_arrival(spark: SparkSession, laps: DataFrame, samples: DataFrame, out_path: str,
                                 checkpoint: str) -> DataFrame:
-    """Run the resumable session-feature job whenever new lap files arrive in ``laps_dir``.
+    """Keep the session features current while laps and car samples arrive, in any order.
 
-    The stream only signals arrival: each micro-batch re-reads the stored lap
-    and sample tables and calls :func:`incremental_session_features`, which
-    computes just the sessions not yet in ``out_path``.  Feature means cannot be
-    appended piecemeal, so sessions are computed whole from the stored tables.
+    Both streams run as one, so a batch and its checkpoint cover both.  Rows are stored by session and batch, a replayed
+    batch replacing its own; then the features of the sessions that the batch touches are worked out from all that is stored of
+    them.  Other sessions' partitions are neither read nor written.
     """
-    from pitwall.plans.sessions import FEATURE_SCHEMA, incremental_session_features
-    schema = spark.read.parquet(laps_dir).schema
-    arrivals = spark.readStream.schema(schema).parquet(laps_dir).select("season")
+    stored = {"laps": (laps.schema, f"{out_path}/laps"), "samples": (samples.schema, f"{out_path}/samples")}
+    features = f"{out_path}/features"
+
+    def tagged(df: DataFrame, kind: str) -> DataFrame:
+        rows = [F.struct("*").alias(k) if k == kind else F.lit(None).cast(schema).alias(k) for k, (schema, _) in stored.items()]
+        return df.where(F.col("session_type").isin(*FEATURE_SESSIONS)).select(*SESSION_KEY, *rows)
+
+    def write(df: DataFrame, path: str, *partitions: str) -> None:
+        (df.hint("rebalance", *partitions).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*partitions).parquet(path))
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
+        touched = batch.select(*SESSION_KEY).distinct().checkpoint()
+        if touched.isEmpty():
             return
-        incremental_session_features(spark, spark.read.parquet(laps_dir), spark.read.parquet(samples_path), out_path)
-
+        now = {}
+        for kind, (schema, path) in stored.items():
+            write(batch.where(F.col(kind).isNotNull()).select(f"{kind}.*", F.lit(batch_id).cast("long").alias("_batch")),
+                  path, *SESSION_KEY, "_batch")
+            known = (spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema))
+            # There are at most as many sessions as the calendar has, and a broadcast lets Spark skip the others' folders.
+            now[kind] = known.join(F.broadcast(touched), SESSION_KEY, "left_semi").select(*schema.names)
+        write(session_features(now["laps"], now["samples"]), features, *SESSION_KEY)
+
+    arrivals = tagged(laps, "laps").unionByName(tagged(samples, "samples"))
     run_to_completion(arrivals.writeStream.foreachBatch(refresh), checkpoint, "refresh_features_on_arrival")
-    return spark.read.schema(FEATURE_SCHEMA).parquet(out_path).select(
-        *[c.split()[0] for c in FEATURE_SCHEMA.split(", ")])
+    if not path_exists(spark, features):
+        return spark.createDataFrame([], FEATURE_SCHEMA)
+    return spark.read.schema(FEATURE_SCHEMA).parquet(features).select(*[c.split()[0] for c in FEATURE_SCHEMA.split(", ")])
 
 
 # --------------------------------------------------------- (spark, table folder) entry points
@@ -224,6 +242,12 @@ def stream_lap_telemetry_job(spark, base_dir):
                                 spark.read.parquet(f"{base_dir}/timing_laps.parquet"), out, ckpt)
 
 
+def refresh_features_on_arrival_job(spark, base_dir):
+    out, ckpt = _paths(spark, "refresh_features_on_arrival", base_dir)
+    return refresh_features_on_arrival(spark, table_stream(spark, base_dir, "timing_laps"),
+                                       table_stream(spark, base_dir, "car_samples"), out, ckpt)
+
+
 def stream_sample_dedup_job(spark, base_dir):
     out, ckpt = _paths(spark, "stream_sample_dedup", base_dir)
     return stream_sample_dedup(spark, table_stream(spark, base_dir, "car_samples"), out, ckpt)

@@ -200,20 +200,36 @@ def test_late_older_page_never_overwrites_newer(spark):
     assert [r.page_id for r in spark.read.parquet(rej).collect()] == [3]
 
 
-def test_feature_refresh_on_arriving_lap_files(spark, sf001):
+def test_features_follow_laps_and_samples_in_any_order(spark, sf001):
+    from pitwall.streaming.io import table_stream
     work = tempfile.mkdtemp(prefix="run-")
-    laps_dir = os.path.join(work, "timing_laps")
-    laps = spark.read.parquet(os.path.join(sf001, "timing_laps.parquet"))
-    samples_path = os.path.join(sf001, "car_samples.parquet")
-    first = laps.agg(F.min("season")).first()[0]
-    laps.where(F.col("season") == first).write.parquet(laps_dir)
+    laps, samples = (spark.read.parquet(os.path.join(sf001, f"{t}.parquet")) for t in ("timing_laps", "car_samples"))
     out, ckpt = os.path.join(work, "features"), os.path.join(work, "ckpt")
-    part = J.refresh_features_on_arrival(spark, laps_dir, samples_path, out, ckpt)
-    assert part.select("season").distinct().collect() == [(first,)]
-    laps.where(F.col("season") != first).write.mode("append").parquet(laps_dir)
-    full = J.refresh_features_on_arrival(spark, laps_dir, samples_path, out, ckpt)
-    want = T.session_features(laps, spark.read.parquet(samples_path))
-    assert _rounded(full.collect()) == _rounded(want.collect())
+
+    def arrive(table, name, rows):
+        rows.coalesce(1).write.parquet(os.path.join(work, f"{table}.parquet", name))
+
+    def refreshed():
+        streams = [table_stream(spark, work, t, 1) for t in ("timing_laps", "car_samples")]
+        return J.refresh_features_on_arrival(spark, *streams, out, ckpt)
+
+    def files(season):
+        root = os.path.join(out, "features", f"season={season}")
+        return {f for _, _, names in os.walk(root) for f in names}
+
+    arrive("timing_laps", "a", laps.where("lap_id % 3 > 0 AND season = 2018"))
+    arrive("car_samples", "a", samples.where("SessionTime % 2 = 0"))
+    early = refreshed()
+    assert {r.season for r in early.collect()} == {2018}
+    arrive("timing_laps", "b", laps.where("season = 2024"))  # after their samples, and after other features were written
+    before = files(2018)
+    refreshed()
+    assert files(2018) == before
+    arrive("car_samples", "b", samples.where("SessionTime % 2 = 1"))
+    arrive("timing_laps", "c", laps.where("lap_id % 3 < 2 AND season = 2018"))  # a third of them for the second time
+    want = _rounded(T.session_features(laps, samples).collect())
+    assert _rounded(refreshed().collect()) == want and want
+    assert _rounded(refreshed().collect()) == want
 
 
 def test_upsert_table_is_compacted_and_survives_an_interrupted_run(spark):
