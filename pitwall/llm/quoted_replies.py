@@ -15,7 +15,7 @@ copies, and common phrases only decide where there is nothing else.
 
 Defined results: a null text counts as empty; a null folder is a folder of its own; a message that quotes
 nothing known, or only later messages, starts a conversation; rows that repeat a folder and a position are
-one message, that with the smallest text; rows without a position are left out; an empty table gives an
+one message, that with the smallest text of its own; rows without a position are left out; an empty table gives an
 empty result.
 """
 
@@ -36,35 +36,30 @@ def _normal(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(text), r"\s+", " "))
 
 
+def _with_passages(messages: DataFrame) -> DataFrame:
+    """Add ``passages``, the runs of lines of one quote level in order; blank ones are left out.
+
+    A message is parsed within its row, so no text moves.
+    """
+    marked = F.transform(F.split("text", "\n"), lambda raw: F.struct(F.regexp_extract(raw, _MARKS, 0).alias("marks"), raw.alias("raw")))
+    lines = F.transform(marked, lambda x: F.struct(F.length(F.translate(x["marks"], " ", "")).alias("level"),
+                                                   F.substr(x["raw"], F.length(x["marks"]) + 1).alias("text")))
+    turns = F.filter(F.sequence(F.lit(0), F.size("lines") - 1), lambda i: (i == 0) | (
+        F.get("lines", i)["level"] != F.get("lines", i - 1)["level"]))
+    end = lambda i: F.coalesce(F.get("turns", i + 1), F.size("lines"))
+    passages = F.transform("turns", lambda at, i: F.struct(
+        i.alias("passage"), F.get("lines", at)["level"].alias("level"),
+        F.array_join(F.slice("lines", at + 1, end(i) - at)["text"], "\n").alias("text")))
+    return (messages.withColumn("lines", lines).withColumn("turns", turns)
+            .withColumn("passages", F.filter(passages, lambda p: F.trim(p["text"]) != "")).drop("lines", "turns"))
+
+
 def quoted_passages(messages: DataFrame) -> DataFrame:
-    """Per message its passages in order: quote ``level``, ``text`` and ``hash``.
+    """Per message its passages in order: quote ``level`` and ``text``.
 
     A passage is a run of lines of one level; blank lines at its ends don't matter.
     """
-    lines = messages.select("folder", "position", F.posexplode(F.split("text", "\n")).alias("line", "raw")).select(
-        "folder", "position", "line", F.regexp_extract("raw", _MARKS, 0).alias("marks"), "raw")
-    in_order = Window.partitionBy("folder", "position").orderBy("line")
-    leveled = (lines.withColumn("level", F.length(F.translate("marks", " ", "")))
-               .withColumn("text", F.substr("raw", F.length("marks") + 1))
-               .withColumn("turns", F.coalesce((F.col("level") != F.lag("level").over(in_order)).cast("int"), F.lit(0)))
-               .withColumn("passage", F.sum("turns").over(in_order)))
-    whole = F.array_sort(F.collect_list(F.struct("line", "text")))
-    return (leveled.groupBy("folder", "position", "passage").agg(F.first("level").alias("level"), whole.alias("lines"))
-            .select("folder", "position", "passage", "level", F.array_join("lines.text", "\n").alias("text"))
-            .withColumn("hash", F.xxhash64(_normal(F.col("text"))))
-            .where(F.trim("text") != ""))
-
-
-def _in_context(passages: DataFrame) -> DataFrame:
-    """Passages with what their message quotes ``below`` them: the deeper levels, counted from the passage's own."""
-    levels = (passages.groupBy("folder", "position", "level")
-              .agg(F.array_sort(F.collect_list(F.struct("passage", "text"))).alias("said"))
-              .groupBy("folder", "position")
-              .agg(F.array_sort(F.collect_list(F.struct("level", F.xxhash64(_normal(F.array_join("said.text", "\n"))).alias("hash")))).alias("levels")))
-    deeper = F.filter("levels", lambda x: x["level"] > F.col("level"))
-    below = F.transform(deeper, lambda x: F.struct((x["level"] - F.col("level")).alias("level"), x["hash"].alias("hash")))
-    return (passages.alias("p").join(levels.alias("l"), F.expr("p.folder <=> l.folder AND p.position = l.position"))
-            .select("p.*", "l.levels").withColumn("below", below).drop("levels"))
+    return _with_passages(messages).select("folder", "position", F.explode("passages").alias("p")).select("folder", "position", "p.*")
 
 
 def _pieces(text: Column) -> Column:
@@ -73,15 +68,34 @@ def _pieces(text: Column) -> Column:
     return F.array_distinct(F.filter(pieces, lambda x: x != ""))
 
 
+def _parsed(messages: DataFrame) -> DataFrame:
+    """Per message its ``own`` text, and of all that it says and quotes only hashes.
+
+    ``levels`` has one hash for each quote level, ``pieces`` the level, hash and length of every passage and line.
+    """
+    def said(level: Column) -> Column:
+        return F.array_join(F.filter("passages", lambda p: p["level"] == level)["text"], "\n")
+
+    levels = F.transform(F.array_sort(F.array_distinct(F.col("passages.level"))),
+                         lambda level: F.struct(level.alias("level"), F.xxhash64(_normal(said(level))).alias("hash")))
+    pieces = F.flatten(F.transform("passages", lambda p: F.transform(_pieces(p["text"]), lambda piece: F.struct(
+        p["level"].alias("level"), F.xxhash64(piece).alias("hash"), F.length(piece).alias("size")))))
+    return _with_passages(messages).select("folder", "position", "role", said(F.lit(0)).alias("own"), levels.alias("levels"),
+                                           pieces.alias("pieces"))
+
+
 def _key(context: Column) -> Column:
     """A piece with the first ``context`` levels below it; one more than there are stands for all and no others."""
     return F.xxhash64("hash", F.slice("below", 1, context), context > F.size("below"))
 
 
-def reply_links(passages: DataFrame) -> DataFrame:
+def reply_links(parsed: DataFrame) -> DataFrame:
     """``folder``, ``position`` and ``answers``: the position of the message that each reply answers."""
-    placed = (_in_context(passages).withColumn("piece", F.explode(_pieces(F.col("text"))))
-              .withColumn("hash", F.xxhash64("piece"))).drop("text").checkpoint()
+    # Each piece comes with what its message quotes below it: the deeper levels, counted from the piece's own.
+    deeper = F.filter("levels", lambda x: x["level"] > F.col("level"))
+    below = F.transform(deeper, lambda x: F.struct((x["level"] - F.col("level")).alias("level"), x["hash"].alias("hash")))
+    placed = (parsed.select("folder", "position", "levels", F.explode("pieces").alias("p"))
+              .select("folder", "position", "levels", "p.*").withColumn("below", below).drop("levels"))
     contexts = F.sequence(F.lit(0), F.size("below") + 1)
     said = (placed.where("level = 0").withColumn("context", F.explode(contexts))
             .groupBy("folder", _key(F.col("context")).alias("key"))
@@ -90,7 +104,7 @@ def reply_links(passages: DataFrame) -> DataFrame:
     tried = F.filter(contexts, lambda n: (n.bitwiseAND(n - 1) == 0) | (n >= F.size("below")))
     quoted = (placed.where("level > 0").withColumn("context", F.explode(tried))
               .select("folder", "position", "level", "context", _key(F.col("context")).alias("key"),
-                      F.length("piece").alias("size")).alias("q"))
+                      "size").alias("q"))
     known = quoted.join(said.alias("s"), F.expr("q.folder <=> s.folder AND q.key = s.key AND s.answers < q.position"))
     telling = F.struct("q.level", "s.times", -F.col("q.context"), -F.col("q.size"), -F.col("s.answers"))
     return known.groupBy("q.folder", "q.position").agg(F.min_by("s.answers", telling).alias("answers"))
@@ -127,17 +141,13 @@ def conversations(messages: DataFrame) -> DataFrame:
     ``depth`` (0 for that one), ``turn`` (its place in the conversation: replies follow what they answer, the
     earlier of two first), ``answers``, ``role`` and ``text``.
     """
-    whole = (messages.where("position IS NOT NULL")
-             .groupBy("folder", F.col("position").cast("long").alias("position"))
-             .agg(F.min(F.struct(F.coalesce("text", F.lit("")).alias("text"), "role")).alias("m"))
-             .select("folder", "position", "m.role", "m.text")).checkpoint()
-    passages = quoted_passages(whole).checkpoint()
-    links = reply_links(passages).checkpoint()
+    texts = messages.where("position IS NOT NULL").select("folder", F.col("position").cast("long").alias("position"), "role",
+                                                          F.coalesce("text", F.lit("")).alias("text"))
+    whole = (_parsed(texts).groupBy("folder", "position").agg(F.min(F.struct("own", "role", "levels", "pieces")).alias("m"))
+             .select("folder", "position", "m.*").checkpoint())
+    links = reply_links(whole).checkpoint()
     places = links.join(_follow(links).alias("f"), ["position"]).where(links["folder"].eqNullSafe(F.col("f.folder")))
     places = places.select(links["folder"], "position", "answers", "start", "depth")
-    own = (passages.where("level = 0").groupBy("folder", "position")
-           .agg(F.array_sort(F.collect_list(F.struct("passage", "text"))).alias("parts"))
-           .select("folder", "position", F.array_join("parts.text", "\n").alias("own")))
     same = "m.folder <=> {0}.folder AND m.position = {0}.position"
     # Conversations are put in order before the texts join, so a long one is a list of numbers.
     placed = (whole.select("folder", "position").alias("m").join(places.alias("p"), F.expr(same.format("p")), "left")
@@ -146,6 +156,4 @@ def conversations(messages: DataFrame) -> DataFrame:
     in_reply_order = Window.partitionBy("folder", "starts_at").orderBy("depth", "position")
     placed = placed.withColumn("turn", F.row_number().over(in_reply_order) - 1)
     return (whole.alias("m").join(placed.alias("p"), F.expr(same.format("p")))
-            .join(own.alias("o"), F.expr(same.format("o")), "left")
-            .select("p.folder", "p.position", "p.starts_at", "p.depth", "p.turn", "p.answers", "m.role",
-                    F.coalesce("o.own", F.lit("")).alias("text")))
+            .select("p.folder", "p.position", "p.starts_at", "p.depth", "p.turn", "p.answers", "m.role", F.col("m.own").alias("text")))

@@ -19,7 +19,7 @@ empty table gives an empty result.  Texts are counted in pieces, so their length
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import partial
 
@@ -56,31 +56,29 @@ def text_terms(text: bytes) -> Iterator[list[bytes]]:
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts: Counter = Counter()
-    documents: Counter = Counter()
-
-    def passed_on() -> pa.RecordBatch:
-        rows = pa.RecordBatch.from_arrays(
-            [pa.array([k[i] for k in counts], pa.string()) for i in (0, 1)]
-            + [pa.array([k[2] for k in counts], pa.binary()).cast(pa.string()),
-               pa.array(counts.values(), pa.int64()), pa.array([documents[k] for k in counts], pa.int64())],
-            ["lang", "source", "term", "count", "documents"])
-        counts.clear()
-        documents.clear()
-        return rows
-
+    """Counts of each group's words, and in how many documents they are."""
+    groups: defaultdict = defaultdict(lambda: (Counter(), Counter()))
     for batch in batches:
         for lang, source, text in zip(*(c.to_pylist() for c in batch.columns)):
-            own: Counter = Counter()
+            counts, documents = groups[lang, source]
+            own: set = set()
             for terms in text_terms(text):
+                counts.update(terms)
                 own.update(terms)
-            for term, n in own.items():
-                key = lang, source, term
-                counts[key] += n
-                documents[key] += 1
-            if len(counts) > _MOST_COUNTS:
-                yield passed_on()
-    yield passed_on()
+            documents.update(own)
+            if sum(len(counts) for counts, _ in groups.values()) > _MOST_COUNTS:
+                yield from map(_group_counts, groups.items())
+                groups.clear()
+    yield from map(_group_counts, groups.items())
+
+
+def _group_counts(group: tuple) -> pa.RecordBatch:
+    (lang, source), (counts, documents) = group
+    terms = pa.array(counts, pa.binary()).cast(pa.string())
+    return pa.RecordBatch.from_arrays(
+        [pa.repeat(pa.scalar(lang), len(terms)), pa.repeat(pa.scalar(source), len(terms)), terms,
+         pa.array(counts.values(), pa.int64()), pa.array(map(documents.__getitem__, counts), pa.int64())],
+        ["lang", "source", "term", "count", "documents"])
 
 
 def term_counts(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
@@ -158,20 +156,21 @@ def joint_tables(words: DataFrame, languages: DataFrame) -> DataFrame:
     counts = F.transform("names", lambda name: F.coalesce(F.try_element_at(by_source, name), F.lit(0)))
     rows = (words.join(languages.select("lang", "names"), "lang").select("lang", "count", "term", counts.alias("counts"))
             .repartitionByRange("lang", "count", "term").sortWithinPartitions("lang", "count").select("lang", "counts"))
-    return (rows.mapInArrow(partial(_joint_counts, block_terms=BLOCK_TERMS), JOINT).groupBy("lang", "source_a", "count_a", "source_b", "count_b")
-            .agg(F.sum("terms").alias("terms")))
+    return (rows.mapInArrow(partial(_joint_counts, block_terms=BLOCK_TERMS), JOINT).repartition("lang", "source_a", "source_b")
+            .groupBy("lang", "source_a", "source_b", "count_a", "count_b").agg(F.sum("terms").alias("terms")))
 
 
 def source_pairs(words: DataFrame, languages: DataFrame) -> DataFrame:
     """The distance between any two sources of a language, in both directions."""
-    p, q = (share(F.col(f"count_{s}"), F.get("totals", f"source_{s}"), F.col("kept")) for s in "ab")
-    priced = (joint_tables(words, languages).join(languages, "lang")
-              .groupBy("lang", "source_a", "source_b").agg(F.sum(F.col("terms") * distance(p, q)).alias("value")))
-    pairs = (languages.select("lang", "names", F.posexplode("names").alias("i", "source"))
-             .select("lang", "source", "i", F.posexplode("names").alias("j", "item")).where("i <> j")
+    key = ["lang", "source_a", "source_b"]
+    pairs = (languages.select("lang", "names", "totals", "kept", F.posexplode("names").alias("i", "source"))
+             .select("*", F.posexplode("names").alias("j", "item")).where("i <> j")
              .withColumns({"source_a": F.least("i", "j"), "source_b": F.greatest("i", "j")}))
-    return (pairs.join(priced, ["lang", "source_a", "source_b"], "left")
-            .select("lang", "source", "item", F.coalesce("value", F.lit(0)).alias("value")))
+    totals = [F.get("totals", f"source_{s}").alias(f"total_{s}") for s in "ab"]
+    p, q = (share(F.col(f"count_{s}"), F.col(f"total_{s}"), F.col("kept")) for s in "ab")
+    priced = (joint_tables(words, languages).join(pairs.where("i < j").select(*key, *totals, "kept"), key)
+              .groupBy(*key).agg(F.sum(F.col("terms") * distance(p, q)).alias("value")))
+    return pairs.join(priced, key, "left").select("lang", "source", "item", F.coalesce("value", F.lit(0)).alias("value"))
 
 
 def source_terms(words: DataFrame, languages: DataFrame) -> DataFrame:
