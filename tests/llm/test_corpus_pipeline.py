@@ -15,6 +15,18 @@ def test_stages_keep_clean_documents_once(spark, data_dir):
     assert good.join(corpus_pipeline.keep_good_documents(spark, docs, folder), "doc_id", "left_anti").count() <= 2
 
 
+def test_good_documents_stay_as_often_as_they_come(spark, data_dir):
+    folder = os.path.join(data_dir, "odd")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    kept = corpus_pipeline.keep_good_documents(spark, docs.union(docs), folder).groupBy(*docs.columns).count()
+    assert kept.count() > 500 and kept.where("count <> 2").isEmpty()
+
+
+def test_run_on_odd_rows(spark, data_dir):
+    tokens = corpus_pipeline.run(spark, os.path.join(data_dir, "odd"))
+    assert tokens.count() > 500 and tokens.where("n_tokens * 4 <> octet_length(token_ids)").isEmpty()
+
+
 def test_run(spark, data_dir):
     tokens = corpus_pipeline.run(spark, os.path.join(data_dir, "sf0.001"))
     assert tokens.count() > 100 and tokens.where("n_tokens * 4 <> octet_length(token_ids)").isEmpty()
