@@ -10,7 +10,7 @@ from pitwall.plans.timing import (LAP_TABLE_SQL, SESSION_FEATURES_SQL, TELEMETRY
                                   ALL_SESSIONS, FEATURE_SESSIONS, SESSION_KEY, lap_table, session_features,
                                   telemetry_table, weather_table, write_table)
 from pitwall.operators.frames import scope_filter
-from pitwall.session import path_exists
+from pitwall.session import path_exists, remove_new_folder
 from pitwall.sources.tables import read_table
 
 
@@ -82,7 +82,7 @@ def export_sessions(spark: SparkSession, calendar: DataFrame, laps: DataFrame, s
 
     Sessions are the championship calendar's sessions in the season range with a
     listed type.  Each table is replaced as a whole on rerun; one without rows
-    has no data files.  Returns rows and distinct sessions per table.
+    is not kept, or has no data files where an earlier export wrote some.  Returns rows and distinct sessions per table.
     """
     sessions = scope_filter(scheduled(calendar), first_season, last_season, session_types)
     keys = sessions.select(*SESSION_KEY).distinct()
@@ -99,11 +99,14 @@ def export_sessions(spark: SparkSession, calendar: DataFrame, laps: DataFrame, s
     for name, df in tables.items():
         path = f"{out_dir.rstrip('/')}/{name}"
         # Overwriting with no rows leaves no data files, so an earlier export never outlives a rerun.
+        is_new = not path_exists(spark, path)
         write_table(df, path, ["season"])
         written = spark.read.schema(df.schema).parquet(path)
         row = written.agg(F.count(F.lit(1)).alias("rows"),
                           F.count_distinct(*SESSION_KEY).alias("sessions")).first()
         stats.append((name, int(row["rows"]), int(row["sessions"])))
+        if is_new and not row["rows"]:
+            remove_new_folder(spark, path)
     return spark.createDataFrame(stats, "table_name string, rows bigint, sessions bigint")
 
 

@@ -12,6 +12,8 @@ map-side combining.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +21,6 @@ from pitwall.functions import duckdb_sql as Q
 from pitwall.functions.text import event_date_text, ms_to_seconds, nan_to_null
 from pitwall.operators.intervals import BIN_COL, asof_join, bin_of, explode_bins
 from pitwall.operators.quantiles import exact_quantiles
-from pitwall.operators.ranking import row_number_within
 from pitwall.operators.topk import top_k_per_group
 from pitwall.sources.tables import read_table
 
@@ -82,20 +83,37 @@ def assign_samples(samples: DataFrame, laps: DataFrame, lap_cols: dict[str, str]
     With ``dedup`` the samples are first hash-partitioned on car and time bin
     and then de-duplicated; the de-duplication and the range join both reuse
     that one partitioning, so the largest table is shuffled once.  Pass whole
-    sample rows when de-duplicating: only verbatim copies are merged.
+    sample rows when de-duplicating: only verbatim copies are merged.  Samples of a
+    stored table (:func:`store_samples`) have both behind them and aren't shuffled at all.
     """
     cols = {"lap_id": "lap_id", "LapNumber": "lap_number", "LapStartTime": "lap_start", "Time": "lap_end"}
     cols.update(lap_cols or {})
     iv = laps.select(*CAR_KEY, *[F.col(src).alias(dst) for src, dst in cols.items()])
     binned_iv = explode_bins(iv, "lap_start", "lap_end", bin_size)
-    pts = samples.withColumn(BIN_COL, bin_of("SessionTime", bin_size))
-    if dedup:
-        pts = pts.repartition(*CAR_KEY, BIN_COL).distinct()
+    pts = samples
+    if BIN_COL not in samples.columns:
+        pts = samples.withColumn(BIN_COL, bin_of("SessionTime", bin_size))
+        if dedup:
+            pts = pts.repartition(*CAR_KEY, BIN_COL).distinct()
     joined = pts.join(binned_iv, CAR_KEY + [BIN_COL], "inner").where(
         (F.col("lap_start") <= F.col("SessionTime")) & (F.col("SessionTime") < F.col("lap_end")))
     return joined.drop(BIN_COL, "lap_end")
 
 
+def store_samples(samples: DataFrame, path: str, buckets: int | None = None, bin_size: int = LAP_BIN_MS) -> DataFrame:
+    """Write each distinct sample once, bucketed by car and time bin, and return the stored table.
+
+    Jobs that assign samples to laps read it in place of the raw samples, with the same ``bin_size``, and shuffle only
+    laps.  Choose ``buckets`` so that one holds a few hundred megabytes; it defaults to the session's shuffle partitions.
+    """
+    spark = samples.sparkSession
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    key, name = [*CAR_KEY, BIN_COL], f"car_samples_{uuid.uuid5(uuid.NAMESPACE_URL, path).hex}"
+    (samples.withColumn(BIN_COL, bin_of("SessionTime", bin_size)).repartition(buckets, *key).distinct()
+     .write.mode("overwrite").bucketBy(buckets, *key).sortBy(*key).option("path", path).saveAsTable(name))
+    return spark.table(name)
+
+
 def session_context(calendar: DataFrame) -> DataFrame:
     """Event context per session: ``raceName``, ``circuit_name``, ``circuit_country``, ``event_date``.
 
@@ -369,6 +387,18 @@ def lap_driving_profile_job(spark, base_dir):
     return lap_driving_profile(read_table(spark, base_dir, "car_samples"), read_table(spark, base_dir, "timing_laps"))
 
 
+def lap_telemetry_profile(stored: DataFrame, laps: DataFrame, bin_size: int = LAP_BIN_MS) -> DataFrame:
+    """Both lap summaries side by side: throttle, brake and speed beside full throttle, open flap and gear."""
+    profile = lap_driving_profile(stored, laps, bin_size).drop("samples")
+    return lap_telemetry_summary(stored, laps, bin_size).join(profile, "lap_id")
+
+
+def lap_telemetry_profile_job(spark, base_dir):
+    """Store the samples once, then summarise every lap twice without shuffling them again."""
+    stored = store_samples(read_table(spark, base_dir, "car_samples"), _job_path(spark, "stored_samples", base_dir))
+    return lap_telemetry_profile(stored, read_table(spark, base_dir, "timing_laps"))
+
+
 # -------------------------------------------------------------- session features
 
 FEATURE_COLUMNS = ["best_lap_s", "mean_lap_s", "lap_consistency", "mean_s1", "mean_s2", "mean_s3",
@@ -475,15 +505,15 @@ def theoretical_best_lap_job(spark, base_dir):
 def race_lap_chart(laps: DataFrame) -> DataFrame:
     """Running order and gap to the leader at the end of every race lap.
 
-    Cars are numbered per (race, lap) by lap end time, then car number, with
-    :func:`row_number_within`, so a very large field is ranked across many tasks.
+    Cars are numbered per (race, lap) by lap end time, then car number.  A race lap has as many rows as the field
+    has cars, so each is ranked in one piece and the laps are shuffled once.
     """
-    r = distinct_laps(laps.where(F.col("session_type") == "R"), "season", "round", "LapNumber", "DriverNumber",
-                      "Driver", "Time")
+    r = distinct_laps(laps.where(F.col("session_type") == "R").repartition("season", "round", "LapNumber"),
+                      "season", "round", "LapNumber", "DriverNumber", "Driver", "Time")
     grp = ["season", "round", "LapNumber"]
-    ranked = row_number_within(r, grp, "Time", ["DriverNumber"], "running_position", with_group_min="_lead")
-    return ranked.select(*grp, "DriverNumber", "Driver", "running_position",
-                         ((F.col("Time") - F.col("_lead")) / 1000.0).alias("gap_to_leader_s"))
+    order = Window.partitionBy(*grp).orderBy(F.col("Time").asc_nulls_last(), "DriverNumber", "lap_id")
+    return r.select(*grp, "DriverNumber", "Driver", F.row_number().over(order).alias("running_position"),
+                    ((F.col("Time") - F.min("Time").over(Window.partitionBy(*grp))) / 1000.0).alias("gap_to_leader_s"))
 
 
 def race_position_changes(laps: DataFrame) -> DataFrame:
@@ -714,6 +744,11 @@ SELECT l.lap_id, count(*) AS samples, avg(CASE WHEN s.Throttle >= 99 THEN 1.0 EL
 FROM {_DS} s JOIN {_DL} l ON {_IN_LAP} GROUP BY l.lap_id
 """
 
+LAP_TELEMETRY_PROFILE_SQL = f"""
+SELECT s.*, p.full_throttle_share, p.drs_open_share, p.mean_gear
+FROM ({LAP_TELEMETRY_SUMMARY_SQL}) s JOIN ({LAP_DRIVING_PROFILE_SQL}) p USING (lap_id)
+"""
+
 LAP_DISTANCE_SQL = f"""
 WITH a AS (SELECT l.lap_id, s.SessionTime, (s.SessionTime - l.LapStartTime) / 1000.0 AS time_s,
                   coalesce({Q.nan_null('s.Speed')}, 0.0) AS v

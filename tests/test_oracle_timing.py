@@ -12,6 +12,7 @@ CASES = [
     ("samples_to_laps", T.samples_to_laps_job, T.SAMPLES_TO_LAPS_SQL),
     ("lap_telemetry_summary", T.lap_telemetry_summary_job, T.LAP_TELEMETRY_SUMMARY_SQL),
     ("lap_driving_profile", T.lap_driving_profile_job, T.LAP_DRIVING_PROFILE_SQL),
+    ("lap_telemetry_profile", T.lap_telemetry_profile_job, T.LAP_TELEMETRY_PROFILE_SQL),
     ("lap_distance", T.lap_distance_job, T.LAP_DISTANCE_SQL),
     ("lap_delta_trace", T.lap_delta_trace_job, T.LAP_DELTA_TRACE_SQL),
     ("telemetry_table", T.telemetry_table_job, T.TELEMETRY_TABLE_SQL),

@@ -82,3 +82,20 @@ def test_telemetry_shuffles_samples_twice(spark, sf001):
     plan = _without_broadcasts(spark, lambda: T.telemetry_table(samples, laps, calendar))
     assert plan.count("car_samples.parquet") == 1
     assert _exchanges_above(plan, "car_samples.parquet") == 2
+
+
+def test_stored_samples_are_not_shuffled_again(spark, sf001, tmp_path):
+    samples, laps = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("car_samples", "timing_laps"))
+    stored = T.store_samples(samples.union(samples), f"{tmp_path}/stored", buckets=6)
+    assert stored.count() == samples.distinct().count()
+    plans = [_without_broadcasts(spark, lambda: job(stored, laps)) for job in
+             (T.samples_to_laps, T.lap_telemetry_summary, T.lap_driving_profile)]
+    # The summaries only shuffle what each task has summed up by lap.
+    assert [_exchanges_above(plan, "Bucketed: true") for plan in plans] == [0, 1, 1]
+    assert all("partial_" in plan for plan in plans[1:])
+    assert T.samples_to_laps(stored, laps).exceptAll(T.samples_to_laps(samples, laps)).isEmpty()
+
+
+def test_race_lap_chart_shuffles_laps_once(spark, sf001):
+    plan = _without_broadcasts(spark, lambda: T.race_lap_chart_job(spark, sf001))
+    assert plan.count("FileScan") == 1 and plan.count("Exchange") == 1
