@@ -71,15 +71,19 @@ def new_index_path(spark: SparkSession) -> str:
     return f"{shared_dir(spark)}/digest_index/{uuid.uuid4().hex}"
 
 
+def rows_named(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """Every row whose ``doc_id`` and text ``digest`` are in ``kept``: these two and the whole ``row``."""
+    rows = docs.select("doc_id", text_digest(F.col("text")).alias("digest"), F.struct("*").alias("row")).alias("d")
+    return rows.join(kept.select("doc_id", "digest").distinct().alias("k"),
+                     F.expr("d.doc_id <=> k.doc_id AND d.digest = k.digest"), "left_semi")
+
+
 def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """The documents named by ``doc_id`` and text ``digest`` in ``kept``, with their own columns.
 
     Rows that repeat both are reduced to one.
     """
-    rows = docs.select("doc_id", text_digest(F.col("text")).alias("digest"), F.struct("*").alias("row")).alias("d")
-    return (rows.join(kept.select("doc_id", "digest").distinct().alias("k"),
-                      F.expr("d.doc_id <=> k.doc_id AND d.digest = k.digest"), "left_semi")
-            .dropDuplicates(["doc_id", "digest"]).select("row.*"))
+    return rows_named(docs, kept).dropDuplicates(["doc_id", "digest"]).select("row.*")
 
 
 def keep_one_copy(docs: DataFrame, index: str | None = None) -> DataFrame:

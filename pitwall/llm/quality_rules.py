@@ -20,6 +20,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitwall.llm.exact_dedup import rows_named, text_digest
 from pitwall.llm.text_stats import STATISTICS, statistics_column
 from pitwall.llm.toxicity import held_out
 
@@ -92,30 +93,19 @@ def fit(labelled: DataFrame) -> RuleModel:
 
 
 def scored(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Per document ``doc_id``, ``held_out`` and ``score``.
+    """Per document ``doc_id``, ``digest`` of its text, ``held_out`` and ``score``.
 
     The texts are read once, for their statistics.  A third of the labels is never learned from.
     """
-    own = _described(docs).checkpoint()
-    return own.select("doc_id", "held_out", _fit_labelled(own, labels).score().alias("score"))
-
-
-def _described(docs: DataFrame) -> DataFrame:
-    return docs.select("doc_id", held_out(3, 1).alias("held_out"), statistics_column(F.col("text")).alias("stats"))
-
-
-def _fit_labelled(described: DataFrame, labels: DataFrame) -> RuleModel:
-    return fit(described.where("NOT held_out").join(labels.select("doc_id", F.col("quality").alias("label")), "doc_id"))
+    own = docs.select("doc_id", text_digest(F.col("text")).alias("digest"), held_out(3, 1).alias("held_out"),
+                      statistics_column(F.col("text")).alias("stats")).checkpoint()
+    learned = own.where("NOT held_out").join(labels.select("doc_id", F.col("quality").alias("label")), "doc_id")
+    return own.select("doc_id", "digest", "held_out", fit(learned).score().alias("score"))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, decision: float = 0.5) -> DataFrame:
-    """The documents whose score reaches ``decision``, with their own columns.
-
-    Each row is judged where it is, so texts don't move, and a repeated document stays as often as it comes.
-    """
-    model = _fit_labelled(_described(docs), labels)
-    return (docs.select(F.struct("*").alias("row"), statistics_column(F.col("text")).alias("stats"))
-            .where(model.score() >= decision).select("row.*"))
+    """The documents whose score reaches ``decision``, with their own columns; repeated ones as often as they come."""
+    return rows_named(docs, scored(docs, labels).where(F.col("score") >= decision)).select("row.*")
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame, decision: float = 0.5) -> DataFrame:
