@@ -4,12 +4,13 @@ A vector is represented by the order in which it sees a fixed set of pivots, nea
 vectors see the pivots in similar orders.  Vectors are dealt into blocks by a hash of their id, and each
 block has an inverted file that lists for every pivot the vectors that have it among their nearest, with
 its position.  A query walks the lists of its own nearest pivots and sums up how far positions are apart
-(the footrule distance; a pivot missing from a vector's order counts as last).  The nearest tenth of a
-block by that distance is then ranked by the exact cosine in double precision, and the best of all blocks
-are merged.  Queries go to every block, themselves in blocks, so no task holds more than one block of each.
+(the footrule distance; a pivot missing from a vector's order counts as last).  The nearest by that
+distance are then ranked by the exact cosine in double precision, and the best of all blocks are merged.
+Queries go to every block, themselves in blocks, so no task holds more than one block of each.
 
-Pivots are drawn from the vectors; every vector is indexed.  Recall against a full search is above 0.95
-on weakly clustered vectors; ``candidate_share`` 1 makes the search exact.
+The numbers of pivots and of candidates both grow with the square root of the number of vectors, at every
+size.  So lists stay short in a large table: with ``n`` vectors a query reads and compares about ``sqrt(n)``
+times as much as with one, not ``n`` times.  Pivots are drawn from the vectors; every vector is indexed.
 
 Defined results: vectors that are null, zero, of another length than most, or hold a null or non-finite
 component take no part, nor do rows without an id; rows that repeat an id count once; equal scores are
@@ -19,20 +20,24 @@ an empty table gives an empty result.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-PIVOTS = 512
+#: Pivots for a table of ``n`` vectors: this times the square root of ``n``.
+PIVOTS_PER_ROOT = 4
+#: Never more than these, which every task holds in memory.
+MAX_PIVOTS = 16384
 #: How many of its nearest pivots represent a vector in the inverted file.
 POSTED = 128
 #: How many of its nearest pivots' lists a query walks.  Half as many as are posted finds more than as many:
 #: a query's far pivots say little.
 WALKED = 64
-CANDIDATE_SHARE = 0.1
-#: Blocks are searched whole where a tenth would be fewer vectors than this.
-MIN_CANDIDATES = 400
+#: Vectors that are compared exactly with a query: this times the square root of ``n``.
+CANDIDATES_PER_ROOT = 8
 BLOCK_ROWS = 8192
 
 
@@ -47,10 +52,11 @@ def usable(df: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return rows
 
 
-def draw_pivots(vectors: DataFrame, n: int = PIVOTS) -> np.ndarray:
+def draw_pivots(vectors: DataFrame, n: int) -> np.ndarray:
     """Up to ``n`` different vectors, those whose ids have the smallest hashes, at length one."""
-    drawn = vectors.orderBy(F.xxhash64("id"), "id").limit(8 * n).toArrow()["vector"].to_pylist()
-    different = np.array(list(dict.fromkeys(map(tuple, drawn)))[:n])
+    drawn = vectors.orderBy(F.xxhash64("id"), "id").limit(2 * n).toArrow()["vector"]
+    drawn = _matrix(drawn)
+    different = drawn[np.sort(np.unique(drawn, axis=0, return_index=True)[1])[:n]]
     return different / np.linalg.norm(different, axis=1, keepdims=True)
 
 
@@ -101,8 +107,8 @@ def _split(rows: DataFrame, size: int, seed: int) -> tuple[int, Column]:
 
 
 def search(df: DataFrame, is_query: Column, id_col: str = "vec_id", vector_col: str = "embedding", k: int = 5,
-           pivots: int = PIVOTS, posted: int = POSTED, walked: int = WALKED,
-           candidate_share: float = CANDIDATE_SHARE, block_rows: int = BLOCK_ROWS) -> DataFrame:
+           pivots_per_root: float = PIVOTS_PER_ROOT, posted: int = POSTED, walked: int = WALKED,
+           candidates_per_root: float = CANDIDATES_PER_ROOT, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """``query_id``, ``rank``, ``id`` and ``score`` of the ``k`` nearest of every row where ``is_query`` holds.
 
     ``is_query`` is a condition on the column ``id``.
@@ -113,7 +119,8 @@ def search(df: DataFrame, is_query: Column, id_col: str = "vec_id", vector_col:
     if usual is None:
         return df.sparkSession.createDataFrame([], "query_id long, rank int, id long, score double")
     rows = rows.where(F.size("vector") == usual["n"])
-    chosen = draw_pivots(rows, pivots)
+    root = math.sqrt(usual["count"])
+    chosen = draw_pivots(rows, min(MAX_PIVOTS, math.ceil(pivots_per_root * root)))
     queries = rows.where(is_query)
     blocks, block = _split(rows, block_rows, 0)
     query_blocks, query_block = _split(queries, block_rows, 1)
@@ -126,7 +133,7 @@ def search(df: DataFrame, is_query: Column, id_col: str = "vec_id", vector_col:
         found: list[tuple[np.ndarray, ...]] = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         if len(held) and len(asked):
             index = BlockIndex(held["id"].to_numpy(), _matrix(held["vector"]), chosen, posted)
-            candidates = max(MIN_CANDIDATES, int(len(held) * candidate_share))
+            candidates = max(k, math.ceil(len(held) * candidates_per_root / root))
             vectors = _matrix(asked["vector"])
             for query_id, query, order in zip(asked["id"].to_pylist(), vectors, index.order(vectors, min(walked, posted))):
                 ids, scores = index.nearest(query_id, query, order, k, candidates)
