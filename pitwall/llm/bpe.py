@@ -72,7 +72,7 @@ def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
                 words[word] |= _BIT[rank & 255]
             else:
                 words[word] = _BIT[rank & 255]
-                top |= _BIT[word]
+                top |= 1 << word
         while top:
             word = (top & -top).bit_length() - 1
             bits = words[word]
@@ -86,7 +86,7 @@ def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
                 del buckets[rank]
                 if bits == low:
                     del words[word]
-                    top ^= _BIT[word]
+                    top ^= 1 << word
                 else:
                     words[word] = bits ^ low
             if waiting[at] == rank:

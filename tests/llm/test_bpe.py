@@ -39,6 +39,13 @@ def test_very_long_pre_tokens_and_texts(text, ranks, reference):
     assert ids(text, ranks) == reference.encode_ordinary(text)
 
 
+def test_ranks_of_a_large_vocabulary(ranks):
+    small = bpe._load(ranks, bpe.SPLIT_PATTERN)[0].ranks
+    large = {k: v + 180_000 for k, v in small.items()}
+    for piece in (b"unbelievablenesses", b"ab" * 500, bytes(range(256))):
+        assert bpe.merge_bytes(piece, large) == [i + 180_000 for i in bpe.merge_bytes(piece, small)]
+
+
 def test_columns_and_digests(spark, ranks):
     docs = documents(spark, [(1, "Hello there"), (2, None), (3, ""), (1, "Hello there")])
     coded = {r.doc_id: r for r in bpe.decode(bpe.encode(docs, ids_col="row"), ids_col="row").collect()}
