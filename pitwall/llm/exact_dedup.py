@@ -71,25 +71,43 @@ def new_index_path(spark: SparkSession) -> str:
     return f"{shared_dir(spark)}/digest_index/{uuid.uuid4().hex}"
 
 
-def rows_named(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """Every row whose ``doc_id`` and text ``digest`` are in ``kept``: these two and the whole ``row``."""
+def _named(docs: DataFrame, names: DataFrame, how: str) -> DataFrame:
+    """The rows whose ``doc_id`` and text ``digest`` are in ``names``, or are not: these two and the whole ``row``."""
     rows = docs.select("doc_id", text_digest(F.col("text")).alias("digest"), F.struct("*").alias("row")).alias("d")
-    return rows.join(kept.select("doc_id", "digest").distinct().alias("k"),
-                     F.expr("d.doc_id <=> k.doc_id AND d.digest = k.digest"), "left_semi")
+    return rows.join(names.alias("n"), F.expr("d.doc_id <=> n.doc_id AND d.digest = n.digest"), how)
 
 
-def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents named by ``doc_id`` and text ``digest`` in ``kept``, with their own columns.
+def _written(names: DataFrame) -> DataFrame:
+    """``names`` as a table, whose size the planner knows: while it is small, no text is shuffled to join it."""
+    path = f"{shared_dir(names.sparkSession)}/named_documents/{uuid.uuid4().hex}"
+    names.write.parquet(path)
+    return names.sparkSession.read.parquet(path)
 
-    Rows that repeat both are reduced to one.
+
+def drop_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` and text ``digest`` are not in ``dropped``, with their own columns."""
+    return _named(docs, _written(dropped.select("doc_id", "digest").distinct()), "left_anti").select("row.*")
+
+
+def keep_rows(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The documents marked ``kept``, with their own columns; those that repeat both id and text come once.
+
+    ``rows`` has ``doc_id``, text ``digest`` and ``kept`` of every document.  Only the rows to drop and the
+    repeated ones are joined with the texts.
     """
-    return rows_named(docs, kept).dropDuplicates(["doc_id", "digest"]).select("row.*")
+    special = _written(rows.groupBy("doc_id", "digest").agg(F.max("kept").alias("kept"), F.count(F.lit(1)).alias("n"))
+                       .where("NOT kept OR n > 1"))
+    single = _named(docs, special, "left_anti")
+    repeated = special.where("kept")
+    if not repeated.isEmpty():
+        single = single.union(_named(docs, repeated, "left_semi").dropDuplicates(["doc_id", "digest"]))
+    return single.select("row.*")
 
 
 def keep_one_copy(docs: DataFrame, index: str | None = None) -> DataFrame:
     """The documents that stay, with their own columns."""
     spark = docs.sparkSession
-    return keep_rows(docs, dedup_batch(docs, index or open_index(spark, new_index_path(spark))).where("kept"))
+    return keep_rows(docs, dedup_batch(docs, index or open_index(spark, new_index_path(spark))))
 
 
 def copies_report(docs: DataFrame, index: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm.exact_dedup import rows_named, text_digest
+from pitwall.llm.exact_dedup import drop_rows, text_digest
 from pitwall.llm.text_stats import STATISTICS, statistics_column
 from pitwall.llm.toxicity import held_out
 
@@ -105,7 +105,7 @@ def scored(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def keep_good(docs: DataFrame, labels: DataFrame, decision: float = 0.5) -> DataFrame:
     """The documents whose score reaches ``decision``, with their own columns; repeated ones as often as they come."""
-    return rows_named(docs, scored(docs, labels).where(F.col("score") >= decision)).select("row.*")
+    return drop_rows(docs, scored(docs, labels).where(F.col("score") < decision))
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame, decision: float = 0.5) -> DataFrame:

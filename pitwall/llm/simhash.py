@@ -10,7 +10,9 @@ segments.  Each segment is indexed once for each of its bits, with that bit left
 shares a variant exactly.  Equal variants meet by one shuffle and sort, and every candidate is verified
 on all 64 bits.  Copies are reduced to one fingerprint first.  Where many fingerprints share a variant,
 the task walks from fingerprint to neighbouring fingerprint and returns the links it walked, at most
-one less than there are fingerprints, never all pairs; no link between groups is lost.
+one less than there are fingerprints, never all pairs; no link between groups is lost.  A crowd too large
+for one task is posted again under the variants of another cut of the bits, which spreads it over tasks;
+linked fingerprints share a variant under every cut, so they meet again.
 
 Defined results: words are what ASCII white space separates, after lower-casing A to Z; a text of fewer
 words than a shingle is one shingle; a text without words, or null, has fingerprint zero and is linked
@@ -21,7 +23,7 @@ table gives an empty result.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import accumulate
+from itertools import accumulate, count
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +41,8 @@ _SEED = 42
 _BLOCK = 1 << 16
 #: Runs of equal variants up to this length are compared pair by pair.
 _SHORT_RUN = 8
+#: Longest run of equal variants that one task walks; its time can grow with the square of this.
+CROWD = 1 << 17
 
 
 def _bit_counts(digests: bytes) -> np.ndarray:
@@ -77,14 +81,18 @@ def segment_bounds(max_bits: int) -> list[tuple[int, int]]:
     return [(64 * i // n, 64 * (i + 1) // n) for i in range(n)]
 
 
-def _variants(value: Column, max_bits: int) -> Column:
-    """A key for each bit of the fingerprint: the bit's number and its segment without the bit."""
+def _variants(crowd: Column, value: Column, max_bits: int, cut: int) -> Column:
+    """A key for each bit of the fingerprint: the crowd it is in, the bit's number and its segment without the bit.
+
+    Segments of the first cut are runs of bits; every further cut takes them in other steps.
+    """
     keys = []
     for low, high in segment_bounds(max_bits):
-        for bit in range(low, high):
-            mask = (1 << high) - (1 << low) - (1 << bit)
+        segment = [i * 3 ** cut % 64 for i in range(low, high)]
+        for bit in segment:
+            mask = sum(1 << i for i in segment if i != bit)
             signed = mask - (1 << 64) if mask >> 63 else mask
-            keys.append(F.xxhash64(F.lit(bit), value.bitwiseAND(F.lit(signed).cast("long"))))
+            keys.append(F.xxhash64(crowd, F.lit(bit), value.bitwiseAND(F.lit(signed).cast("long"))))
     return F.array(*keys)
 
 
@@ -119,35 +127,63 @@ def _run_links(keys: np.ndarray, values: np.ndarray, max_bits: int) -> pa.Record
             b.append(near)
     # A pair meets at many variants: one link is enough.
     pairs = np.unique(np.stack([np.concatenate(a), np.concatenate(b)], axis=1), axis=0).view(np.int64)
-    return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+    return _rows(pairs[:, 0], pairs[:, 1], None)
+
+
+def _rows(a: np.ndarray, b: np.ndarray | None, crowd: np.ndarray | None) -> pa.RecordBatch:
+    columns = [pa.nulls(len(a), pa.int64()) if x is None else pa.array(x) for x in (a, b, crowd)]
+    return pa.RecordBatch.from_arrays(columns, ["a", "b", "crowd"])
 
 
-def _links(batches: Iterable[pa.RecordBatch], max_bits: int) -> Iterator[pa.RecordBatch]:
-    """Links of one partition, whose rows come sorted by key; a run may reach over many batches."""
+def _links(batches: Iterable[pa.RecordBatch], max_bits: int, longest: int) -> Iterator[pa.RecordBatch]:
+    """Links of one partition, whose rows come sorted by key; a run may reach over many batches.
+
+    Fingerprints of runs beyond ``longest`` are passed on as ``a`` with their key as ``crowd``.
+    """
     waiting: list[tuple[np.ndarray, np.ndarray]] = []
+    crowd = None
     for batch in batches:
         keys = batch.column("key").to_numpy()
         values = batch.column("fingerprint").to_numpy().view(np.uint64)
+        if crowd is not None:
+            same = np.searchsorted(keys, crowd, "right")
+            yield _rows(values[:same].view(np.int64), None, keys[:same])
+            keys, values = keys[same:], values[same:]
         if not len(keys):
             continue
+        crowd = None
         last = np.searchsorted(keys, keys[-1])
         if last or (waiting and waiting[-1][0][-1] != keys[0]):
             waiting.append((keys[:last], values[:last]))
             yield _run_links(*map(np.concatenate, zip(*waiting)), max_bits)
             waiting = []
         waiting.append((keys[last:], values[last:]))
+        if sum(len(k) for k, _ in waiting) > longest:
+            crowd = keys[-1]
+            for k, v in waiting:
+                yield _rows(v.view(np.int64), None, k)
+            waiting = []
     if waiting:
         yield _run_links(*map(np.concatenate, zip(*waiting)), max_bits)
 
 
-def link_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+def link_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS, longest: int = CROWD) -> DataFrame:
     """Links ``a``, ``b`` that connect the same fingerprints as all pairs within ``max_bits`` bits do.
 
     ``distinct`` has one row per ``fingerprint``.
     """
-    posted = distinct.select(F.explode(_variants(F.col("fingerprint"), max_bits)).alias("key"), "fingerprint")
-    return (posted.repartition("key").sortWithinPartitions("key")
-            .mapInArrow(lambda batches: _links(batches, max_bits), "a long, b long"))
+    left, links = distinct.select(F.lit(0).cast("long").alias("crowd"), "fingerprint"), None
+    for cut in count():
+        posted = left.select(F.explode(_variants(F.col("crowd"), F.col("fingerprint"), max_bits, cut)).alias("key"),
+                             "fingerprint")
+        found = (posted.repartition("key").sortWithinPartitions("key")
+                 .mapInArrow(lambda batches: _links(batches, max_bits, longest), "a long, b long, crowd long")
+                 .checkpoint())
+        new = found.where("crowd IS NULL").select("a", "b")
+        links = new if links is None else links.union(new)
+        left = found.where("crowd IS NOT NULL").select("crowd", F.col("a").alias("fingerprint"))
+        if left.isEmpty():
+            return links
 
 
 def _grouped(rows: DataFrame, first: Column, max_bits: int) -> DataFrame:
@@ -172,8 +208,10 @@ def keep_one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     rows = docs.select("doc_id", text_digest(F.col("text")).alias("digest"),
                        fingerprint_column(F.col("text"), shingle_words).alias("fingerprint")).checkpoint()
     first = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "digest")
-    stays = _grouped(rows, first, max_bits).groupBy("component").agg(F.min("first").alias("first"))
-    return keep_rows(docs, stays.select("first.doc_id", "first.digest"))
+    stays = (_grouped(rows, first, max_bits).groupBy("component").agg(F.min("first").alias("first"))
+             .select("first.doc_id", "first.digest", F.lit(True).alias("stays")))
+    marked = rows.alias("r").join(stays.alias("s"), F.expr("r.doc_id <=> s.doc_id AND r.digest = s.digest"), "left")
+    return keep_rows(docs, marked.select("r.doc_id", "r.digest", F.coalesce("stays", F.lit(False)).alias("kept")))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:

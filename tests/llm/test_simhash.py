@@ -2,6 +2,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -36,21 +37,33 @@ def test_groups_match_all_pairs(spark, data_dir, name):
     assert got == {k: (prints[k], want[k]) for k in prints}
 
 
-@pytest.mark.parametrize("max_bits", [2, 3, 4])
-def test_links_in_a_crowd_and_at_random(spark, max_bits):
+@pytest.mark.parametrize("max_bits, longest", [(2, simhash.CROWD), (3, 40), (4, simhash.CROWD), (4, 60)])
+def test_links_in_a_crowd_and_at_random(spark, max_bits, longest):
     random.seed(max_bits)
     centre = random.getrandbits(64)
     values = {centre ^ sum(1 << b for b in random.sample(range(64), random.randint(0, 6))) for _ in range(150)}
     values |= {random.getrandbits(64) for _ in range(50)}
     signed = [int(np.uint64(v).astype(np.int64)) for v in values]
     frame = spark.createDataFrame([(v,) for v in signed], "fingerprint long")
-    links = simhash.link_fingerprints(frame, max_bits)
+    links = simhash.link_fingerprints(frame, max_bits, longest)
     assert all(((r.a ^ r.b) % (1 << 64)).bit_count() <= max_bits for r in links.collect())
     got = {r.node: r.component for r in connected_components(links).collect()}
     want = brute_components(signed, lambda a, b: ((a ^ b) % (1 << 64)).bit_count() <= max_bits)
     assert {v: got.get(v, v) for v in signed} == want
 
 
+def test_unlinked_crowd_is_spread():
+    """Fingerprints that share a segment and no links are passed on whole, over any number of batches."""
+    keys = np.repeat([1, 5, 9], [3, 100, 2])
+    values = np.arange(105, dtype=np.int64) << 20
+    batches = [pa.RecordBatch.from_arrays([pa.array(keys[i:i + 7]), pa.array(values[i:i + 7])], ["key", "fingerprint"])
+               for i in range(0, 105, 7)]
+    rows = pa.Table.from_batches(simhash._links(batches, 4, 20)).to_pylist()
+    passed = [(r["crowd"], r["a"]) for r in rows if r["crowd"] is not None]
+    assert passed == [(5, int(v)) for v in values[3:103]]
+    assert {r["a"] for r in rows if r["crowd"] is None} <= {int(v) for v in np.r_[values[:3], values[103:]]}
+
+
 def test_components_of_a_long_chain(spark):
     order = list(range(60))
     random.Random(1).shuffle(order)
