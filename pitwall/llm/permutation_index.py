@@ -39,6 +39,8 @@ WALKED = 64
 #: Vectors that are compared exactly with a query: this times the square root of ``n``.
 CANDIDATES_PER_ROOT = 8
 BLOCK_ROWS = 8192
+#: Vectors whose distances to all pivots lie in memory at a time.
+_ORDERED_ROWS = 512
 
 
 def usable(df: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -79,7 +81,13 @@ class BlockIndex:
 
     def order(self, vectors: np.ndarray, n: int) -> np.ndarray:
         """The ``n`` nearest pivots of each vector, nearest first."""
-        return np.argsort(-(vectors @ self.pivots.T), axis=1, kind="stable")[:, :n]
+        orders = [np.zeros((0, n), np.int64)]
+        for i in range(0, len(vectors), _ORDERED_ROWS):
+            far = -(vectors[i:i + _ORDERED_ROWS] @ self.pivots.T)
+            near = np.sort(np.argpartition(far, n - 1, axis=1)[:, :n], axis=1)
+            by_distance = np.argsort(np.take_along_axis(far, near, axis=1), axis=1, kind="stable")
+            orders.append(np.take_along_axis(near, by_distance, axis=1))
+        return np.concatenate(orders)
 
     def nearest(self, query_id: int, query: np.ndarray, order: np.ndarray, k: int, candidates: int) -> tuple:
         """Ids and cosines of the ``k`` best candidates other than the query."""
@@ -135,7 +143,8 @@ def search(df: DataFrame, is_query: Column, id_col: str = "vec_id", vector_col:
             index = BlockIndex(held["id"].to_numpy(), _matrix(held["vector"]), chosen, posted)
             candidates = max(k, math.ceil(len(held) * candidates_per_root / root))
             vectors = _matrix(asked["vector"])
-            for query_id, query, order in zip(asked["id"].to_pylist(), vectors, index.order(vectors, min(walked, posted))):
+            orders = index.order(vectors, min(walked, index.posted))
+            for query_id, query, order in zip(asked["id"].to_pylist(), vectors, orders):
                 ids, scores = index.nearest(query_id, query, order, k, candidates)
                 found.append((np.full(len(ids), query_id), ids, scores))
         return pa.table(dict(zip(("query_id", "id", "score"), map(np.concatenate, zip(*found)))))
