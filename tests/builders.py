@@ -40,3 +40,18 @@ def samples_df(spark, rows: list[dict]):
         d.setdefault("Date", datetime.datetime(2024, 3, 1, 12, 0) + datetime.timedelta(milliseconds=d["SessionTime"]))
         data.append(tuple(d[c] for c in cols))
     return spark.createDataFrame(data, SAMPLE_SCHEMA)
+
+
+def plans_of(spark, run) -> list[str]:
+    """The physical plans, as they ended, of all that Spark executes while ``run()`` does."""
+    store, bus = spark._jsparkSession.sharedState().statusStore(), spark.sparkContext._jsc.sc().listenerBus()
+    marked = f"marker {id(run)}"
+    spark.range(1).selectExpr(f"'{marked}' AS m").collect()
+    run()
+    bus.waitUntilEmpty()
+    ran, plans = store.executionsList(), []
+    for i in reversed(range(ran.size())):
+        plans.append(ran.apply(i).physicalPlanDescription())
+        if marked in plans[-1]:
+            return plans[:-1]
+    raise AssertionError("Spark no longer lists the first of these executions")
