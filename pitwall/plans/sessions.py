@@ -100,7 +100,7 @@ def export_sessions(spark: SparkSession, calendar: DataFrame, laps: DataFrame, s
         path = f"{out_dir.rstrip('/')}/{name}"
         # Overwriting with no rows leaves no data files, so an earlier export never outlives a rerun.
         is_new = not path_exists(spark, path)
-        write_table(df, path, ["season"])
+        write_table(df, path, ["season"], gathered=name == "telemetry")
         written = spark.read.schema(df.schema).parquet(path)
         row = written.agg(F.count(F.lit(1)).alias("rows"),
                           F.count_distinct(*SESSION_KEY).alias("sessions")).first()

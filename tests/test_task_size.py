@@ -21,7 +21,8 @@ def added(spark, tables):
     return sessions.incremental_session_features(spark, laps, samples, f"{tempfile.mkdtemp()}/out")
 
 
-@pytest.mark.parametrize("job", [timing.session_features_job, model.session_feature_pivot_job, added, refreshed])
+@pytest.mark.parametrize("job", [timing.session_features_job, timing.telemetry_table_job, model.session_feature_pivot_job,
+                                 added, refreshed])
 def test_more_samples_make_more_tasks(spark, sf0001, monkeypatch, job):
     monkeypatch.setattr(timing, "SAMPLES_PER_TASK", 100)
     assert any("REPARTITION_BY_NUM" in plan for plan in plans_of(spark, lambda: job(spark, sf0001).collect()))
