@@ -10,6 +10,8 @@ restart at any point loses nothing, and a read merges one run's changes at most.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,14 +63,18 @@ def _current_side(spark: SparkSession, path: str) -> tuple[str, str, list[int]]:
 
 
 def upsert_stream(rows: DataFrame, path: str, key_cols: list[str], schema: str, checkpoint: str,
-                  name: str) -> DataFrame:
-    """Merge a stream of changed rows into the table at ``path`` and return its current rows."""
+                  name: str, changed: Callable[[DataFrame, int], DataFrame] | None = None) -> DataFrame:
+    """Merge a stream of changed rows into the table at ``path`` and return its current rows.
+
+    With ``changed`` the stream may hold other rows, of which it makes a batch's changed rows.
+    """
     spark = rows.sparkSession
     side, _, _ = _current_side(spark, path)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         # Even numbers are batches; a whole table gets the odd number after its last batch.
-        (batch.withColumn(BATCH_COL, F.lit(2 * batch_id).cast("bigint"))
+        rows = changed(batch, batch_id) if changed else batch
+        (rows.withColumn(BATCH_COL, F.lit(2 * batch_id).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_COL).parquet(side))
 
     run_to_completion(rows.writeStream.outputMode("update").foreachBatch(write), checkpoint, name)

@@ -1,47 +1,82 @@
 """Streaming jobs over the timing and results tables.
 
 No job sets a watermark: the car data arrives late and out of order, and no
-row may be lost for lateness, so aggregate state is kept per key (laps, cars,
-minutes, drivers) and updated as rows arrive.  Each job writes into a sink
+row may be lost for lateness.  Small results (a lap's row, a driver's points) are
+kept as aggregate state; car samples, which are many, are stored in tables, and
+what they touch is worked out again from there.  Each job writes into a sink
 folder with its own checkpoint, runs what is available, and can be restarted
 at any point without losing or double-counting rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType, LongType, StructField, StructType
 
 from pitwall.functions import duckdb_sql as Q
 from pitwall.functions.text import nan_to_null, number_text
 from pitwall.plans.sessions import FEATURE_SCHEMA
-from pitwall.plans.timing import (CAR_KEY, FEATURE_SESSIONS, LAP_TELEMETRY_SUMMARY_SQL, SESSION_KEY, assign_samples,
-                                  distinct_laps, session_features)
+from pitwall.plans.timing import (CAR_KEY, FEATURE_SESSIONS, LAP_TELEMETRY_SUMMARY_SQL, SESSION_KEY, distinct_samples,
+                                  lap_telemetry_summary, session_features, spread)
 from pitwall.session import path_exists
 from pitwall.sources import pages as P
-from pitwall.streaming.io import run_to_completion, table_stream, upsert_stream
+from pitwall.streaming.io import BATCH_COL, run_to_completion, table_stream, upsert_stream
 
 LAP_SUMMARY_SCHEMA = ("lap_id bigint, season int, round int, session_type string, Driver string, "
                       "DriverNumber string, LapNumber int, samples bigint, mean_throttle double, "
                       "mean_brake double, max_speed double")
 
 
-def stream_lap_telemetry(spark: SparkSession, samples: DataFrame, laps: DataFrame, out_path: str,
-                         checkpoint: str) -> DataFrame:
-    """Per-lap throttle, brake and top speed, kept current as samples stream in.
+def store_rows(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Store a batch's rows in a folder of their own, which a replay of the batch replaces."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{path}/{BATCH_COL}={batch_id}")
+
 
-    Samples are de-duplicated with streaming state, joined to the static lap
-    table with the binned range join, and aggregated per lap in update mode.
+def stored_rows(spark: SparkSession, path: str, schema: StructType, last: int | None = None,
+                like: DataFrame | None = None) -> DataFrame:
+    """Rows stored up to batch ``last``, with the batch's number; only of the sessions in ``like``, if given."""
+    columns = StructType([*schema.fields, StructField(BATCH_COL, LongType())])
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], columns)
+    rows = spark.read.schema(columns).parquet(path)
+    if last is not None:
+        rows = rows.where(F.col(BATCH_COL) <= last)
+    if like is None:
+        return rows
+    touched = like.select(*[F.col(c).alias(f"_{c}") for c in SESSION_KEY]).distinct().checkpoint()
+    first, final = touched.agg(F.min("_season"), F.max("_season")).first()
+    # The range lets Parquet skip other seasons' rows; the join, in which null equals null, picks the sessions.
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in SESSION_KEY])
+    return rows.where(F.col("season").isNull() | F.col("season").between(first, final)).join(touched, same, "left_semi")
+
+
+def upsert_summary(samples: DataFrame, summary: Callable[[DataFrame], DataFrame], path: str, key_cols: list[str],
+                   schema: str, checkpoint: str, name: str) -> DataFrame:
+    """Keep ``summary`` of all distinct samples current in an upsert sink, and return its rows.
+
+    Arriving samples are stored as they are, and the sessions that a batch touches are summed up again from all that is
+    stored of them.  So late and repeated rows count as they should, and no row is held in memory between batches.
     """
-    s = samples.dropDuplicates()
-    lap_side = distinct_laps(laps, *CAR_KEY, "LapNumber", "LapStartTime", "Time", "Driver")
-    a = assign_samples(s, lap_side, {"Driver": "lap_driver"}, dedup=False)
-    agg = (a.groupBy("lap_id", *SESSION_KEY, F.col("lap_driver").alias("Driver"), "DriverNumber",
-                     F.col("lap_number").alias("LapNumber"))
-           .agg(F.count(F.lit(1)).alias("samples"), F.avg("Throttle").alias("mean_throttle"),
-                F.avg(F.col("Brake").cast("int")).alias("mean_brake"),
-                F.max(nan_to_null("Speed")).alias("max_speed")))
-    return upsert_stream(agg, out_path, ["lap_id"], LAP_SUMMARY_SCHEMA, checkpoint, "stream_lap_telemetry")
+    spark, stored = samples.sparkSession, f"{path}/samples"
+
+    def summed_up(batch: DataFrame, batch_id: int) -> DataFrame:
+        store_rows(batch, stored, batch_id)
+        arrived = spark.read.schema(samples.schema).parquet(f"{stored}/{BATCH_COL}={batch_id}")
+        known = stored_rows(spark, stored, samples.schema, batch_id, like=arrived) if batch_id else arrived
+        return summary(known.select(*samples.columns))
+
+    return upsert_stream(samples, path, key_cols, schema, checkpoint, name, summed_up)
+
+
+def stream_lap_telemetry(spark: SparkSession, samples: DataFrame, laps: DataFrame, out_path: str,
+                         checkpoint: str) -> DataFrame:
+    """Per-lap throttle, brake and top speed, kept current as samples stream in."""
+    return upsert_summary(samples, lambda known: lap_telemetry_summary(known, laps), out_path, ["lap_id"],
+                          LAP_SUMMARY_SCHEMA, checkpoint, "stream_lap_telemetry")
 
 
 def stream_sample_dedup(spark: SparkSession, samples: DataFrame, out_path: str, checkpoint: str) -> DataFrame:
@@ -227,7 +262,7 @@ def refresh_features_on_arrival(spark: SparkSession, laps: DataFrame, samples: D
 
 # Version of the streaming plans' state layout; a change that makes old checkpoints unreadable
 # bumps it, so the next run starts a fresh checkpoint instead of failing on the old one.
-STATE_VERSION = "v2"
+STATE_VERSION = "v3"
 
 
 def _paths(spark: SparkSession, name: str, base_dir: str) -> tuple[str, str]:

@@ -5,6 +5,7 @@ import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from pitwall.plans import sessions as S
@@ -12,6 +13,7 @@ from pitwall.plans import timing as T
 from pitwall.sources import pages as P
 from pitwall.sources.tables import read_table
 from pitwall.streaming import jobs as J
+from pitwall.streaming.io import table_stream
 
 PAGE_SCHEMA = ("page_id long, endpoint string, season int, round int, page_offset int, fetched_at timestamp_ntz, "
                "body string")
@@ -152,7 +154,6 @@ def test_stream_restart_neither_loses_nor_double_counts(spark, sf001):
     out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
     laps = spark.read.parquet(os.path.join(sf001, "timing_laps.parquet"))
     chunks[0].write.parquet(os.path.join(target, "a"))
-    from pitwall.streaming.io import table_stream
     J.stream_lap_telemetry(spark, table_stream(spark, inbox, "car_samples"), laps, out, ckpt)
     chunks[1].unionByName(chunks[0].limit(50)).write.parquet(os.path.join(target, "b"))   # late copies of old rows
     chunks[2].write.parquet(os.path.join(target, "c"))
@@ -160,13 +161,13 @@ def test_stream_restart_neither_loses_nor_double_counts(spark, sf001):
                                  ckpt)
     want = T.lap_telemetry_summary(samples, laps)
     assert _rounded(got.collect()) == _rounded(want.collect())
+    assert not os.path.exists(f"{ckpt}/state")  # samples are kept in tables
 
 
 def test_stream_dedup_and_rain_onsets_over_split_input(spark, sf001):
     work = tempfile.mkdtemp(prefix="run-")
     for name in ("car_samples", "weather"):
         _split_table(spark, sf001, name, 3, work)
-    from pitwall.streaming.io import table_stream
     dedup = J.stream_sample_dedup(spark, table_stream(spark, work, "car_samples", 1), os.path.join(work, "d"),
                                   os.path.join(work, "dc"))
     assert dedup.count() == spark.read.parquet(os.path.join(sf001, "car_samples.parquet")).distinct().count()
@@ -188,7 +189,6 @@ def test_late_older_page_never_overwrites_newer(spark):
              {"position": "3", "points": "15", "Driver": {"driverId": "b"}, "Constructor": {"constructorId": "t"}}]
     spark.createDataFrame([(2, "results", 2024, 1, 0, t + datetime.timedelta(days=3), _race_page(newer))],
                           PAGE_SCHEMA).write.parquet(os.path.join(folder, "first"))
-    from pitwall.streaming.io import table_stream
     out, rej, ckpt = (os.path.join(work, n) for n in ("out", "rej", "ckpt"))
     J.stream_results_upsert(spark, table_stream(spark, work, "race_pages"), out, rej, ckpt)
     spark.createDataFrame([(1, "results", 2024, 1, 0, t, _race_page(older)),
@@ -201,7 +201,6 @@ def test_late_older_page_never_overwrites_newer(spark):
 
 
 def test_features_follow_laps_and_samples_in_any_order(spark, sf001):
-    from pitwall.streaming.io import table_stream
     work = tempfile.mkdtemp(prefix="run-")
     laps, samples = (spark.read.parquet(os.path.join(sf001, f"{t}.parquet")) for t in ("timing_laps", "car_samples"))
     out, ckpt = os.path.join(work, "features"), os.path.join(work, "ckpt")
@@ -262,7 +261,6 @@ def test_upsert_table_is_compacted_and_survives_an_interrupted_run(spark):
 
 
 def test_rain_alerts_are_appended_once(spark):
-    from pitwall.streaming.io import table_stream
     work = tempfile.mkdtemp(prefix="run-")
     schema = ("season int, round int, session_type string, Time long, AirTemp double, Humidity double, Pressure double, "
               "TrackTemp double, Rainfall boolean, WindDirection int, WindSpeed double")
