@@ -103,15 +103,19 @@ MINUTE_SCHEMA = ("season int, round int, session_type string, window_start times
                  "mean_speed double, max_speed double")
 
 
-def stream_minute_speed(spark: SparkSession, samples: DataFrame, out_path: str, checkpoint: str) -> DataFrame:
-    """One-minute tumbling windows of car data per session, updated as late rows arrive."""
-    s = samples.dropDuplicates()
-    agg = (s.groupBy(*SESSION_KEY, F.window("Date", "1 minute").alias("w"))
+def minute_speed(samples: DataFrame) -> DataFrame:
+    """Sample count, mean and top speed of each session's minutes."""
+    agg = (distinct_samples(samples).groupBy(*SESSION_KEY, F.window("Date", "1 minute").alias("w"))
            .agg(F.count(F.lit(1)).alias("samples"), F.avg(nan_to_null("Speed")).alias("mean_speed"),
                 F.max(nan_to_null("Speed")).alias("max_speed")))
-    out = agg.select(*SESSION_KEY, F.col("w.start").cast("timestamp_ntz").alias("window_start"), "samples",
-                     "mean_speed", "max_speed")
-    return upsert_stream(out, out_path, SESSION_KEY + ["window_start"], MINUTE_SCHEMA, checkpoint, "stream_minute_speed")
+    return agg.select(*SESSION_KEY, F.col("w.start").cast("timestamp_ntz").alias("window_start"), "samples",
+                      "mean_speed", "max_speed")
+
+
+def stream_minute_speed(spark: SparkSession, samples: DataFrame, out_path: str, checkpoint: str) -> DataFrame:
+    """One-minute tumbling windows of car data per session, updated as late rows arrive."""
+    return upsert_summary(samples, minute_speed, out_path, SESSION_KEY + ["window_start"], MINUTE_SCHEMA, checkpoint,
+                          "stream_minute_speed")
 
 
 TOP_SPEED_SCHEMA = ("season int, round int, session_type string, DriverNumber string, Driver string, samples bigint, "

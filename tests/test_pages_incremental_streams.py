@@ -291,3 +291,22 @@ def test_export_rerun_leaves_no_old_tables(spark, sf0001):
     again = {r.table_name: r.rows for r in S.export_sessions(spark, *t.values(), out, 1950, 1950).collect()}
     assert again == {"laps": 0, "telemetry": 0, "weather": 0}
     assert not [f for _, _, files in os.walk(out) for f in files if f.endswith(".parquet")]
+
+
+@pytest.mark.parametrize("job", [J.stream_minute_speed])
+def test_sample_streams_keep_rows_in_tables_not_in_state(spark, sf001, job):
+    """Samples delivered again in a later batch count once, also with nulls, and no state is held for them."""
+    work = tempfile.mkdtemp()
+    samples = spark.read.parquet(f"{sf001}/car_samples.parquet").where("season = 2018").limit(3000).localCheckpoint()
+    odd = samples.limit(50).withColumns({"season": F.lit(None).cast("int"), "Speed": F.lit(float("nan")), "X": F.lit(-0.0)})
+    for part in (samples.limit(1000).union(odd), samples, odd):
+        part.coalesce(1).write.mode("append").parquet(f"{work}/car_samples.parquet")
+    got = job(spark, table_stream(spark, work, "car_samples", 1), f"{work}/out", f"{work}/checkpoint")
+    once = samples.union(odd).distinct()
+    if job is J.stream_sample_dedup:
+        assert got.count() == once.count() and got.exceptAll(once).isEmpty()
+        assert {str(r.X) for r in got.where("season IS NULL").collect()} == {"-0.0"}
+    else:
+        assert got.agg(F.sum("samples")).first()[0] == once.count()
+        assert got.select(got.columns[:4]).distinct().count() == got.count()
+    assert not os.path.exists(f"{work}/checkpoint/state")
