@@ -122,12 +122,16 @@ TOP_SPEED_SCHEMA = ("season int, round int, session_type string, DriverNumber st
                     "top_speed double")
 
 
+def session_top_speed(samples: DataFrame) -> DataFrame:
+    """Each car's top speed and sample count per session."""
+    return distinct_samples(samples).groupBy(*CAR_KEY).agg(
+        F.max("Driver").alias("Driver"), F.count(F.lit(1)).alias("samples"), F.max(nan_to_null("Speed")).alias("top_speed"))
+
+
 def stream_session_top_speed(spark: SparkSession, samples: DataFrame, out_path: str, checkpoint: str) -> DataFrame:
     """Each car's top speed and sample count per session, kept current."""
-    s = samples.dropDuplicates()
-    agg = s.groupBy(*CAR_KEY).agg(F.max("Driver").alias("Driver"), F.count(F.lit(1)).alias("samples"),
-                                  F.max(nan_to_null("Speed")).alias("top_speed"))
-    return upsert_stream(agg, out_path, CAR_KEY, TOP_SPEED_SCHEMA, checkpoint, "stream_session_top_speed")
+    return upsert_summary(samples, session_top_speed, out_path, CAR_KEY, TOP_SPEED_SCHEMA, checkpoint,
+                          "stream_session_top_speed")
 
 
 LIVE_POINTS_SCHEMA = "season int, driver_driverId string, points double, results bigint, wins bigint"
