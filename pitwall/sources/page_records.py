@@ -27,6 +27,8 @@ TABLES = {"seasons": "Seasons", "drivers": "Drivers", "constructors": "Construct
 #: Fields that a race gives each of its records, with their places in the race.
 RACE_FIELDS = {"raceName": "raceName", "date": "date", "circuit_id": "Circuit.circuitId", "circuit_name": "Circuit.circuitName",
                "circuit_location": "Circuit.Location.locality", "circuit_country": "Circuit.Location.country"}
+#: Pages whose records are held as Python objects at a time; these take many times the space of the text.
+PAGES_AT_ONCE = 100
 #: Key that marks objects which end only because their page does.
 CUT = "\0cut"
 
@@ -132,7 +134,7 @@ def mended(body: str) -> str | None:
 
 
 def _parse(batches: Iterator[pa.RecordBatch], mend: bool) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in (whole.slice(i, PAGES_AT_ONCE) for whole in batches for i in range(0, whole.num_rows, PAGES_AT_ONCE)):
         pages, indexes, fields = [], [], []
         columns = [batch.column(c).to_pylist() for c in ("endpoint", "season", "round", "body")]
         for page, (endpoint, season, round_, body) in enumerate(zip(*columns)):

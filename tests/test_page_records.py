@@ -2,9 +2,11 @@ import datetime
 import json
 import os
 
+import pyarrow as pa
 import pytest
 
 from pitwall.plans import ingest, records
+from pitwall.sources import page_records
 from pitwall.sources.page_records import mended, records_of
 
 PAGE_SCHEMA = ("page_id long, endpoint string, season int, round int, page_offset int, fetched_at timestamp_ntz, body string")
@@ -102,3 +104,14 @@ def test_recovered_records_know_whether_they_are_needed(spark):
              (4, "results", 2024, 3, 0, FIRST, "<html>"), (5, "results", 2024, 4, 0, FIRST, good[:60])]
     rows = records.recover_cut_pages(spark.createDataFrame(pages, PAGE_SCHEMA)).where("column_name = 'n'").collect()
     assert sorted((r.page_id, r.record_index, r.value, r.superseded) for r in rows) == [(1, 0, "1", True), (3, 0, "1", False)]
+
+
+def test_few_pages_are_parsed_at_a_time():
+    """A batch of many pages gives its records in parts, so memory doesn't grow with the batch."""
+    body = '{"MRData": {"SeasonTable": {"Seasons": [{"season": "2020"}, {"season": "2021"}]}}}'
+    pages = 2 * page_records.PAGES_AT_ONCE + 1
+    columns = {c: pa.array([None] * pages) for c in page_records.PAGE_COLS}
+    columns |= {"page_id": pa.array(range(pages)), "endpoint": pa.array(["seasons"] * pages), "body": pa.array([body] * pages)}
+    parts = list(page_records._parse(iter([pa.RecordBatch.from_pydict(columns)]), mend=False))
+    assert [p.num_rows for p in parts] == [2 * page_records.PAGES_AT_ONCE] * 2 + [2]
+    assert [i for p in parts for i in p["page_id"].to_pylist()] == [i for i in range(pages) for _ in "ab"]
