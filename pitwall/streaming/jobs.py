@@ -80,11 +80,28 @@ def stream_lap_telemetry(spark: SparkSession, samples: DataFrame, laps: DataFram
 
 
 def stream_sample_dedup(spark: SparkSession, samples: DataFrame, out_path: str, checkpoint: str) -> DataFrame:
-    """Each distinct car-data row exactly once, appended to a Parquet table."""
-    schema = samples.schema
-    w = samples.dropDuplicates().writeStream.outputMode("append").format("parquet").option("path", out_path)
-    run_to_completion(w, checkpoint, "stream_sample_dedup")
-    return spark.read.schema(schema).parquet(out_path)
+    """Each distinct car-data row exactly once, appended to a Parquet table.
+
+    The table itself tells which rows are known, so there is no state beside it.
+    """
+    # Grouping turns -0.0 into 0.0, so a bit for each of these columns tells where it was.
+    bits = {f.name: 1 << i for i, f in enumerate(samples.schema.fields) if isinstance(f.dataType, (DoubleType, FloatType))}
+    signs = reduce(Column.__add__, [F.when((F.col(c) == 0) & (F.col(c).cast("string") == "-0.0"), bit).otherwise(0)
+                                    for c, bit in bits.items()], F.lit(0))
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        new = batch.withColumn(BATCH_COL, F.lit(batch_id).cast("bigint"))
+        if batch_id:
+            new = stored_rows(spark, out_path, samples.schema, batch_id - 1, like=batch).unionByName(new)
+        new = (spread(new, new.count(), *CAR_KEY).withColumn("_signs", signs).groupBy(*samples.columns)
+               .agg(F.min(BATCH_COL).alias(BATCH_COL), F.min("_signs").alias("_signs"))
+               .where(F.col(BATCH_COL) == batch_id)
+               .select(*[F.when(F.col("_signs").bitwiseAND(bits[c]) > 0, -0.0).otherwise(F.col(c)).alias(c) if c in bits else c
+                         for c in samples.columns]))
+        store_rows(new, out_path, batch_id)
+
+    run_to_completion(samples.writeStream.foreachBatch(append), checkpoint, "stream_sample_dedup")
+    return stored_rows(spark, out_path, samples.schema).drop(BATCH_COL)
 
 
 LAP_INGEST_SCHEMA = ("lap_id bigint, season int, round int, session_type string, Driver string, DriverNumber string, "

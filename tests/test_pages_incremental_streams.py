@@ -293,7 +293,7 @@ def test_export_rerun_leaves_no_old_tables(spark, sf0001):
     assert not [f for _, _, files in os.walk(out) for f in files if f.endswith(".parquet")]
 
 
-@pytest.mark.parametrize("job", [J.stream_minute_speed, J.stream_session_top_speed])
+@pytest.mark.parametrize("job", [J.stream_minute_speed, J.stream_session_top_speed, J.stream_sample_dedup])
 def test_sample_streams_keep_rows_in_tables_not_in_state(spark, sf001, job):
     """Samples delivered again in a later batch count once, also with nulls, and no state is held for them."""
     work = tempfile.mkdtemp()
