@@ -136,10 +136,10 @@ def incremental_session_features(spark: SparkSession, laps: DataFrame, samples:
     if path_exists(spark, out_path):
         done = spark.read.schema(FEATURE_SCHEMA).parquet(out_path).select(*SESSION_KEY).distinct()
         candidates = candidates.join(done, SESSION_KEY, "left_anti")
-    todo_laps = laps.join(candidates, SESSION_KEY, "left_semi")
-    todo_samples = samples.join(candidates, SESSION_KEY, "left_semi")
+    # There are at most as many sessions as the calendar has, and a broadcast saves shuffling and sorting every sample.
+    todo_laps, todo_samples = (df.join(F.broadcast(candidates), SESSION_KEY, "left_semi") for df in (laps, samples))
     fresh = session_features(todo_laps, todo_samples, sessions)
-    (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (fresh.hint("rebalance", *SESSION_KEY).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*SESSION_KEY).parquet(out_path))
     return spark.read.schema(FEATURE_SCHEMA).parquet(out_path).select(*[c.split()[0] for c in FEATURE_SCHEMA.split(", ")])
 

@@ -26,3 +26,14 @@ def added(spark, tables):
 def test_more_samples_make_more_tasks(spark, sf0001, monkeypatch, job):
     monkeypatch.setattr(timing, "SAMPLES_PER_TASK", 100)
     assert any("REPARTITION_BY_NUM" in plan for plan in plans_of(spark, lambda: job(spark, sf0001).collect()))
+
+
+def test_new_sessions_are_picked_without_sorting_the_samples(spark, sf0001):
+    """Also where Spark itself broadcasts nothing, as with many sessions."""
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plans = plans_of(spark, lambda: added(spark, sf0001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    assert any("BroadcastHashJoin LeftSemi" in p for p in plans) and not any("SortMergeJoin LeftSemi" in p for p in plans)
